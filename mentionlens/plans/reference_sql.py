@@ -1,0 +1,8 @@
+"""DuckDB SQL stating what some queries return, for tests.
+
+The raw tables are registered as views under their own names. Queries
+whose results SQL cannot state exactly (sinks, estimates, models) have no
+entry.
+"""
+
+ORACLE: dict[str, str] = {}
