@@ -50,8 +50,14 @@ def lagged_correlations(daily: DataFrame, metrics: DataFrame, lags: range = rang
 
 def best_lag(lagged: DataFrame) -> DataFrame:
     """Per entity, the lag with the largest r; ties to the smaller |lag|,
-    then the negative one. Entities with no non-NULL r give no row."""
-    w = Window.partitionBy("entity").orderBy(F.col("r").desc(), F.abs("lag").asc(), F.col("lag").asc())
+    then the negative one. Entities with no non-NULL r give no row.
+
+    Coefficients are ranked at 10 decimal places: lags whose r is equal in
+    exact arithmetic differ only in the last bits of a double, and must tie.
+    """
+    w = Window.partitionBy("entity").orderBy(
+        F.round("r", 10).desc(), F.abs("lag").asc(), F.col("lag").asc()
+    )
     return (
         lagged.where(F.col("r").isNotNull())
         .withColumn("_rn", F.row_number().over(w))
