@@ -16,12 +16,16 @@ from pyspark.sql import types as T
 
 from ..functions.text import entity_slug as slug_expr
 from ..functions.time import epoch_to_day, epoch_to_timestamp
-from ..operators import cleaning, correlation, landing, mentions, metrics, panel, profiling
+from ..operators import cleaning, correlation, landing, mentions, metrics, models, panel, profiling
+from ..operators.incremental import DailyMentionStore
 from ..operators.matching import explode_mentions, mention_flags as flags_op
 from ..operators.versions import LatestVersionTable, message_versions
 from ..session import ensure_utc, run_dir
 from ..sources import csv as csvio
 from ..sources.schemas import MESSAGE_COLUMNS, MESSAGE_SCHEMA, PANEL_SCHEMA
+from ..sources.tables import stream_path
+from ..streaming import landing as stream_landing
+from ..streaming import mentions as stream_mentions
 from .analysis import Analysis
 from .full_run import run_analysis
 
@@ -402,3 +406,59 @@ def end_to_end_analysis(spark: SparkSession, root: str) -> DataFrame:
     """Every analysis output written from one shared daily aggregate; returns
     the correlation report."""
     return run_analysis(spark, root, run_dir(spark, "analysis"))
+
+
+# -- streams ---------------------------------------------------------------
+def streaming_daily_mentions(spark: SparkSession, root: str) -> DataFrame:
+    """Daily mention counts maintained from posts and comments read as
+    streams; returns the stored table after all available input."""
+    a = Analysis(spark, root)
+    out = run_dir(spark, "stream_daily_mentions")
+    msgs = stream_mentions.message_stream(spark, stream_path(root, "posts"), stream_path(root, "comments"))
+    stream_mentions.run_daily_mentions(msgs, a.dictionary, f"{out}/store", f"{out}/checkpoint")
+    return stream_mentions.read_daily_mentions(spark, f"{out}/store").select(
+        "day", "entity", "idx", "posts", "comments", "posts_comments"
+    )
+
+
+def streaming_landing(spark: SparkSession, root: str) -> DataFrame:
+    """Comments landed from a stream by community, kind and period."""
+    out = run_dir(spark, "stream_landing")
+    stream_landing.run_comment_landing(spark, stream_path(root, "comments"), f"{out}/landed", f"{out}/checkpoint")
+    return stream_landing.read_landed_comments(spark, f"{out}/landed")
+
+
+def streaming_windowed_mentions(spark: SparkSession, root: str) -> DataFrame:
+    """Mentions per entity in closed daily event-time windows of the comment
+    stream, with a two-day watermark."""
+    a = Analysis(spark, root)
+    out = run_dir(spark, "stream_windows")
+    stream_mentions.run_windowed_mentions(
+        spark, stream_path(root, "comments"), a.dictionary, f"{out}/windows", f"{out}/checkpoint"
+    )
+    return spark.read.parquet(f"{out}/windows")
+
+
+# -- incremental and models ------------------------------------------------
+def incremental_daily_mentions(spark: SparkSession, root: str) -> DataFrame:
+    """Daily counts kept by counting only weeks not counted before; a second
+    update over the same input counts nothing again."""
+    a = Analysis(spark, root)
+    store = DailyMentionStore(spark, run_dir(spark, "daily_store"))
+    store.update(a.messages(), a.dictionary)
+    store.update(a.messages(), a.dictionary)
+    return store.read()
+
+
+def entity_series_clustering(spark: SparkSession, root: str) -> DataFrame:
+    """Clusters of entities whose normalized mention and case curves move
+    alike (k-means, k = 4)."""
+    a = Analysis(spark, root)
+    return models.cluster_entities(a.normalized, a.dictionary.df)
+
+
+def mention_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Next-week new cases per entity from recent mentions and new cases,
+    with a least-squares model fitted over all entities."""
+    a = Analysis(spark, root)
+    return models.forecast_next_week(a.panel, a.new_metrics)

@@ -474,4 +474,7 @@ ORACLE: dict[str, str] = {
     "time_range_extract": TIME_RANGE_SQL,
     "page_after_cursor": PAGE_AFTER_CURSOR_SQL,
     "message_latest_version": LATEST_VERSION_SQL,
+    "streaming_daily_mentions": DAILY_MENTIONS_SQL,
+    "incremental_daily_mentions": DAILY_MENTIONS_SQL,
+    "streaming_landing": _landing("comments", "comments"),
 }

@@ -11,6 +11,15 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(root: str, name: str) -> str:
+    """A file-stream source path for one table file.
+
+    Stream sources watch a folder or a glob; a glob that matches the table's
+    file (and any later files named like it) streams it as it stands.
+    """
+    return f"{root.rstrip('/')}/{name}[.]parquet"
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one raw table from ``root`` with its declared schema.
 
