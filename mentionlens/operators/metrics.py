@@ -80,6 +80,13 @@ def clean_metrics(reports: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     return dense, cases, deaths
 
 
+def save_clean_metrics(reports: DataFrame, target: str) -> None:
+    """Write the dense cleaned metrics to ``target``, replacing whatever an
+    earlier run left there."""
+    dense, _, _ = clean_metrics(reports)
+    dense.write.mode("overwrite").parquet(target)
+
+
 def entity_metrics(reports: DataFrame, dictionary: EntityDictionary) -> DataFrame:
     """Dense (entity, idx, date, cases, deaths) for every entity and date in D.
 
