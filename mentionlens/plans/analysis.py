@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..operators import cleaning, correlation, mentions, metrics, panel
 from ..operators.matching import EntityDictionary
-from ..session import ensure_utc
+from ..session import ensure_utc, shared_dir
 from ..sources import tables
 
 
@@ -57,6 +57,21 @@ class Analysis:
         """Dense daily mention counts with per-kind message totals."""
         return mentions.mention_grid(self.messages(), self.dictionary, ["day"])
 
+    def share_grid(self) -> Analysis:
+        """Materialize the daily aggregate once, for jobs with several actions.
+
+        The aggregate (days x entities rows, whatever the text volume) is
+        checkpointed into the session's shared checkpoint folder, which also
+        cuts its lineage: later writes and recomputations after a lost
+        executor start from it instead of rescanning the messages. Call it
+        before deriving panels or tables from the grid.
+        """
+        shared_dir(self.spark)
+        self.__dict__["grid"] = self.grid.checkpoint(eager=True)
+        for name in ("daily", "scoped", "panel", "panel_by_position", "normalized", "correlations", "lagged"):
+            self.__dict__.pop(name, None)
+        return self
+
     @cached_property
     def daily(self) -> DataFrame:
         return self.grid.select("day", "entity", "idx", "posts", "comments", "posts_comments")

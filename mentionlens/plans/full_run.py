@@ -24,6 +24,8 @@ def run_analysis(spark: SparkSession, root: str, out: str) -> DataFrame:
     """
     a = Analysis(spark, root)
     a.grid.write.mode("overwrite").parquet(f"{out}/daily_mentions")
+    for name in ("daily", "scoped", "panel", "normalized", "correlations"):
+        a.__dict__.pop(name, None)
     # Later outputs derive from the written aggregate, not the raw text.
     a.__dict__["grid"] = spark.read.parquet(f"{out}/daily_mentions")
 

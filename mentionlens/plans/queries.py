@@ -51,7 +51,7 @@ def write_wide_mentions(a: Analysis, out: str) -> None:
 def mentions_wide(spark: SparkSession, root: str) -> DataFrame:
     """Long form of the posts, comments and combined mention tables, each
     over its own days; the wide tables are written as one file each."""
-    a = Analysis(spark, root)
+    a = Analysis(spark, root).share_grid()
     write_wide_mentions(a, run_dir(spark, "mentions_wide"))
     return a.scoped.select("scope", "day", "entity", "mentions")
 
@@ -149,7 +149,7 @@ def metrics_quality_report(spark: SparkSession, root: str) -> DataFrame:
 # -- panels and statistics ------------------------------------------------
 def entity_panel(spark: SparkSession, root: str) -> DataFrame:
     """The date-aligned panel; also written as one CSV folder per entity."""
-    a = Analysis(spark, root)
+    a = Analysis(spark, root).share_grid()
     csvio.write_partitioned_csv(a.panel, run_dir(spark, "entity_panel"), "entity", ["date"])
     return a.panel
 
@@ -159,7 +159,7 @@ def entity_panel_by_position(spark: SparkSession, root: str) -> DataFrame:
 
 
 def normalized_panel(spark: SparkSession, root: str) -> DataFrame:
-    a = Analysis(spark, root)
+    a = Analysis(spark, root).share_grid()
     csvio.write_partitioned_csv(a.normalized, run_dir(spark, "normalized_panel"), "entity", ["date"])
     return a.normalized
 
@@ -171,7 +171,7 @@ def series_min_max(spark: SparkSession, root: str) -> DataFrame:
 def correlation_report(spark: SparkSession, root: str) -> DataFrame:
     """Six Pearson coefficients per entity; written as one CSV in
     dictionary order."""
-    a = Analysis(spark, root)
+    a = Analysis(spark, root).share_grid()
     csvio.write_single_csv(
         a.correlations, run_dir(spark, "correlations"), ["idx"], nan_for_null=correlation.CORRELATION_COLUMNS
     )
@@ -187,7 +187,7 @@ def flagship_correlation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def summary_totals(spark: SparkSession, root: str) -> DataFrame:
-    a = Analysis(spark, root)
+    a = Analysis(spark, root).share_grid()
     totals = a.summary_totals()
     csvio.write_single_csv(totals, run_dir(spark, "summary_totals"), ["measure"])
     return totals
@@ -310,7 +310,7 @@ def csv_sink_append(spark: SparkSession, root: str, communities: list[str] | Non
 def csv_sink_single(spark: SparkSession, root: str) -> DataFrame:
     """The correlation report as exactly one CSV file in dictionary order,
     read back with line numbers."""
-    a = Analysis(spark, root)
+    a = Analysis(spark, root).share_grid()
     out = run_dir(spark, "correlations")
     csvio.write_single_csv(a.correlations, out, ["idx"], nan_for_null=correlation.CORRELATION_COLUMNS)
     return csvio.read_numbered_csv(spark, out, CORRELATION_SCHEMA).drop("idx")
@@ -318,7 +318,7 @@ def csv_sink_single(spark: SparkSession, root: str) -> DataFrame:
 
 def csv_sink_by_entity(spark: SparkSession, root: str) -> DataFrame:
     """The panel written as one folder per entity, read back whole."""
-    a = Analysis(spark, root)
+    a = Analysis(spark, root).share_grid()
     out = run_dir(spark, "panel_by_entity")
     csvio.write_partitioned_csv(a.panel, out, "entity", ["date"])
     return csvio.read_csv(spark, out, PANEL_SCHEMA).select(*PANEL_SCHEMA.fieldNames())
@@ -327,7 +327,7 @@ def csv_sink_by_entity(spark: SparkSession, root: str) -> DataFrame:
 def entity_partition_scan(spark: SparkSession, root: str, name: str = "St. Aldric") -> DataFrame:
     """One entity's panel read from the per-entity folders; the filter on
     the folder column prunes every other folder."""
-    a = Analysis(spark, root)
+    a = Analysis(spark, root).share_grid()
     out = run_dir(spark, "panel_by_entity")
     csvio.write_partitioned_csv(a.panel, out, "entity", ["date"])
     return csvio.read_csv(spark, out, PANEL_SCHEMA).where(F.col("entity") == F.lit(name)).select(
@@ -337,7 +337,7 @@ def entity_partition_scan(spark: SparkSession, root: str, name: str = "St. Aldri
 
 def table_sink(spark: SparkSession, root: str) -> DataFrame:
     """Panel and correlations saved as catalog tables, replacing earlier ones."""
-    a = Analysis(spark, root)
+    a = Analysis(spark, root).share_grid()
     a.panel.write.mode("overwrite").saveAsTable("entity_panel")
     a.correlations.write.mode("overwrite").saveAsTable("entity_correlations")
     return spark.table("entity_correlations")
