@@ -40,12 +40,15 @@ class EntityDictionary:
 
     def __init__(self, terms: DataFrame, inline_limit: int = INLINE_LIMIT):
         self.df = terms.select(F.col("idx").cast("int").alias("idx"), F.col("entity"))
-        self.size = self.df.count()
-        self.inline = self.size <= inline_limit
+        # One bounded job: at most inline_limit + 1 rows reach the driver.
+        rows = self.df.orderBy("idx").limit(inline_limit + 1).collect()
+        self.inline = len(rows) <= inline_limit
         self.entries: list[tuple[int, str]] | None = None
         if self.inline:
-            rows = self.df.orderBy("idx").collect()
+            self.size = len(rows)
             self.entries = [(int(r["idx"]), r["entity"]) for r in rows]
+        else:
+            self.size = self.df.count()
 
     # -- literals -------------------------------------------------------
     def entity_array(self) -> Column:

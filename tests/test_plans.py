@@ -40,3 +40,10 @@ def test_time_range_pushes_filters(spark, data_dir):
     plan = _plan(df)
     assert "GreaterThanOrEqual(created_utc" in plan and "LessThan(created_utc" in plan
     assert "In(community" in plan
+
+
+def test_top_threads_limits_rows_before_the_entity_shuffle(spark, data_dir):
+    df = queries.top_threads_by_mentions(spark, f"{data_dir}/sf0.001")
+    df.collect()
+    plan = _plan(df)
+    assert "WindowGroupLimit" in plan and "Partial" in plan
