@@ -1,10 +1,10 @@
 """The (entity, date) panel of daily mentions and cumulative metrics.
 
 Two alignments are offered. ``entity_panel`` matches mentions to metrics
-by date, the default. ``panel_by_position`` reproduces the historical
-behaviour of pairing the nth value of each series with the nth metric date,
-which shifts mentions against metrics whenever the series start on
-different days; it is kept to measure that drift.
+by date, the default. ``panel_by_position`` pairs the nth value of each
+series with the nth metric date instead, which shifts mentions against
+metrics whenever the series start on different days; it is kept so that
+the effect of that shift on the correlations can be measured.
 
 Panels are small (entities x report dates), so windows partitioned by
 entity hold one entity's dates each.
@@ -69,8 +69,8 @@ def panel_by_position(scoped: DataFrame, metrics: DataFrame) -> DataFrame:
 def normalized_panel(panel: DataFrame) -> DataFrame:
     """(x - min) / max per entity and measure; x itself where max is 0.
 
-    This divides by the maximum, not by max - min, matching the historical
-    outputs. All five measures become doubles.
+    This divides by the maximum, not by max - min, so published series keep
+    their established scale. All five measures become doubles.
     """
     w = Window.partitionBy("entity")
     out = []

@@ -2,7 +2,7 @@
 returns a DataFrame.
 
 ``root`` holds posts, comments, case_reports and entity_terms as Parquet.
-Jobs whose contract includes writing (tables, CSV files, text reports,
+Jobs whose purpose includes writing (tables, CSV files, text reports,
 landed partitions) write into a fresh folder under the session's shared
 folder (see :func:`mentionlens.session.run_dir`) and return what they
 wrote, read back.

@@ -1,10 +1,10 @@
-"""Every query with a reference statement equals DuckDB's answer, on the
+"""Every query with a expected-result statement equals DuckDB's answer, on the
 smallest scale and on the odd data set (NULLs, repeated rows and keys)."""
 
 import pytest
 
 from compare import diff, duck_connection
-from mentionlens.plans import queries, reference_sql
+from mentionlens.plans import queries, expected_sql
 
 ODD_SUBSET = [
     "daily_mentions",
@@ -29,15 +29,15 @@ ODD_SUBSET = [
 ]
 
 
-@pytest.mark.parametrize("name", sorted(reference_sql.ORACLE))
-def test_matches_reference_sql(spark, data_dir, name):
+@pytest.mark.parametrize("name", sorted(expected_sql.ORACLE))
+def test_matches_expected_sql(spark, data_dir, name):
     root = f"{data_dir}/sf0.001"
     result = getattr(queries, name)(spark, root)
-    assert diff(result, duck_connection(root), reference_sql.ORACLE[name]) is None
+    assert diff(result, duck_connection(root), expected_sql.ORACLE[name]) is None
 
 
 @pytest.mark.parametrize("name", ODD_SUBSET)
-def test_matches_reference_sql_on_odd_rows(spark, data_dir, name):
+def test_matches_expected_sql_on_odd_rows(spark, data_dir, name):
     root = f"{data_dir}/odd"
     result = getattr(queries, name)(spark, root)
-    assert diff(result, duck_connection(root), reference_sql.ORACLE[name]) is None
+    assert diff(result, duck_connection(root), expected_sql.ORACLE[name]) is None
