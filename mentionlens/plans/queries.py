@@ -423,6 +423,7 @@ def streaming_daily_mentions(spark: SparkSession, root: str) -> DataFrame:
 
 def streaming_landing(spark: SparkSession, root: str) -> DataFrame:
     """Comments landed from a stream by community, kind and period."""
+    ensure_utc(spark)
     out = run_dir(spark, "stream_landing")
     stream_landing.run_comment_landing(spark, stream_path(root, "comments"), f"{out}/landed", f"{out}/checkpoint")
     return stream_landing.read_landed_comments(spark, f"{out}/landed")
