@@ -2,16 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mentionlens.llm import decontamination, nearest, simhash
+from mentionlens.llm import byte_pairs, decontamination, kneser_ney, languages, nearest, simhash, token_counts, toxicity
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def _fold(key: str, folds: int) -> Column:
+    """A row's fold, from 0, by a checksum of its key."""
+    return F.crc32(F.col(key).cast("string")) % folds
+
+
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The 10 nearest vectors of every hundredth vector."""
     vectors = _table(spark, root, "embeddings")
@@ -43,3 +54,68 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         F.col("component").alias("component_id"),
     )
+
+
+def document_token_counts(spark: SparkSession, root: str, limit: int = 1024) -> DataFrame:
+    """Bytes and tokens of each document, and whether it exceeds a context of ``limit`` tokens."""
+    documents = _table(spark, root, "documents").select("doc_id", "text")
+    counted = token_counts.count_tokens(documents, "text", _tokenizer("byte_bpe_50k.json"))
+    return counted.select("row.doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
+
+
+def document_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's number of tokens, with digests of its ids and of the bytes they decode to."""
+    documents = _table(spark, root, "documents").select("doc_id", "text")
+    encoded = byte_pairs.encode(documents, "text", _tokenizer("byte_bpe_multi_50k.tiktoken"))
+    return encoded.select(
+        "row.doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2("id_bytes", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of each document, learned from three quarters of them."""
+    documents = _table(spark, root, "documents").withColumn("held_out", _fold("doc_id", 4) == 2)
+    trees = languages.learn(documents.where("not held_out"), "text", "lang")
+    found = languages.identify(documents.select("doc_id", "held_out", "text"), "text", trees)
+    return found.select("row.doc_id", "row.held_out", F.col("language").alias("lang_pred"), "score")
+
+
+def toxicity_model(spark: SparkSession, root: str, held_out: Column | None = None) -> toxicity.Classifier:
+    """A classifier learned from the labels of documents that are not held out."""
+    documents = _table(spark, root, "documents").select("doc_id", "text")
+    labels = _table(spark, root, "labels").where("toxic = 1").select("doc_id").distinct()
+    if held_out is not None:
+        documents, labels = documents.where(~held_out), labels.where(~held_out)
+    confirmed = documents.join(labels, "doc_id", "left_semi")
+    return toxicity.learn(confirmed, documents, "text")
+
+
+def document_toxicity(spark: SparkSession, root: str, threshold: float = 0.7) -> DataFrame:
+    """The toxicity of each document, learned from two thirds of the labels."""
+    held_out = _fold("doc_id", 3) == 1
+    model = toxicity_model(spark, root, held_out)
+    documents = _table(spark, root, "documents").select("doc_id", held_out.alias("held_out"), "text")
+    scored = toxicity.score(documents, "text", model)
+    return scored.select(
+        "row.doc_id", "row.held_out", "score", (F.col("score") >= threshold).cast("int").alias("predicted")
+    )
+
+
+def document_likelihood(spark: SparkSession, root: str) -> DataFrame:
+    """How likely a language model learned from four fifths of the documents finds each of them."""
+    documents = _table(spark, root, "documents").select("doc_id", "text").withColumn("held_out", _fold("doc_id", 5) == 1)
+    model = kneser_ney.train(documents.where("not held_out"), "text")
+    scored = kneser_ney.score(documents, "text", model)
+    return scored.select(
+        "row.doc_id",
+        "row.held_out",
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
