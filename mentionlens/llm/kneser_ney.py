@@ -215,7 +215,7 @@ def train(texts: DataFrame, text_column: str) -> Model:
     spark = texts.sparkSession
     folder = f"{shared_dir(spark).rstrip('/')}/kneser-ney-{uuid.uuid4().hex}"
     rows = texts.select(F.col(text_column).alias("text"))
-    parts = max(1, rows.rdd.getNumPartitions())
+    parts = max(1, 2 * rows.rdd.getNumPartitions())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, np.ndarray]] = []

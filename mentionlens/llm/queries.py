@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mentionlens.llm import byte_pairs, decontamination, kneser_ney, languages, nearest, simhash, token_counts, toxicity
+from mentionlens.llm import byte_pairs, decontamination, kneser_ney, languages, line_templates, nearest, simhash, token_counts, toxicity
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -119,3 +119,9 @@ def document_likelihood(spark: SparkSession, root: str) -> DataFrame:
         "score",
         "perplexity",
     )
+
+
+def document_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Each document without the lines that recur from earlier documents."""
+    found = line_templates.drop_recurring_lines(_table(spark, root, "documents").select("doc_id", "text"), "doc_id", "text")
+    return found.select("row.doc_id", "n_dropped", (F.col("n_dropped") > 0).alias("changed"), "text")

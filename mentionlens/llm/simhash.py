@@ -18,15 +18,15 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from mentionlens.llm.arrays import SPACES, slices, split, utf8
+from mentionlens.llm.buckets import Near, dealt, spanning_links, whole_groups
 from mentionlens.llm.components import connected_components
 from mentionlens.session import shared_dir
 
 BITS = 64
 SEED = 42
-# A bucket with more distinct fingerprints than this is compared in parts.
-PART = 8192
 
 
 def fingerprints(documents: DataFrame, id_column: str, text_column: str, shingle: int = 3) -> DataFrame:
@@ -94,6 +94,20 @@ def near_duplicates(
     return prints.join(named, "fingerprint").select("id", "fingerprint", "component")
 
 
+def one_per_group(
+    documents: DataFrame, id_column: str, text_column: str, shingle: int = 3, radius: int = 3
+) -> DataFrame:
+    """One row of each near-duplicate group, with all its columns: that of the
+    smallest id. A row without an id stays only if its group has no other, and
+    of rows that repeat id and text one stays."""
+    key = F.struct(F.col(id_column).isNull(), F.col(id_column), F.xxhash64(text_column)).alias("key")
+    found = near_duplicates(documents.select(key, F.col(text_column).alias("text")), "key", "text", shingle, radius)
+    kept = found.select(F.col("component").alias("key")).distinct()
+    rows = documents.select(F.struct("*").alias("row"), key).join(kept, "key", "left_semi")
+    place = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    return rows.withColumn("place", place).where("place = 1").select("row.*")
+
+
 def buckets(fingerprint: Column, radius: int) -> Column:
     """Keys of which fingerprints within the radius share at least one: of
     radius + 2 parts, any two that so few bits leave unchanged."""
@@ -110,83 +124,17 @@ def buckets(fingerprint: Column, radius: int) -> Column:
 
 def links(kinds: DataFrame, radius: int) -> DataFrame:
     """Links between distinct fingerprints, enough of them to connect all that
-    links within the radius connect.
-
-    A bucket of many fingerprints is cut into parts, and each pair of parts is
-    compared in its own task.
-    """
+    links within the radius connect."""
     keyed = kinds.select("fingerprint", F.explode(buckets(F.col("fingerprint"), radius)).alias("bucket"))
-    sizes = keyed.groupBy("bucket").count().where(F.col("count") > 1)
-    keyed = keyed.join(sizes, "bucket").withColumn("parts", F.ceil(F.col("count") / PART).cast("int"))
-    own = F.pmod(F.xxhash64("fingerprint"), F.col("parts")).cast("int")
-    keyed = keyed.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    keyed = keyed.where((F.col("parts") == 1) | (F.col("own") != F.col("other")))
-    group = F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other"))
-    keyed = keyed.select(group.alias("group"), "fingerprint")
-    dealt = keyed.repartition("group").sortWithinPartitions("group", "fingerprint")
+    rows = dealt(keyed, "bucket", "fingerprint", keyed.groupBy("bucket").count())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for groups, prints in _whole_groups(batches):
-            a, b = link_groups(groups, prints.view(np.uint64), radius)
-            yield pa.record_batch([pa.array(x.view(np.int64)) for x in (a, b)], ["a", "b"])
-
-    return dealt.mapInArrow(run, "a long, b long")
-
-
-def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Join what batches cut apart, so that every group is in one piece."""
-    rest = [np.empty(0, np.int64)] * 2
-    for batch in batches:
-        rows = [np.concatenate([r, batch[c].to_numpy()]) for r, c in zip(rest, ("group", "fingerprint"), strict=True)]
-        cut = int(np.searchsorted(rows[0], rows[0][-1])) if len(rows[0]) else 0
-        if cut:
-            yield rows[0][:cut], rows[1][:cut]
-        rest = [x[cut:] for x in rows]
-    if len(rest[0]):
-        yield rest[0], rest[1]
+        for table in whole_groups(batches):
+            prints = table["fingerprint"].to_numpy()
+            ends = spanning_links(table["group"].to_numpy(), lambda order: comparer(prints[order], radius))
+            yield pa.record_batch([pa.array(prints[x]) for x in ends], ["a", "b"])
 
-
-def link_groups(groups: np.ndarray, prints: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
-    """Links that join all fingerprints of a group (equal, adjacent numbers in
-    ``groups``) which chains of close pairs join.
-
-    Every fingerprint is compared with the one ``shift`` places on, for all
-    shifts that stay within a group. Large groups stand first, so later shifts
-    only pass over those. Pairs that are joined already are not compared.
-    """
-    _, start, size = np.unique(groups, return_index=True, return_counts=True)
-    order = np.argsort(-size, kind="stable")
-    start, size = start[order], size[order]
-    ends = np.cumsum(size)
-    rows = np.arange(len(prints)) - np.repeat(ends - size, size) + np.repeat(start, size)
-    prints = prints[rows]
-    end_of_group = np.repeat(ends, size)
-    label = np.arange(len(prints))
-    planes = bit_planes(prints)
-    found = []
-    for shift in range(1, int(size[0]) if len(size) else 1):
-        n = int(ends[np.searchsorted(-size, -shift) - 1])
-        here = np.arange(n - shift)
-        compare = (here + shift < end_of_group[here]) & (label[here] != label[here + shift])
-        if not compare.any():
-            continue
-        close = np.flatnonzero(within(planes, shift, compare, radius))
-        for a, b in zip(close.tolist(), (close + shift).tolist(), strict=True):
-            a, b = _root(label, a), _root(label, b)
-            if a != b:
-                label[max(a, b)] = min(a, b)
-                found.append((a, b))
-        if len(close):
-            while not np.array_equal(label, label[label]):
-                label = label[label]
-    a, b = np.array(found, np.int64).reshape(-1, 2).T
-    return prints[a], prints[b]
-
-
-def _root(label: np.ndarray, at: int) -> int:
-    while label[at] != at:
-        at = int(label[at])
-    return at
+    return rows.mapInArrow(run, "a long, b long")
 
 
 def _packed(flags: np.ndarray) -> np.ndarray:
@@ -202,6 +150,12 @@ def bit_planes(prints: np.ndarray) -> np.ndarray:
     return np.stack([_packed((prints >> np.uint64(j)) & np.uint64(1) != 0) for j in range(BITS)])
 
 
+def comparer(prints: np.ndarray, radius: int) -> Near:
+    """Compares fingerprints by their bit planes."""
+    planes = bit_planes(prints.view(np.uint64))
+    return lambda shift, compare: within(planes, shift, compare, radius)
+
+
 def within(planes: np.ndarray, shift: int, compare: np.ndarray, radius: int) -> np.ndarray:
     """For each i marked in ``compare``, whether fingerprints i and i + shift
     differ in at most ``radius`` bits."""
