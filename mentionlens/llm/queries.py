@@ -86,11 +86,10 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def toxicity_model(spark: SparkSession, root: str, held_out: Column | None = None) -> toxicity.Classifier:
     """A classifier learned from the labels of documents that are not held out."""
     documents = _table(spark, root, "documents").select("doc_id", "text")
-    labels = _table(spark, root, "labels").where("toxic = 1").select("doc_id").distinct()
+    labels = _table(spark, root, "labels").where("toxic = 1").select("doc_id")
     if held_out is not None:
         documents, labels = documents.where(~held_out), labels.where(~held_out)
-    confirmed = documents.join(labels, "doc_id", "left_semi")
-    return toxicity.learn(confirmed, documents, "text")
+    return toxicity.learn(documents, "doc_id", "text", labels)
 
 
 def document_toxicity(spark: SparkSession, root: str, threshold: float = 0.7) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mentionlens.llm.arrays import NOT_ALPHANUMERIC, slices, span_hashes, split, utf8
+from mentionlens.session import shared_dir
 
 # Words and their beginnings of these lengths in bytes, which stand for word
 # stems, are hashed to so many bits; so many of them become features.
@@ -91,23 +92,31 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -700, 700)))
 
 
-def learn(toxic: DataFrame, unlabelled: DataFrame, text_column: str, sample: int = 10_000) -> Classifier:
-    """A classifier from confirmed toxic texts and unlabelled ones.
+def _drawn(rows: DataFrame, sample: int) -> DataFrame:
+    """All rows, or about ``sample`` of them if there are more."""
+    n = rows.count()
+    return rows.sample(sample / n, seed=7) if n > sample else rows
 
-    At most about ``sample`` rows of each side are used, drawn at random with a
+
+def learn(documents: DataFrame, id_column: str, text_column: str, toxic: DataFrame, sample: int = 10_000) -> Classifier:
+    """A classifier from ``documents``, all of them unlabelled, and from those
+    whose id is among the confirmed ones in the column of ``toxic``.
+
+    About ``sample`` rows of each side are used at most, drawn at random with a
     fixed seed. The features are up to ``FEATURES`` words and stems that are
     most clearly commoner in toxic texts. Words that only toxic texts use show
     how many of the unlabelled texts are toxic: they are as much rarer there.
     Null texts are empty. Without rows on a side, or without such words, the
     classifier gives every text the score 0.
     """
-    sides = []
-    for name, side in (("toxic", toxic), ("unlabelled", unlabelled)):
-        n = side.count()
-        if n > sample:
-            side = side.sample(sample / n, seed=7)
-        sides.append(side.select(F.lit(name).alias("side"), F.col(text_column).alias("text")))
-    rows = sides[0].union(sides[1])
+    shared_dir(documents.sparkSession)
+    rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    # The drawn ids are few, whatever the tables' size, so no text is shuffled to meet them.
+    ids = _drawn(toxic.toDF("id").distinct(), sample)
+    confirmed = rows.join(F.broadcast(ids), "id", "left_semi")
+    sides = {"toxic": confirmed, "unlabelled": _drawn(rows, sample)}
+    first, second = (side.select(F.lit(name).alias("side"), "text") for name, side in sides.items())
+    rows = first.union(second).checkpoint()
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -119,7 +128,7 @@ def learn(toxic: DataFrame, unlabelled: DataFrame, text_column: str, sample: int
             counts = [np.bincount(row, x, minlength=len(words)).astype(np.int64) for x in (is_toxic, ~is_toxic)]
             yield pa.record_batch([pa.array(x) for x in (words, *counts)], ["word", "toxic", "other"])
 
-    n_toxic, n_other = (side.count() for side in sides)
+    n_toxic, n_other = (rows.where(F.col("side") == name).count() for name in sides)
     counts = rows.mapInArrow(count_words, "word long, toxic long, other long")
     counts = counts.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
     in_toxic, in_other = F.col("toxic") / F.lit(max(1, n_toxic)), F.col("other") / F.lit(max(1, n_other))
