@@ -89,7 +89,7 @@ class Classifier:
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(x, -700, 700)))
+    return np.exp(-np.logaddexp(0, -x))
 
 
 def _drawn(rows: DataFrame, sample: int) -> DataFrame:
