@@ -21,8 +21,3 @@ def entity_slug(c: str | Column) -> Column:
     Dots, apostrophes and accents are kept ('St. Aldric' gives 'st._aldric').
     """
     return F.lower(F.regexp_replace(_col(c), r"\s+", "_"))
-
-
-def labelled_count(label: str, c: str | Column) -> Column:
-    """A report line such as 'Original count: 42'."""
-    return F.concat(F.lit(label + ": "), _col(c).cast("string"))

@@ -72,21 +72,28 @@ def union_messages(posts: DataFrame, comments: DataFrame) -> DataFrame:
     return p.unionByName(c)
 
 
-def message_texts(posts: DataFrame, comments: DataFrame, extra: list[str] | None = None) -> DataFrame:
+def message_texts(
+    posts: DataFrame,
+    comments: DataFrame,
+    extra: list[str] | None = None,
+    post_required: list[str] = POST_REQUIRED,
+    comment_required: list[str] = COMMENT_REQUIRED,
+) -> DataFrame:
     """The narrow form of the cleaned messages that mention counting needs.
 
     Columns: kind, day (UTC date), text, plus ``extra`` raw columns. Only
     these columns are read from the files, and the cleaning filters are
-    pushed to the scan.
+    pushed to the scan. A row that misses one of the required columns is
+    dropped.
     """
     extra = extra or []
-    p = drop_incomplete(posts, POST_REQUIRED).select(
+    p = drop_incomplete(posts, post_required).select(
         F.lit(POST).alias("kind"),
         epoch_to_day("created_utc").alias("day"),
         F.col("selftext").alias("text"),
         *[F.col(c) for c in extra],
     )
-    c = drop_incomplete(comments, COMMENT_REQUIRED).select(
+    c = drop_incomplete(comments, comment_required).select(
         F.lit(COMMENT).alias("kind"),
         epoch_to_day("created_utc").alias("day"),
         F.col("body").alias("text"),

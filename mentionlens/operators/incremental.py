@@ -1,25 +1,26 @@
-"""Daily mention counts kept up to date from newly arrived weeks only.
+"""Daily mention counts kept up to date from changed weeks only.
 
 The stored aggregate is Parquet partitioned by week (the Sunday on or
-before the day). An update counts the weeks of its input that the week log
-does not hold yet, writes their partitions with dynamic overwrite, and only
-then records them in the log. Weeks already counted are skipped; a week
-counted again (``recount=True``) replaces its partition, so its counts are
-never doubled. A run stopped after the write but before the log entry is
-repaired by the next run, which recounts and replaces that week.
+before the day). A log records how many raw messages each week had when it
+was counted. An update counts those weeks again, whole, that are new or have
+another number of messages now, replaces their partitions, and only then
+records them. So late messages are counted, no week is counted twice, and a
+run stopped before its log entry is repaired by the next one.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..functions.time import week_start
+from ..sources.tables import read_log
 from .matching import EntityDictionary
 from .mentions import mention_grid
 
-WEEK_LOG_SCHEMA = T.StructType([T.StructField("week", T.DateType())])
+WEEK_LOG_SCHEMA = "week date, messages long, at timestamp"
 
 
 class DailyMentionStore:
@@ -31,32 +32,36 @@ class DailyMentionStore:
         self.log_dir = f"{root.rstrip('/')}/weeks"
 
     def counted_weeks(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(WEEK_LOG_SCHEMA).parquet(self.log_dir)
-        except Exception as err:  # no log before the first update
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return self.spark.createDataFrame([], WEEK_LOG_SCHEMA)
-            raise
+        """Each counted week with the number of messages it had."""
+        log = read_log(self.spark, self.log_dir, WEEK_LOG_SCHEMA)
+        return log.groupBy("week").agg(F.max_by("messages", "at").alias("messages"))
+
+    def update(self, messages: DataFrame, dictionary: EntityDictionary, days: DataFrame | None = None) -> int:
+        """Bring the store up to date with ``messages`` (kind, day, text), which
+        hold every week in them completely; returns how many weeks were counted.
 
-    def update(self, messages: DataFrame, dictionary: EntityDictionary, recount: bool = False) -> None:
-        """Count the weeks of ``messages`` (kind, day, text) not counted yet,
-        or all of them with ``recount``, and merge them into the store."""
-        weekly = messages.withColumn("week", week_start("day"))
-        if not recount:
-            # One row per counted week: bounded by the calendar, not the data.
-            weekly = weekly.join(F.broadcast(self.counted_weeks().distinct()), "week", "left_anti")
+        ``days`` has the ``day`` of every raw message. Where it is given, texts
+        are read only for weeks that have changed.
+        """
+        sizes = (messages if days is None else days).where("day is not null")
+        sizes = sizes.groupBy(week_start("day").alias("week")).agg(F.count("*").alias("messages"))
+        # One row per week of the calendar, however many messages there are.
+        changed = sizes.join(self.counted_weeks(), ["week", "messages"], "left_anti").collect()
+        if not changed:
+            return 0
+        weekly = messages.withColumn("week", week_start("day")).where(F.col("week").isin([r["week"] for r in changed]))
         counts = mention_grid(weekly, dictionary, ["week", "day"]).select(
             "week", "day", "entity", "idx", "posts", "comments", "posts_comments"
         )
-        counts = counts.persist()
         (
             counts.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("week")
             .parquet(self.counts_dir)
         )
-        counts.select("week").distinct().write.mode("append").parquet(self.log_dir)
-        counts.unpersist()
+        entries = [(r["week"], r["messages"], dt.datetime.now(dt.UTC)) for r in changed]
+        self.spark.createDataFrame(entries, WEEK_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_dir)
+        return len(changed)
 
     def read(self) -> DataFrame:
         """The stored daily counts, same columns as the full daily count."""

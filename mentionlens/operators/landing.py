@@ -3,19 +3,22 @@ slices of the message log back.
 
 The landed table is Parquet partitioned by community, kind and period
 (Sunday-anchored 7-day windows of created_utc, UTC), so later jobs read
-only the periods they need. Landing is idempotent: every write replaces
-exactly the partitions it touches (dynamic partition overwrite), and a
-small commit log records which periods are complete, so a restarted run
-re-lands unfinished periods and skips finished ones.
+only the periods they need. Resumable landing writes each run to a folder of
+its own and then records, per period, the run that holds it and a digest of
+its rows. Readers take the recorded runs only, so a half-written period is
+never seen, and a period whose rows have changed since is landed again.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..functions.time import epoch_to_day, epoch_to_timestamp, period_label, unix_seconds_literal
+from ..sources.tables import read_log
 
 PARTITION_COLUMNS = ["community", "kind", "period"]
 EPOCH_COLUMNS = {"posts": ["created_utc", "retrieved_on", "created"], "comments": ["created_utc", "retrieved_on", "created", "edited"]}
@@ -30,20 +33,14 @@ def landing_rows(df: DataFrame, kind: str) -> DataFrame:
     return df.select(*cols, F.lit(kind).alias("kind"), period.alias("period"))
 
 
-def write_landed(rows: DataFrame, root: str, max_records_per_file: int = 1_000_000) -> None:
-    """Write landed rows, replacing only the partitions present in ``rows``.
+def write_landed(rows: DataFrame, root: str) -> None:
+    """Write landed rows, replacing what ``root`` held.
 
-    No shuffle: each scan task writes its rows into the partitions they
-    belong to, so a community holding most of the rows spreads over all
-    tasks instead of becoming one hot writer.
+    Rows are rebalanced over the partition columns first: adaptive execution
+    splits a community that holds most of the rows over several tasks and puts
+    small ones together, so files are few and even.
     """
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("maxRecordsPerFile", max_records_per_file)
-        .partitionBy(*PARTITION_COLUMNS)
-        .parquet(root)
-    )
+    rows.hint("rebalance", *PARTITION_COLUMNS).write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(root)
 
 
 def weekly_landing(posts: DataFrame, comments: DataFrame, root: str) -> None:
@@ -55,57 +52,54 @@ def weekly_landing(posts: DataFrame, comments: DataFrame, root: str) -> None:
 def read_landed(spark: SparkSession, root: str) -> DataFrame:
     """The landed table with its listed columns; periods read back as text,
     the NULL period as NULL."""
-    out = None
-    for kind in ("posts", "comments"):
-        df = (
-            spark.read.option("basePath", f"{root}/{kind}")
-            .parquet(f"{root}/{kind}")
-            .select(*LANDED_COLUMNS)
-        )
-        out = df if out is None else out.unionByName(df)
-    return out
+    posts, comments = (spark.read.parquet(f"{root}/{kind}").select(*LANDED_COLUMNS) for kind in ("posts", "comments"))
+    return posts.unionByName(comments)
 
 
-COMMIT_SCHEMA = T.StructType([T.StructField("period", T.StringType()), T.StructField("kind", T.StringType())])
+COMMIT_SCHEMA = "period string, run string, at timestamp, rows long, digest decimal(38,0)"
 
 
-def committed_periods(spark: SparkSession, log_dir: str) -> DataFrame:
-    """Periods recorded as fully landed (period, kind); empty if none yet."""
-    try:
-        return spark.read.schema(COMMIT_SCHEMA).parquet(log_dir)
-    except Exception as err:  # the log does not exist before the first commit
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], COMMIT_SCHEMA)
-        raise
+def committed_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Per landed period, the run that holds it, and the number and digest of its rows."""
+    log = read_log(spark, f"{root}/commits", COMMIT_SCHEMA)
+    latest = log.groupBy("period").agg(F.max_by(F.struct("run", "rows", "digest"), "at").alias("_l"))
+    return latest.select("period", "_l.*")
 
 
-def resume_landing(
-    spark: SparkSession, rows: DataFrame, root: str, log_dir: str, batch_periods: int = 8
-) -> int:
-    """Land the periods of ``rows`` that the commit log does not hold yet.
+def resume_landing(spark: SparkSession, rows: DataFrame, root: str) -> int:
+    """Land the periods of ``rows`` that are new or have changed, all in one
+    pass; returns how many those are.
 
-    ``rows`` is the output of :func:`landing_rows` for one kind. Pending
-    periods are landed ``batch_periods`` at a time; each batch replaces its
-    partitions whole (dynamic overwrite) and is recorded in the log only
-    after its write committed. A run stopped anywhere leaves at worst an
-    unrecorded batch, which the next run lands again, replacing rather than
-    adding. Returns the number of batches landed.
+    ``rows`` is the output of :func:`landing_rows` for the whole message log of
+    one kind, so a late row brings its whole period with it. A run that stops
+    anywhere records nothing, and the next one lands the same periods.
     """
-    kind_periods = rows.select(F.coalesce("period", F.lit("")).alias("period"), "kind").distinct()
-    done = committed_periods(spark, log_dir)
-    pending = kind_periods.join(done, ["period", "kind"], "left_anti")
-    # The period list is bounded by the calendar (one per week), not by rows.
-    todo = sorted((r["period"], r["kind"]) for r in pending.collect())
-    batches = 0
-    for start in range(0, len(todo), batch_periods):
-        chunk = todo[start : start + batch_periods]
-        labels = [p for p, _ in chunk]
-        kind = chunk[0][1]
-        part = rows.where((F.coalesce("period", F.lit("")).isin(labels)) & (F.col("kind") == kind))
-        write_landed(part, root)
-        spark.createDataFrame(chunk, COMMIT_SCHEMA).write.mode("append").parquet(log_dir)
-        batches += 1
-    return batches
+    digest = F.sum(F.xxhash64("id", "retrieved_on").cast("decimal(38,0)")).alias("digest")
+    now = rows.groupBy("period").agg(F.count("*").alias("rows"), digest)
+    landed = committed_periods(spark, root)
+    same = now["period"].eqNullSafe(landed["period"]) & (now["rows"] == landed["rows"]) & (now["digest"] == landed["digest"])
+    # One row per week of the calendar, however many messages there are.
+    changed = now.join(landed, same, "left_anti").collect()
+    if not changed:
+        return 0
+    labels = [r["period"] for r in changed if r["period"] is not None]
+    pending = F.col("period").isin(labels)
+    if len(labels) < len(changed):
+        pending = F.col("period").isNull() | pending
+    run = f"r-{uuid.uuid4().hex}"
+    write_landed(rows.where(pending), f"{root}/runs/run={run}")
+    entries = [(r["period"], run, dt.datetime.now(dt.UTC), r["rows"], r["digest"]) for r in changed]
+    spark.createDataFrame(entries, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/commits")
+    return len(changed)
+
+
+def read_committed(spark: SparkSession, root: str) -> DataFrame:
+    """The rows of all committed periods of one kind, with the listed columns."""
+    landed = spark.read.parquet(f"{root}/runs")
+    held = committed_periods(spark, root).select("run", F.col("period").alias("_period"))
+    return landed.join(
+        held, (landed["run"] == held["run"]) & landed["period"].eqNullSafe(held["_period"]), "left_semi"
+    ).select(*LANDED_COLUMNS)
 
 
 def landing_manifest(posts: DataFrame, comments: DataFrame) -> DataFrame:

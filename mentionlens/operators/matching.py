@@ -6,17 +6,11 @@ Nested names both match ('Upper Tarn' text mentions Tarn and Upper Tarn),
 and names inside ordinary words match too ('narrow' mentions Arrow). A
 single regex alternation would miss such overlaps, so every name is tested.
 
-Two plans, picked by the dictionary's size, which is counted before use:
-
-* **Inline** (up to ``INLINE_LIMIT`` names). The names become literals of
-  one projection: per message, an array of the entities it contains. The
-  text never leaves the scan task, the match fuses with the scan in
-  whole-stage code generation, and no join or shuffle is needed.
-* **Gram index** (larger dictionaries). Each name is keyed by its first
-  ``k`` characters and each text position by the ``k`` characters starting
-  there; an equi-join on that key, followed by an exact prefix check, finds
-  every occurrence. It shuffles, but nothing is broadcast and its cost grows
-  with text length, not with text length times dictionary size.
+The names become literals of one projection: per message, an array of the
+entities it contains. The text never leaves the scan task, the match fuses
+with the scan in whole-stage code generation, and no join or shuffle is
+needed. Cost grows with text size times dictionary size, which suits
+dictionaries of up to some thousands of names.
 """
 
 from __future__ import annotations
@@ -26,34 +20,20 @@ from pyspark.sql import functions as F
 
 from ..functions.text import fold_case
 
-INLINE_LIMIT = 2048
 TEXT_LC = "_text_lc"
 
 
 class EntityDictionary:
-    """The ordered entity dictionary, with its size checked once.
+    """The ordered entity dictionary: ``entries`` holds (idx, entity) in idx
+    order, ``df`` the same as a DataFrame."""
 
-    ``entries`` holds (idx, entity) in idx order when the dictionary is
-    small enough to inline into plans; otherwise it is None and callers use
-    ``df``, the dictionary as a DataFrame.
-    """
-
-    def __init__(self, terms: DataFrame, inline_limit: int = INLINE_LIMIT):
+    def __init__(self, terms: DataFrame):
         self.df = terms.select(F.col("idx").cast("int").alias("idx"), F.col("entity"))
-        # One bounded job: at most inline_limit + 1 rows reach the driver.
-        rows = self.df.orderBy("idx").limit(inline_limit + 1).collect()
-        self.inline = len(rows) <= inline_limit
-        self.entries: list[tuple[int, str]] | None = None
-        if self.inline:
-            self.size = len(rows)
-            self.entries = [(int(r["idx"]), r["entity"]) for r in rows]
-        else:
-            self.size = self.df.count()
+        self.entries = [(int(r["idx"]), r["entity"]) for r in self.df.orderBy("idx").collect()]
 
     # -- literals -------------------------------------------------------
     def entity_array(self) -> Column:
         """Literal array of struct(idx, entity) in dictionary order."""
-        self._need_inline()
         return F.array(
             *[
                 F.struct(F.lit(i).cast("int").alias("idx"), F.lit(e).alias("entity"))
@@ -62,13 +42,11 @@ class EntityDictionary:
         )
 
     def names(self) -> list[str]:
-        self._need_inline()
         return [e for _, e in self.entries]
 
     def matches(self, text_lc: Column) -> Column:
         """Array of struct(idx, entity) of the entities a lowercased text
         mentions, in dictionary order; empty for NULL text."""
-        self._need_inline()
         return F.array_compact(
             F.array(
                 *[
@@ -83,7 +61,6 @@ class EntityDictionary:
 
     def flags(self, text_lc: Column) -> Column:
         """Array of 0/1 per entity in dictionary order; all zeros for NULL text."""
-        self._need_inline()
         return F.array(
             *[
                 F.coalesce(text_lc.contains(fold_case(F.lit(e))).cast("int"), F.lit(0))
@@ -91,33 +68,13 @@ class EntityDictionary:
             ]
         )
 
-    def _need_inline(self) -> None:
-        if not self.inline:
-            raise ValueError(
-                f"dictionary of {self.size} names is too large to inline; use the gram-index plan"
-            )
-
-    def join_side(self) -> DataFrame:
-        """The dictionary as a join side: broadcast when its size is within
-        the inline bound, a plain (shuffled) side otherwise."""
-        return F.broadcast(self.df) if self.inline else self.df
-
     # -- grids ----------------------------------------------------------
     def densify(self, keys: DataFrame) -> DataFrame:
-        """Every row of ``keys`` paired with every entity (idx, entity).
-
-        Inline dictionaries are exploded from a literal array, a narrow
-        operation. Large ones pair with the key table, which is broadcast
-        only after its own size check; the output is the grid by definition.
-        """
-        if self.inline:
-            return keys.select("*", F.explode(self.entity_array()).alias("_e")).select(
-                *[F.col(c) for c in keys.columns], F.col("_e.idx").alias("idx"), F.col("_e.entity").alias("entity")
-            )
-        n_keys = keys.count()
-        if n_keys > 1_000_000:
-            raise ValueError(f"{n_keys} grid keys are too many to pair with {self.size} entities")
-        return self.df.join(F.broadcast(keys), how="cross").select(*keys.columns, "idx", "entity")
+        """Every row of ``keys`` paired with every entity (idx, entity), by
+        exploding a literal array: no join."""
+        return keys.select("*", F.explode(self.entity_array()).alias("_e")).select(
+            *[F.col(c) for c in keys.columns], F.col("_e.idx").alias("idx"), F.col("_e.entity").alias("entity")
+        )
 
 
 def lowered(df: DataFrame, text_col: str = "text") -> DataFrame:
@@ -136,44 +93,11 @@ def explode_mentions(
     """
     other = [c for c in msgs.columns if c != text_col]
     low = lowered(msgs, text_col)
-    if dictionary.inline:
-        arr = dictionary.matches(F.col(TEXT_LC))
-        gen = F.explode_outer(arr) if keep_unmatched else F.explode(arr)
-        return low.select(*other, gen.alias("_m")).select(
-            *other, F.col("_m.idx").alias("idx"), F.col("_m.entity").alias("entity")
-        )
-    return _gram_index_mentions(low, dictionary, other, keep_unmatched)
-
-
-def _gram_index_mentions(
-    low: DataFrame, dictionary: EntityDictionary, other: list[str], keep_unmatched: bool
-) -> DataFrame:
-    names = dictionary.df.select("idx", "entity", fold_case("entity").alias("name_lc")).where(
-        F.length("name_lc") > 0
-    )
-    stats = names.agg(F.min(F.length("name_lc")).alias("lo"), F.max(F.length("name_lc")).alias("hi")).first()
-    k = max(1, min(4, int(stats["lo"] or 1)))
-    width = int(stats["hi"] or 1)
-    keyed = names.select("idx", "entity", "name_lc", F.substring("name_lc", 1, k).alias("gram"))
-
-    msgs = low.withColumn("_mid", F.monotonically_increasing_id())
-    n = F.length(TEXT_LC)
-    positions = F.when(n >= k, F.sequence(F.lit(1), n - k + 1)).otherwise(F.array().cast("array<int>"))
-    grams = msgs.select(
-        "_mid", F.explode(positions).alias("_pos"), F.col(TEXT_LC)
-    ).select(
-        "_mid",
-        F.expr(f"substring({TEXT_LC}, _pos, {k})").alias("gram"),
-        F.expr(f"substring({TEXT_LC}, _pos, {width})").alias("_window"),
-    )
-    found = (
-        grams.join(keyed, "gram")
-        .where(F.col("_window").startswith(F.col("name_lc")))
-        .select("_mid", "idx", "entity")
-        .distinct()
+    arr = dictionary.matches(F.col(TEXT_LC))
+    gen = F.explode_outer(arr) if keep_unmatched else F.explode(arr)
+    return low.select(*other, gen.alias("_m")).select(
+        *other, F.col("_m.idx").alias("idx"), F.col("_m.entity").alias("entity")
     )
-    how = "left" if keep_unmatched else "inner"
-    return msgs.drop(TEXT_LC).join(found, "_mid", how).select(*other, "idx", "entity")
 
 
 def mention_flags(msgs: DataFrame, dictionary: EntityDictionary, text_col: str = "text") -> DataFrame:

@@ -5,8 +5,7 @@ The input is the narrow message table of
 any extra key columns. The text is reduced to counts inside the scan tasks;
 only small partial aggregates cross the shuffle.
 
-For dictionaries small enough to inline, a dense count table is one
-aggregation: per key, the messages of each kind and, per entity, the
+A dense count table is one aggregation: per key, the messages of each kind and, per entity, the
 mentioning messages of each kind, as conditional counts over one
 projection of match flags. Map-side partial aggregation collapses every
 task's rows to one row per key before the shuffle, so a hot key (one
@@ -35,57 +34,36 @@ def mention_grid(msgs: DataFrame, dictionary: EntityDictionary, keys: list[str])
     messages of each kind under the key).
     """
     is_post = F.col("kind") == F.lit(POST)
-    if dictionary.inline:
-        low = lowered(msgs)
-        flags = [
-            F.coalesce(F.col(TEXT_LC).contains(fold_case(F.lit(e))), F.lit(False)).alias(f"_m{i}")
-            for i, (_, e) in enumerate(dictionary.entries)
+    low = lowered(msgs)
+    flags = [
+        F.coalesce(F.col(TEXT_LC).contains(fold_case(F.lit(e))), F.lit(False)).alias(f"_m{i}")
+        for i, (_, e) in enumerate(dictionary.entries)
+    ]
+    projected = low.select(*keys, is_post.alias("_post"), *flags)
+    aggs = [F.count_if("_post").alias("n_posts"), F.count_if(~F.col("_post")).alias("n_comments")]
+    for i in range(len(dictionary.entries)):
+        m = F.col(f"_m{i}")
+        aggs.append(F.count_if(m & F.col("_post")).alias(f"_p{i}"))
+        aggs.append(F.count_if(m).alias(f"_a{i}"))
+    wide = projected.groupBy(*keys).agg(*aggs)
+    cells = F.array(
+        *[
+            F.struct(
+                F.lit(idx).cast("int").alias("idx"),
+                F.lit(e).alias("entity"),
+                F.col(f"_p{i}").alias("posts"),
+                F.col(f"_a{i}").alias("posts_comments"),
+            )
+            for i, (idx, e) in enumerate(dictionary.entries)
         ]
-        projected = low.select(*keys, is_post.alias("_post"), *flags)
-        aggs = [F.count_if("_post").alias("n_posts"), F.count_if(~F.col("_post")).alias("n_comments")]
-        for i in range(len(dictionary.entries)):
-            m = F.col(f"_m{i}")
-            aggs.append(F.count_if(m & F.col("_post")).alias(f"_p{i}"))
-            aggs.append(F.count_if(m).alias(f"_a{i}"))
-        wide = projected.groupBy(*keys).agg(*aggs)
-        cells = F.array(
-            *[
-                F.struct(
-                    F.lit(idx).cast("int").alias("idx"),
-                    F.lit(e).alias("entity"),
-                    F.col(f"_p{i}").alias("posts"),
-                    F.col(f"_a{i}").alias("posts_comments"),
-                )
-                for i, (idx, e) in enumerate(dictionary.entries)
-            ]
-        )
-        return wide.select(*keys, "n_posts", "n_comments", F.explode(cells).alias("_c")).select(
-            *keys,
-            F.col("_c.idx").alias("idx"),
-            F.col("_c.entity").alias("entity"),
-            F.col("_c.posts").alias("posts"),
-            (F.col("_c.posts_comments") - F.col("_c.posts")).alias("comments"),
-            F.col("_c.posts_comments").alias("posts_comments"),
-            "n_posts",
-            "n_comments",
-        )
-    # Large dictionary: sparse counts over exploded matches, then a grid.
-    counts = (
-        explode_mentions(msgs.select(*keys, "kind", "text"), dictionary)
-        .groupBy(*keys, "idx")
-        .agg(F.count_if(is_post).alias("posts"), F.count(F.lit(1)).alias("posts_comments"))
     )
-    totals = msgs.groupBy(*keys).agg(
-        F.count_if(is_post).alias("n_posts"), F.count_if(~is_post).alias("n_comments")
-    )
-    grid = dictionary.densify(totals)
-    return grid.join(counts, [*keys, "idx"], "left").select(
+    return wide.select(*keys, "n_posts", "n_comments", F.explode(cells).alias("_c")).select(
         *keys,
-        "idx",
-        "entity",
-        F.coalesce("posts", F.lit(0)).alias("posts"),
-        F.coalesce(F.col("posts_comments") - F.col("posts"), F.lit(0)).alias("comments"),
-        F.coalesce("posts_comments", F.lit(0)).alias("posts_comments"),
+        F.col("_c.idx").alias("idx"),
+        F.col("_c.entity").alias("entity"),
+        F.col("_c.posts").alias("posts"),
+        (F.col("_c.posts_comments") - F.col("_c.posts")).alias("comments"),
+        F.col("_c.posts_comments").alias("posts_comments"),
         "n_posts",
         "n_comments",
     )
@@ -170,15 +148,10 @@ def co_mentions(msgs: DataFrame, dictionary: EntityDictionary) -> DataFrame:
     Pairs are formed inside one message from its own matches only, so the
     work is bounded by the matches of a message, not by the day's volume.
     """
-    rows = lowered(msgs.select("day", "text"))
-    if dictionary.inline:
-        ids = F.transform(dictionary.matches(F.col(TEXT_LC)), lambda s: s["idx"])
-    else:
-        matched = explode_mentions(
-            msgs.select("day", "text").withColumn("_mid", F.monotonically_increasing_id()), dictionary
-        )
-        per_msg = matched.groupBy("_mid", "day").agg(F.array_sort(F.collect_set("idx")).alias("_ids"))
-        rows, ids = per_msg, F.col("_ids")
+    # The matches are bound to a column first, so each text is tested once.
+    ids = F.transform(dictionary.matches(F.col(TEXT_LC)), lambda s: s["idx"])
+    rows = lowered(msgs.select("day", "text")).select("day", F.explode(F.array(ids)).alias("_ids"))
+    ids = F.col("_ids")
     pairs = F.flatten(
         F.transform(ids, lambda a: F.transform(F.filter(ids, lambda b: b > a), lambda b: F.struct(a.alias("a"), b.alias("b"))))
     )

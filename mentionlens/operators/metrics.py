@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 
 from .matching import EntityDictionary
 
-PIVOT_LIMIT = 10000
-
-
 def summed_reports(reports: DataFrame) -> DataFrame:
     """(date, state, cases, deaths) summed per key over complete rows."""
     return (
@@ -31,60 +28,45 @@ def report_dates(summed: DataFrame) -> DataFrame:
     return summed.select("date").distinct()
 
 
-def report_states(summed: DataFrame) -> list[str]:
-    """Distinct reported state strings in alphabetical (byte) order.
-
-    They become pivot columns, so their number is checked against a bound.
-    """
-    states = summed.select("state").distinct()
-    n = states.count()
-    if n > PIVOT_LIMIT:
-        raise ValueError(f"{n} distinct states exceed the pivot bound of {PIVOT_LIMIT}")
-    return [r["state"] for r in states.orderBy("state").collect()]
-
-
-def wide_metric(summed: DataFrame, metric: str, states: list[str]) -> DataFrame:
-    """date, then one zero-filled column per state (alphabetical), sorted by date."""
-    return (
-        summed.groupBy("date")
-        .pivot("state", states)
-        .agg(F.first(metric))
-        .select("date", *[F.coalesce(F.col(f"`{s}`"), F.lit(0)).cast("bigint").alias(s) for s in states])
-        .orderBy("date")
+def clean_metrics(reports: DataFrame) -> DataFrame:
+    """Dense (date, state, cases, deaths) over all dates and reported states,
+    zero where a pair has no report. Names are compared exactly."""
+    summed = summed_reports(reports)
+    # One value per day of the calendar, however many reports there are.
+    dates = F.array(*[F.lit(r["date"]) for r in report_dates(summed).collect()]).cast("array<date>")
+    entry = F.struct("date", F.struct("cases", "deaths"))
+    by_state = summed.groupBy("state").agg(F.map_from_entries(F.collect_list(entry)).alias("by_date"))
+    cells = by_state.select("state", "by_date", F.explode(dates).alias("date"))
+    value = F.try_element_at("by_date", F.col("date"))
+    return cells.select(
+        "date", "state", *[F.coalesce(value[m], F.lit(0)).cast("bigint").alias(m) for m in ("cases", "deaths")]
     )
 
 
-def unpivot_wide(wide: DataFrame, value: str = "value", name: str = "state") -> DataFrame:
-    """Long (date, state, value) rows from a wide table; names with spaces,
-    dots and trailing blanks are quoted so unpivot resolves them."""
-    cols = [c for c in wide.columns if c != "date"]
-    renamed = wide.select("date", *[F.col(f"`{c}`").alias(f"_v{i}") for i, c in enumerate(cols)])
-    cells = F.array(*[F.struct(F.lit(c).alias(name), F.col(f"_v{i}").alias(value)) for i, c in enumerate(cols)])
-    return renamed.select("date", F.explode(cells).alias("_c")).select("date", f"_c.{name}", f"_c.{value}")
+def wide_metric(dense: DataFrame, metric: str) -> DataFrame:
+    """date, then one column per state in alphabetical order.
 
+    Columns are addressed by position and named last, so names that differ by
+    case only, or hold dots or backticks, are kept apart and as they are.
+    """
+    names = dense.agg(F.array_sort(F.collect_set("state"))).first()[0]
+    row = F.transform(F.array_sort(F.collect_list(F.struct("state", metric))), lambda s: s[metric])
+    rows = dense.groupBy("date").agg(row.alias("_v"))
+    return rows.select("date", *[F.col("_v")[i].alias(f"_{i}") for i in range(len(names))]).toDF("date", *names)
 
-def clean_metrics(reports: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Dense (date, state, cases, deaths) over all dates and reported states,
-    plus the wide cases and deaths tables it is the long form of.
 
-    The wide tables are built with a pivot whose values are passed in; the
-    long table is their unpivot, so both views always agree.
-    """
-    summed = summed_reports(reports)
-    states = report_states(summed)
-    cases = wide_metric(summed, "cases", states)
-    deaths = wide_metric(summed, "deaths", states)
-    long_cases = unpivot_wide(cases, "cases")
-    long_deaths = unpivot_wide(deaths, "deaths")
-    dense = long_cases.join(long_deaths, ["date", "state"]).select("date", "state", "cases", "deaths")
-    return dense, cases, deaths
+def unpivot_wide(wide: DataFrame, value: str = "value", name: str = "state") -> DataFrame:
+    """Long (date, state, value) rows from a wide table whose first column is the date."""
+    names = wide.columns[1:]
+    numbered = wide.toDF("date", *[f"_{i}" for i in range(len(names))])
+    cells = [F.struct(F.lit(c).alias(name), F.col(f"_{i}").alias(value)) for i, c in enumerate(names)]
+    return numbered.select("date", F.inline(F.array(*cells)))
 
 
 def save_clean_metrics(reports: DataFrame, target: str) -> None:
     """Write the dense cleaned metrics to ``target``, replacing whatever an
     earlier run left there."""
-    dense, _, _ = clean_metrics(reports)
-    dense.write.mode("overwrite").parquet(target)
+    clean_metrics(reports).write.mode("overwrite").parquet(target)
 
 
 def entity_metrics(reports: DataFrame, dictionary: EntityDictionary) -> DataFrame:
@@ -153,7 +135,7 @@ def quality_report(reports: DataFrame, dictionary: EntityDictionary) -> DataFram
     dup_keys = count_rows(
         reports.groupBy("date", "state").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1), "duplicate_keys"
     )
-    names = dictionary.join_side().select(F.col("entity").alias("state"))
+    names = dictionary.df.select(F.col("entity").alias("state"))
     states = reports.select("state").distinct()
     unknown = count_rows(states.join(names, "state", "left_anti"), "unknown_states")
     unreported = count_rows(

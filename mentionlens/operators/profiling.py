@@ -58,7 +58,9 @@ def duplicate_report(posts: DataFrame, comments: DataFrame) -> DataFrame:
     """
 
     def one(df: DataFrame, kind: str) -> DataFrame:
-        keyed = df.select("id", "retrieved_on", F.xxhash64(*[F.col(c) for c in df.columns]).alias("_h"))
+        # The hash passes over NULLs, so which columns are NULL is hashed as well.
+        values = [x for c in df.columns for x in (F.col(c), F.col(c).isNull())]
+        keyed = df.select("id", "retrieved_on", F.xxhash64(*values).alias("_h"))
         per_version = keyed.groupBy("id", "retrieved_on", "_h").agg(F.count(F.lit(1)).alias("n"))
         per_id = per_version.groupBy("id").agg(
             F.sum("n").alias("rows"),
@@ -107,7 +109,7 @@ def unmatched_entities(daily: DataFrame, reports: DataFrame, dictionary: EntityD
     no_reports = dictionary.df.join(states, "entity", "left_anti").select(
         F.lit("no_reports").alias("issue"), F.col("entity").alias("name")
     )
-    outside = states.join(dictionary.join_side(), "entity", "left_anti").select(
+    outside = states.join(dictionary.df, "entity", "left_anti").select(
         F.lit("not_in_dictionary").alias("issue"), F.col("entity").alias("name")
     )
     return no_mentions.unionByName(no_reports).unionByName(outside)

@@ -5,10 +5,11 @@ per (kind, id), the row with the greatest retrieved_on and the number of
 input rows seen for that key. Merges are idempotent by batch id: a batch id
 already in the log is skipped, so a replayed batch changes nothing.
 
-Storage is plain Parquet, one immutable folder per table version plus a log
-of merged batches; a merge reads the current version, combines it with the
-batch in one aggregation keyed by (kind, id), and writes the next version.
-Readers always see a complete version.
+Storage is plain Parquet in buckets by a hash of the key. A merge reads and
+writes only the buckets that its batch touches, into a folder of its own, and
+then records that they are found there; other buckets' files stay as they are.
+Readers take the recorded folders only, so they always see whole merges.
+Superseded files are left for the storage's retention rules to remove.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.time import epoch_to_timestamp
+from ..sources.tables import read_log
 
 LATEST_SCHEMA = T.StructType(
     [
@@ -33,9 +35,8 @@ LATEST_SCHEMA = T.StructType(
         T.StructField("versions", T.LongType()),
     ]
 )
-LOG_SCHEMA = T.StructType(
-    [T.StructField("seq", T.LongType()), T.StructField("batch_id", T.StringType()), T.StructField("version", T.StringType())]
-)
+LOG_SCHEMA = "seq long, batch_id string, bucket int, version string"
+BUCKETS = 64
 
 
 def message_versions(df: DataFrame, kind: str, text_col: str) -> DataFrame:
@@ -63,45 +64,42 @@ def latest_per_key(rows: DataFrame) -> DataFrame:
 
 
 class LatestVersionTable:
-    """The stored table under ``root``: ``log`` and ``v-*`` version folders."""
+    """The stored table under ``root``: ``log`` and ``v-*`` folders of buckets."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.log_dir = f"{self.root}/log"
 
     def _log(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_dir)
-        except Exception as err:  # no log before the first merge
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return self.spark.createDataFrame([], LOG_SCHEMA)
-            raise
-
-    def _head(self) -> tuple[int, str | None, set[str]]:
-        rows = self._log().collect()  # one row per merged batch
-        if not rows:
-            return 0, None, set()
-        last = max(rows, key=lambda r: r["seq"])
-        return int(last["seq"]), last["version"], {r["batch_id"] for r in rows}
+        return read_log(self.spark, f"{self.root}/log", LOG_SCHEMA)
 
-    def read(self) -> DataFrame:
-        _, version, _ = self._head()
-        if version is None:
+    def files(self) -> dict[int, str]:
+        """The folder that holds each bucket: at most ``BUCKETS`` entries."""
+        latest = self._log().where("bucket is not null").groupBy("bucket").agg(F.max_by("version", "seq").alias("version"))
+        return {r["bucket"]: f"{self.root}/{r['version']}/bucket={r['bucket']}" for r in latest.collect()}
+
+    def _read(self, paths: list[str]) -> DataFrame:
+        if not paths:
             return self.spark.createDataFrame([], LATEST_SCHEMA)
-        return self.spark.read.schema(LATEST_SCHEMA).parquet(f"{self.root}/{version}")
+        return self.spark.read.schema(LATEST_SCHEMA).parquet(*paths)
+
+    def read(self) -> DataFrame:
+        return self._read(list(self.files().values()))
 
     def merge(self, batch: DataFrame, batch_id: str) -> bool:
         """Merge one batch of :func:`message_versions` rows; False if the
         batch id was merged before."""
-        seq, version, seen = self._head()
-        if batch_id in seen:
+        log = self._log()
+        if log.where(F.col("batch_id") == batch_id).limit(1).count():
             return False
-        current = self.read() if version is not None else None
-        rows = batch if current is None else current.unionByName(batch)
-        new_version = f"v-{seq + 1:08d}-{uuid.uuid4().hex[:8]}"
-        latest_per_key(rows).write.mode("errorifexists").parquet(f"{self.root}/{new_version}")
-        self.spark.createDataFrame([(seq + 1, batch_id, new_version)], LOG_SCHEMA).write.mode("append").parquet(
-            self.log_dir
-        )
+        bucket = F.pmod(F.xxhash64("kind", "id"), F.lit(BUCKETS)).cast("int").alias("bucket")
+        touched = [r["bucket"] for r in batch.select(bucket).distinct().collect()]
+        files = self.files()
+        current = self._read([files[b] for b in touched if b in files])
+        seq = (log.agg(F.max("seq")).first()[0] or 0) + 1
+        version = f"v-{seq:08d}-{uuid.uuid4().hex[:8]}"
+        merged = latest_per_key(current.unionByName(batch)).select("*", bucket).hint("rebalance", "bucket")
+        merged.write.partitionBy("bucket").parquet(f"{self.root}/{version}")
+        entries = [(seq, batch_id, b, version) for b in touched or [None]]
+        self.spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/log")
         return True

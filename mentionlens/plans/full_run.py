@@ -30,7 +30,7 @@ def run_analysis(spark: SparkSession, root: str, out: str) -> DataFrame:
     a.__dict__["grid"] = spark.read.parquet(f"{out}/daily_mentions")
 
     for scope in ("posts", "comments", "posts_comments"):
-        csvio.write_csv(wide_table(a.scoped, a.dictionary, scope).coalesce(1), f"{out}/mentions/{scope}", mode="overwrite")
+        csvio.write_single_csv(wide_table(a.scoped, a.dictionary, scope), f"{out}/mentions/{scope}", ["day"], mode="overwrite")
     csvio.write_partitioned_csv(a.panel, f"{out}/panels", "entity", ["date"])
     csvio.write_partitioned_csv(a.normalized, f"{out}/panels_normalized", "entity", ["date"])
     csvio.write_single_csv(

@@ -3,9 +3,9 @@ returns a DataFrame.
 
 ``root`` holds posts, comments, case_reports and entity_terms as Parquet.
 Jobs whose purpose includes writing (tables, CSV files, text reports,
-landed partitions) write into a fresh folder under the session's shared
-folder (see :func:`mentionlens.session.run_dir`) and return what they
-wrote, read back.
+landed partitions) have an output folder of their own for each input folder
+(see :func:`mentionlens.session.job_dir`): a rerun replaces its output, and
+stores and streams go on from where they were.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from ..operators import cleaning, correlation, landing, mentions, metrics, model
 from ..operators.incremental import DailyMentionStore
 from ..operators.matching import explode_mentions, mention_flags as flags_op
 from ..operators.versions import LatestVersionTable, message_versions
-from ..session import ensure_utc, run_dir
+from ..session import ensure_utc, job_dir, run_dir
 from ..sources import csv as csvio
 from ..sources.schemas import MESSAGE_COLUMNS, MESSAGE_SCHEMA, PANEL_SCHEMA
 from ..sources.tables import stream_path
@@ -45,14 +45,14 @@ def write_wide_mentions(a: Analysis, out: str) -> None:
     """The three date-by-entity tables, one file each, sorted by day."""
     for scope in ("posts", "comments", "posts_comments"):
         wide = mentions.wide_table(a.scoped, a.dictionary, scope)
-        csvio.write_csv(wide.coalesce(1), f"{out}/{scope}", mode="overwrite")
+        csvio.write_single_csv(wide, f"{out}/{scope}", ["day"], mode="overwrite")
 
 
 def mentions_wide(spark: SparkSession, root: str) -> DataFrame:
     """Long form of the posts, comments and combined mention tables, each
     over its own days; the wide tables are written as one file each."""
     a = Analysis(spark, root).share_grid()
-    write_wide_mentions(a, run_dir(spark, "mentions_wide"))
+    write_wide_mentions(a, job_dir(spark, "mentions_wide", root))
     return a.scoped.select("scope", "day", "entity", "mentions")
 
 
@@ -119,18 +119,18 @@ def clean_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Dense daily cumulative cases and deaths per reported state; the wide
     cases and deaths tables are written as one sorted file each."""
     a = Analysis(spark, root)
-    dense, cases, deaths = metrics.clean_metrics(a.reports)
-    out = run_dir(spark, "clean_metrics")
-    csvio.write_csv(cases.coalesce(1), f"{out}/cases", mode="overwrite")
-    csvio.write_csv(deaths.coalesce(1), f"{out}/deaths", mode="overwrite")
+    out = job_dir(spark, "clean_metrics", root)
+    metrics.clean_metrics(a.reports).write.mode("overwrite").parquet(f"{out}/long")
+    dense = spark.read.parquet(f"{out}/long")
+    for metric in ("cases", "deaths"):
+        csvio.write_single_csv(metrics.wide_metric(dense, metric), f"{out}/{metric}", ["date"], mode="overwrite")
     return dense
 
 
 def entity_series(spark: SparkSession, root: str) -> DataFrame:
     """The wide cases table unpivoted back to (date, state, value)."""
     a = Analysis(spark, root)
-    _, cases, _ = metrics.clean_metrics(a.reports)
-    return metrics.unpivot_wide(cases, "value")
+    return metrics.unpivot_wide(metrics.wide_metric(metrics.clean_metrics(a.reports), "cases"))
 
 
 def daily_new_metrics(spark: SparkSession, root: str) -> DataFrame:
@@ -150,7 +150,7 @@ def metrics_quality_report(spark: SparkSession, root: str) -> DataFrame:
 def entity_panel(spark: SparkSession, root: str) -> DataFrame:
     """The date-aligned panel; also written as one CSV folder per entity."""
     a = Analysis(spark, root).share_grid()
-    csvio.write_partitioned_csv(a.panel, run_dir(spark, "entity_panel"), "entity", ["date"])
+    csvio.write_partitioned_csv(a.panel, job_dir(spark, "entity_panel", root), "entity", ["date"])
     return a.panel
 
 
@@ -160,7 +160,7 @@ def entity_panel_by_position(spark: SparkSession, root: str) -> DataFrame:
 
 def normalized_panel(spark: SparkSession, root: str) -> DataFrame:
     a = Analysis(spark, root).share_grid()
-    csvio.write_partitioned_csv(a.normalized, run_dir(spark, "normalized_panel"), "entity", ["date"])
+    csvio.write_partitioned_csv(a.normalized, job_dir(spark, "normalized_panel", root), "entity", ["date"])
     return a.normalized
 
 
@@ -173,7 +173,7 @@ def correlation_report(spark: SparkSession, root: str) -> DataFrame:
     dictionary order."""
     a = Analysis(spark, root).share_grid()
     csvio.write_single_csv(
-        a.correlations, run_dir(spark, "correlations"), ["idx"], nan_for_null=correlation.CORRELATION_COLUMNS
+        a.correlations, job_dir(spark, "correlations", root), ["idx"], nan_for_null=correlation.CORRELATION_COLUMNS, mode="overwrite"
     )
     return a.correlations
 
@@ -189,7 +189,7 @@ def flagship_correlation(spark: SparkSession, root: str) -> DataFrame:
 def summary_totals(spark: SparkSession, root: str) -> DataFrame:
     a = Analysis(spark, root).share_grid()
     totals = a.summary_totals()
-    csvio.write_single_csv(totals, run_dir(spark, "summary_totals"), ["measure"])
+    csvio.write_single_csv(totals, job_dir(spark, "summary_totals", root), ["measure"], mode="overwrite")
     return totals
 
 
@@ -216,22 +216,23 @@ def mentions_vs_new_cases_regression(spark: SparkSession, root: str) -> DataFram
 
 
 # -- cleaning, profiling and validation -----------------------------------
+def _replace_messages(spark: SparkSession, root: str, kind: str, rows: DataFrame) -> DataFrame:
+    """Replace one kind's part of the clean message table; returns what it now holds."""
+    out = f"{job_dir(spark, 'messages', root)}/kind={kind}"
+    rows.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
 def clean_posts(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned posts of every community; written as the post half of the
     message table, replacing an earlier run."""
     a = Analysis(spark, root)
-    cleaned = cleaning.clean_posts(a.posts)
-    out = run_dir(spark, "messages")
-    cleaned.write.mode("overwrite").parquet(f"{out}/kind=post")
-    return cleaned
+    return _replace_messages(spark, root, "post", cleaning.clean_posts(a.posts))
 
 
 def clean_comments(spark: SparkSession, root: str) -> DataFrame:
     a = Analysis(spark, root)
-    cleaned = cleaning.clean_comments(a.comments)
-    out = run_dir(spark, "messages")
-    cleaned.write.mode("overwrite").parquet(f"{out}/kind=comment")
-    return cleaned
+    return _replace_messages(spark, root, "comment", cleaning.clean_comments(a.comments))
 
 
 def union_messages(spark: SparkSession, root: str) -> DataFrame:
@@ -241,29 +242,29 @@ def union_messages(spark: SparkSession, root: str) -> DataFrame:
 
 def validate_messages(spark: SparkSession, root: str) -> DataFrame:
     a = Analysis(spark, root)
-    out = run_dir(spark, "validate")
-    return cleaning.validate_and_route(a.posts, a.comments, f"{out}/clean", f"{out}/quarantine")
+    clean, failing = (job_dir(spark, name, root) for name in ("messages", "quarantine"))
+    return cleaning.validate_and_route(a.posts, a.comments, clean, failing)
 
 
 def profile_messages(spark: SparkSession, root: str) -> DataFrame:
     """Raw and cleaned message counts; also written as text lines."""
     a = Analysis(spark, root)
     prof = profiling.profile_messages(a.posts, a.comments)
-    csvio.write_text_lines(profiling.profile_lines(prof), run_dir(spark, "profile_messages"))
+    csvio.write_text_lines(profiling.profile_lines(prof), job_dir(spark, "profile_messages", root))
     return prof
 
 
 def profile_metrics(spark: SparkSession, root: str) -> DataFrame:
     a = Analysis(spark, root)
     prof = profiling.profile_metrics(a.reports)
-    csvio.write_text_lines(profiling.profile_lines(prof), run_dir(spark, "profile_metrics"))
+    csvio.write_text_lines(profiling.profile_lines(prof), job_dir(spark, "profile_metrics", root))
     return prof
 
 
 def text_report_sink(spark: SparkSession, root: str) -> DataFrame:
     """The message profile written as text lines and read back."""
     a = Analysis(spark, root)
-    out = run_dir(spark, "text_report")
+    out = job_dir(spark, "text_report", root)
     csvio.write_text_lines(profiling.profile_lines(profiling.profile_messages(a.posts, a.comments)), out)
     return csvio.read_text_lines(spark, out)
 
@@ -301,10 +302,13 @@ def csv_sink_append(spark: SparkSession, root: str, communities: list[str] | Non
     if communities is None:
         # A handful of community names, not rows.
         communities = [r["community"] for r in cleaned.select("community").distinct().collect()]
-    out = run_dir(spark, "posts_csv")
-    for c in sorted(communities):
-        csvio.write_csv(cleaned.where(F.col("community") == c), out, mode="append")
-    return csvio.read_csv(spark, out, MESSAGE_SCHEMA, multiline=True).select(*MESSAGE_COLUMNS)
+    out = job_dir(spark, "posts_csv", root)
+    # The cleaned table in folders by community: each append reads its own folder only.
+    cleaned.write.mode("overwrite").partitionBy("community").parquet(f"{out}/cleaned")
+    stored = spark.read.schema(cleaned.schema).parquet(f"{out}/cleaned").select(*MESSAGE_COLUMNS)
+    for place, c in enumerate(sorted(communities)):
+        csvio.write_csv(stored.where(F.col("community") == c), f"{out}/csv", mode="append" if place else "overwrite")
+    return csvio.read_csv(spark, f"{out}/csv", MESSAGE_SCHEMA, multiline=True).select(*MESSAGE_COLUMNS)
 
 
 def csv_sink_single(spark: SparkSession, root: str) -> DataFrame:
@@ -319,7 +323,7 @@ def csv_sink_single(spark: SparkSession, root: str) -> DataFrame:
 def csv_sink_by_entity(spark: SparkSession, root: str) -> DataFrame:
     """The panel written as one folder per entity, read back whole."""
     a = Analysis(spark, root).share_grid()
-    out = run_dir(spark, "panel_by_entity")
+    out = job_dir(spark, "panel_by_entity", root)
     csvio.write_partitioned_csv(a.panel, out, "entity", ["date"])
     return csvio.read_csv(spark, out, PANEL_SCHEMA).select(*PANEL_SCHEMA.fieldNames())
 
@@ -328,7 +332,7 @@ def entity_partition_scan(spark: SparkSession, root: str, name: str = "St. Aldri
     """One entity's panel read from the per-entity folders; the filter on
     the folder column prunes every other folder."""
     a = Analysis(spark, root).share_grid()
-    out = run_dir(spark, "panel_by_entity")
+    out = job_dir(spark, "panel_by_entity", root)
     csvio.write_partitioned_csv(a.panel, out, "entity", ["date"])
     return csvio.read_csv(spark, out, PANEL_SCHEMA).where(F.col("entity") == F.lit(name)).select(
         *PANEL_SCHEMA.fieldNames()
@@ -346,21 +350,19 @@ def table_sink(spark: SparkSession, root: str) -> DataFrame:
 # -- landing and message log ----------------------------------------------
 def weekly_landing(spark: SparkSession, root: str) -> DataFrame:
     a = Analysis(spark, root)
-    out = run_dir(spark, "landed")
+    out = job_dir(spark, "landed", root)
     landing.weekly_landing(a.posts, a.comments, out)
     return landing.read_landed(spark, out)
 
 
 def landing_restart(spark: SparkSession, root: str) -> DataFrame:
-    """Resumable landing: a second run finds every period committed and
-    lands nothing again."""
-    a = Analysis(spark, root)
-    out = run_dir(spark, "landed")
-    for kind, df in (("posts", a.posts), ("comments", a.comments)):
-        rows = landing.landing_rows(df, kind)
-        for _ in range(2):
-            landing.resume_landing(spark, rows, f"{out}/{kind}", f"{out}/_commits/{kind}")
-    return landing.read_landed(spark, out)
+    """Land the periods that are new or changed since the last run, and
+    return all that are landed."""
+    a = Analysis(spark, root)
+    out = job_dir(spark, "landed_by_run", root)
+    landing.resume_landing(spark, landing.landing_rows(a.posts, "posts"), f"{out}/posts")
+    landing.resume_landing(spark, landing.landing_rows(a.comments, "comments"), f"{out}/comments")
+    return landing.read_committed(spark, f"{out}/posts").unionByName(landing.read_committed(spark, f"{out}/comments"))
 
 
 def landing_manifest(spark: SparkSession, root: str) -> DataFrame:
@@ -393,19 +395,18 @@ def page_after_cursor(
 
 def message_latest_version(spark: SparkSession, root: str) -> DataFrame:
     """Posts and comments merged as two batches into the latest-version
-    table; replaying the posts batch changes nothing."""
+    table; a batch merged by an earlier run is not merged again."""
     a = Analysis(spark, root)
-    table = LatestVersionTable(spark, run_dir(spark, "latest"))
+    table = LatestVersionTable(spark, job_dir(spark, "latest", root))
     table.merge(message_versions(a.posts, "post", "selftext"), "posts")
     table.merge(message_versions(a.comments, "comment", "body"), "comments")
-    table.merge(message_versions(a.posts, "post", "selftext"), "posts")
     return table.read()
 
 
 def end_to_end_analysis(spark: SparkSession, root: str) -> DataFrame:
     """Every analysis output written from one shared daily aggregate; returns
     the correlation report."""
-    return run_analysis(spark, root, run_dir(spark, "analysis"))
+    return run_analysis(spark, root, job_dir(spark, "analysis", root))
 
 
 # -- streams ---------------------------------------------------------------
@@ -413,7 +414,7 @@ def streaming_daily_mentions(spark: SparkSession, root: str) -> DataFrame:
     """Daily mention counts maintained from posts and comments read as
     streams; returns the stored table after all available input."""
     a = Analysis(spark, root)
-    out = run_dir(spark, "stream_daily_mentions")
+    out = job_dir(spark, "stream_daily_mentions", root)
     msgs = stream_mentions.message_stream(spark, stream_path(root, "posts"), stream_path(root, "comments"))
     stream_mentions.run_daily_mentions(msgs, a.dictionary, f"{out}/store", f"{out}/checkpoint")
     return stream_mentions.read_daily_mentions(spark, f"{out}/store").select(
@@ -424,7 +425,7 @@ def streaming_daily_mentions(spark: SparkSession, root: str) -> DataFrame:
 def streaming_landing(spark: SparkSession, root: str) -> DataFrame:
     """Comments landed from a stream by community, kind and period."""
     ensure_utc(spark)
-    out = run_dir(spark, "stream_landing")
+    out = job_dir(spark, "stream_landing", root)
     stream_landing.run_comment_landing(spark, stream_path(root, "comments"), f"{out}/landed", f"{out}/checkpoint")
     return stream_landing.read_landed_comments(spark, f"{out}/landed")
 
@@ -433,7 +434,7 @@ def streaming_windowed_mentions(spark: SparkSession, root: str) -> DataFrame:
     """Mentions per entity in closed daily event-time windows of the comment
     stream, with a two-day watermark."""
     a = Analysis(spark, root)
-    out = run_dir(spark, "stream_windows")
+    out = job_dir(spark, "stream_windows", root)
     stream_mentions.run_windowed_mentions(
         spark, stream_path(root, "comments"), a.dictionary, f"{out}/windows", f"{out}/checkpoint"
     )
@@ -442,12 +443,14 @@ def streaming_windowed_mentions(spark: SparkSession, root: str) -> DataFrame:
 
 # -- incremental and models ------------------------------------------------
 def incremental_daily_mentions(spark: SparkSession, root: str) -> DataFrame:
-    """Daily counts kept by counting only weeks not counted before; a second
-    update over the same input counts nothing again."""
+    """Daily counts kept from run to run; only weeks that are new or have
+    more messages than before are counted."""
     a = Analysis(spark, root)
-    store = DailyMentionStore(spark, run_dir(spark, "daily_store"))
-    store.update(a.messages(), a.dictionary)
-    store.update(a.messages(), a.dictionary)
+    store = DailyMentionStore(spark, job_dir(spark, "daily_store", root))
+    days = a.posts.select(epoch_to_day("created_utc").alias("day")).union(
+        a.comments.select(epoch_to_day("created_utc").alias("day"))
+    )
+    store.update(a.messages(), a.dictionary, days)
     return store.read()
 
 

@@ -7,6 +7,7 @@ unset (a laptop or a test) do we make one of our own and register it.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -22,21 +23,6 @@ def ensure_utc(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def build_session(app: str = "mentionlens", master: str | None = None) -> SparkSession:
-    """A session with the settings the jobs assume (UTC, adaptive execution)."""
-    builder = SparkSession.builder.appName(app)
-    if master:
-        builder = builder.master(master)
-    spark = (
-        builder.config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.ui.enabled", "false")
-        .getOrCreate()
-    )
-    return spark
-
-
 def _get_conf(spark: SparkSession, key: str) -> str | None:
     value = spark.conf.get(key, None)
     if value:
@@ -48,9 +34,9 @@ def _get_conf(spark: SparkSession, key: str) -> str | None:
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written intermediate tables.
 
-    Reads ``spark.checkpoint.dir`` from the session. When it is unset, a
-    fresh local folder is created and registered, which is only suitable for
-    single-machine runs.
+    Reads ``spark.checkpoint.dir`` from the session. When it is unset on a
+    single machine, a fresh local folder is created and registered; on a
+    cluster that would scatter files over the executors, so it is an error.
     """
     path = _get_conf(spark, "spark.checkpoint.dir")
     if not path:
@@ -59,6 +45,8 @@ def shared_dir(spark: SparkSession) -> str:
             # The context reports its own subfolder; its parent is the root.
             path = os.path.dirname(path.rstrip("/"))
     if not path:
+        if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         path = tempfile.mkdtemp(prefix="mentionlens-")
         spark.conf.set("spark.checkpoint.dir", path)
     if not spark.sparkContext.getCheckpointDir():
@@ -72,5 +60,15 @@ def run_dir(spark: SparkSession, name: str) -> str:
     ``mentionlens.output.dir`` overrides the root. Each call returns a path
     that did not exist before, so jobs never touch earlier runs' files.
     """
+    return f"{_output_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def job_dir(spark: SparkSession, name: str, source: str) -> str:
+    """The output folder of a job over one input folder, the same for every
+    run: a rerun replaces its output, and stores and streams go on from there."""
+    return f"{_output_root(spark)}/{name}-{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:12]}"
+
+
+def _output_root(spark: SparkSession) -> str:
     root = _get_conf(spark, OUTPUT_DIR_CONF) or os.path.join(shared_dir(spark), "runs")
-    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    return root.rstrip("/")

@@ -10,6 +10,7 @@ doubled quotes.
 
 from __future__ import annotations
 
+import csv
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -18,7 +19,6 @@ from pyspark.sql import types as T
 
 NULL_MARKER = "\\N"
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
-MAX_BROADCAST_FILES = 200_000
 DATE_FORMAT = "yyyy-MM-dd"
 
 WRITE_OPTIONS = {
@@ -65,62 +65,33 @@ def read_csv(
 
 
 def read_csv_by_header(
-    spark: SparkSession, paths: str | list[str], schema: T.StructType, max_columns: int = 64, multiline: bool = True
+    spark: SparkSession, paths: str | list[str], schema: T.StructType, multiline: bool = True
 ) -> DataFrame:
     """Read many CSV files whose headers differ, matching columns by name.
 
     Spark applies one schema by position to every file of a read, which
-    shifts values when headers differ. Here each file's first record is
-    taken as its header in the same distributed scan: records are read as
-    plain strings with their file path, the header is the first record of
-    each file, and each data record picks its fields by name through the
-    header of its file. Empty files and header-only files add no rows.
-    Columns a file lacks are NULL; columns outside ``schema`` are dropped.
-
-    Files are read whole (multi-line records allowed), so record order
-    inside a file is the file's order.
+    shifts values when headers differ. So files are grouped by their header
+    line, and each group is read with the schema that this line names.
+    Columns a file lacks are NULL; columns outside ``schema`` are dropped;
+    files without a header or without rows add none. Headers may have any
+    number of columns, but no line breaks.
     """
-    raw_schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(max_columns)])
-    opts = dict(READ_OPTIONS, header="false", multiLine=str(multiline).lower(), mode="PERMISSIVE")
-    raw = (
-        spark.read.options(**opts)
-        .schema(raw_schema)
-        .csv(paths)
-        .select("*", F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_rid"))
+    lines = spark.read.text(paths).select(
+        "value",
+        F.monotonically_increasing_id().alias("line"),
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("start"),
     )
-    raw_cols = [f"_c{i}" for i in range(max_columns)]
-    # One small row per file: its header record. Files number in the
-    # thousands, not in the rows, and the count is checked before the
-    # header table is broadcast back to the record scan.
-    first = raw.groupBy("_file").agg(F.min_by(F.struct("_rid", *raw_cols), "_rid").alias("_h"))
-    headers = first.select(
-        "_file", F.col("_h._rid").alias("_hid"), F.array(*[F.col(f"_h.{c}") for c in raw_cols]).alias("_header")
-    ).persist()
-    n_files = headers.count()
-    if n_files > MAX_BROADCAST_FILES:
-        raise ValueError(f"{n_files} files exceed the header table bound of {MAX_BROADCAST_FILES}")
-    over_wide = headers.where(F.col("_header")[max_columns - 1].isNotNull()).limit(1).count()
-    if over_wide:
-        raise ValueError(f"a CSV header has {max_columns} or more columns; raise max_columns")
-    data = raw.join(F.broadcast(headers), "_file").where(F.col("_rid") > F.col("_hid"))
-    values = F.array(*[F.col(c) for c in raw_cols])
-    out = []
-    for field in schema.fields:
-        pos = F.array_position(F.col("_header"), field.name)
-        cell = F.when(pos > 0, F.element_at(values, pos.cast("int")))
-        cell = F.when(cell != F.lit(NULL_MARKER), cell)
-        out.append(_cast_text(cell, field.dataType).alias(field.name))
-    return data.select(*out)
-
-
-def _cast_text(c, dtype: T.DataType):
-    if isinstance(dtype, T.TimestampType):
-        return F.to_timestamp(c, TIMESTAMP_FORMAT)
-    if isinstance(dtype, T.DateType):
-        return F.to_date(c, DATE_FORMAT)
-    if isinstance(dtype, T.StringType):
-        return c
-    return c.cast(dtype)
+    first = lines.where("start = 0").groupBy("file").agg(F.min_by("value", "line").alias("header"))
+    groups = first.where("header <> ''").groupBy("header").agg(F.collect_list("file").alias("files")).collect()
+    types = {f.name: f.dataType for f in schema.fields}
+    frames = [spark.createDataFrame([], schema)]
+    for group in groups:
+        names = next(csv.reader([group["header"]]))
+        found = T.StructType([T.StructField(f"_{i}", types.get(n, T.StringType())) for i, n in enumerate(names)])
+        rows = read_csv(spark, group["files"], found, multiline=multiline, enforceSchema="true")
+        frames.append(rows.select(*[F.col(f"_{i}").alias(n) for i, n in enumerate(names) if n in types]))
+    return union_by_name(frames, schema)
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -141,11 +112,9 @@ def write_single_csv(
     for results already reduced to a handful of rows: everything goes
     through one task.
     """
-    nan_for_null = nan_for_null or []
-    cols = [
-        F.coalesce(F.col(c), F.lit(float("nan"))).alias(c) if c in nan_for_null else F.col(c) for c in df.columns
-    ]
-    out = df.select(*cols).repartition(1).sortWithinPartitions(*order_by)
+    if nan_for_null:
+        df = df.fillna(float("nan"), nan_for_null)
+    out = df.repartition(1).sortWithinPartitions(*order_by)
     write_csv(out, path, mode=mode)
 
 
@@ -173,12 +142,6 @@ def write_partitioned_csv(df: DataFrame, path: str, partition_col: str, sort_col
     )
 
 
-def read_partitioned_csv(spark: SparkSession, path: str, schema: T.StructType, partition_col: str) -> DataFrame:
-    """Read a folder-per-value CSV root; ``partition_col`` comes from the
-    folder names and is typed by ``schema``, so filters on it prune folders."""
-    return read_csv(spark, path, schema)
-
-
 def write_text_lines(lines: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write a one-column string DataFrame as plain text lines."""
     lines.coalesce(1).write.mode(mode).text(path)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from .schemas import TABLE_SCHEMAS
 
@@ -20,6 +22,14 @@ def stream_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}[.]parquet"
 
 
+def file_stream(spark: SparkSession, schema: StructType, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """Parquet files of a path as a stream; by default a batch takes all new files."""
+    stream = spark.readStream.schema(schema)
+    if files_per_batch:
+        stream = stream.option("maxFilesPerTrigger", files_per_batch)
+    return stream.parquet(path)
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one raw table from ``root`` with its declared schema.
 
@@ -43,3 +53,13 @@ def read_case_reports(spark: SparkSession, root: str) -> DataFrame:
 
 def read_entity_terms(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "entity_terms")
+
+
+def read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A log table that jobs append to; empty before the first entry."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

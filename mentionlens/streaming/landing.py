@@ -15,15 +15,14 @@ from pyspark.sql import SparkSession
 
 from ..operators.landing import LANDED_COLUMNS, PARTITION_COLUMNS, landing_rows
 from ..sources.schemas import COMMENTS_SCHEMA
+from ..sources.tables import file_stream
 
 
 def run_comment_landing(
-    spark: SparkSession, comments_path: str, sink: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, comments_path: str, sink: str, checkpoint: str, files_per_batch: int | None = None
 ):
     """Land every available comment file, then stop; returns the query."""
-    stream = (
-        spark.readStream.schema(COMMENTS_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(comments_path)
-    )
+    stream = file_stream(spark, COMMENTS_SCHEMA, comments_path, files_per_batch)
     query = (
         landing_rows(stream, "comments")
         .writeStream.format("parquet")

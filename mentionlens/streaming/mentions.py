@@ -23,14 +23,13 @@ from ..operators.cleaning import drop_incomplete, message_texts
 from ..operators.matching import EntityDictionary, explode_mentions
 from ..operators.mentions import mention_grid
 from ..sources.schemas import COMMENT_REQUIRED, COMMENTS_SCHEMA, POSTS_SCHEMA
+from ..sources.tables import file_stream
 
 
-def message_stream(spark: SparkSession, posts_path: str, comments_path: str, files_per_batch: int = 1) -> DataFrame:
+def message_stream(spark: SparkSession, posts_path: str, comments_path: str, files_per_batch: int | None = None) -> DataFrame:
     """Cleaned messages (kind, day, text) from two Parquet file streams."""
-    posts = spark.readStream.schema(POSTS_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(posts_path)
-    comments = (
-        spark.readStream.schema(COMMENTS_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(comments_path)
-    )
+    posts = file_stream(spark, POSTS_SCHEMA, posts_path, files_per_batch)
+    comments = file_stream(spark, COMMENTS_SCHEMA, comments_path, files_per_batch)
     return message_texts(posts, comments)
 
 
@@ -73,23 +72,21 @@ def run_windowed_mentions(
     sink: str,
     checkpoint: str,
     delay: str = "2 days",
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ):
     """Mentions per entity in daily event-time windows over a comment stream.
 
     Rows later than ``delay`` behind the newest event time seen are dropped;
     each window is written once, when the watermark passes its end.
     """
-    comments = (
-        spark.readStream.schema(COMMENTS_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(comments_path)
-    )
+    comments = file_stream(spark, COMMENTS_SCHEMA, comments_path, files_per_batch)
     clean = drop_incomplete(comments, COMMENT_REQUIRED).select(
         F.timestamp_seconds("created_utc").alias("event_time"), F.col("body").alias("text")
     )
-    hits = explode_mentions(clean, dictionary)
+    # The watermark is set before matching: messages without a mention advance it too.
+    hits = explode_mentions(clean.withWatermark("event_time", delay), dictionary)
     counts = (
-        hits.withWatermark("event_time", delay)
-        .groupBy(F.window("event_time", "1 day").alias("w"), "entity")
+        hits.groupBy(F.window("event_time", "1 day").alias("w"), "entity")
         .agg(F.count(F.lit(1)).alias("mentions"))
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "entity", "mentions")
     )

@@ -1,10 +1,13 @@
 """CSV round trips keep every character, and differing headers are
 matched by name."""
 
+import csv
 import os
 
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from mentionlens.operators import metrics
 from mentionlens.sources import csv as csvio
 
 SCHEMA = T.StructType([T.StructField("id", T.StringType()), T.StructField("body", T.StringType())])
@@ -70,3 +73,32 @@ def test_union_by_name_fills_missing(spark):
     c = spark.createDataFrame([("3",)], "id string")
     out = csvio.union_by_name([a, b, c]).collect()
     assert sorted((r["id"], r["score"]) for r in out) == [("1", 5), ("2", 7), ("3", None)]
+
+
+def test_headers_may_be_wide_and_differ(spark, tmp_path):
+    names = [f"c{i}" for i in range(73)]
+    (tmp_path / "wide.csv").write_text(",".join(names) + "\n" + ",".join(map(str, range(73))) + "\n")
+    (tmp_path / "turned.csv").write_text('c72,c0\n7,"two\nlines"\n')
+    (tmp_path / "empty.csv").write_text("")
+    schema = T.StructType([T.StructField("c0", T.StringType()), T.StructField("c72", T.LongType()), T.StructField("c9", T.LongType())])
+    rows = csvio.read_csv_by_header(spark, str(tmp_path / "*.csv"), schema).collect()
+    assert sorted(tuple(r) for r in rows) == [("0", 72, 9), ("two\nlines", 7, None)]
+
+
+def test_wide_metrics_keep_names_exactly(spark, tmp_path):
+    """Names that differ by case only, with a backtick, a dot and a trailing blank."""
+    states = ["Vale", "vale", "St. `X`", "Vale "]
+    rows = [(d, s, None, 10 * i + n, n) for n, d in enumerate(["2020-03-02", "2020-03-01"]) for i, s in enumerate(states) if i + n < 4]
+    reports = spark.createDataFrame(rows, "date string, state string, fips int, cases long, deaths long").withColumn("date", F.to_date("date"))
+    dense = metrics.clean_metrics(reports)
+    want = {(str(d), s): 0 for d in ("2020-03-01", "2020-03-02") for s in states} | {(r[0], r[1]): r[3] for r in rows}
+    assert {(str(r["date"]), r["state"]): r["cases"] for r in dense.collect()} == want
+    wide = metrics.wide_metric(dense, "cases")
+    assert wide.columns == ["date", *sorted(states)]
+    csvio.write_single_csv(wide, str(tmp_path / "wide"), ["date"])
+    (file,) = (tmp_path / "wide").glob("*.csv")
+    header, *lines = csv.reader(file.open(newline=""))
+    assert header == wide.columns and [line[0] for line in lines] == ["2020-03-01", "2020-03-02"]
+    assert {(line[0], s): int(v) for line in lines for s, v in zip(header[1:], line[1:])} == want
+    long = metrics.unpivot_wide(wide).collect()
+    assert {(str(r["date"]), r["state"]): r["value"] for r in long} == want

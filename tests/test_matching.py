@@ -1,5 +1,4 @@
-"""Dictionary matching: the inline plan, the gram-index plan for large
-dictionaries, and a brute-force check agree on awkward names and texts."""
+"""Dictionary matching against a brute-force check, with awkward names and texts."""
 
 from collections import Counter
 
@@ -32,23 +31,12 @@ def frame(spark):
     return spark.createDataFrame(list(enumerate(TEXTS)), "mid long, text string")
 
 
-def test_inline_plan_matches_brute_force(spark):
+def test_matches_equal_brute_force(spark):
     dictionary = EntityDictionary(spark.createDataFrame(TERMS, "idx int, entity string"))
-    assert dictionary.inline
     rows = explode_mentions(frame(spark), dictionary).collect()
     assert Counter((r["mid"], r["idx"]) for r in rows) == brute_force(TEXTS, TERMS)
 
 
-def test_gram_index_plan_matches_inline_plan(spark):
-    terms = spark.createDataFrame(TERMS, "idx int, entity string")
-    inline = EntityDictionary(terms)
-    large = EntityDictionary(terms, inline_limit=0)
-    assert not large.inline
-    a = explode_mentions(frame(spark), inline, keep_unmatched=True).collect()
-    b = explode_mentions(frame(spark), large, keep_unmatched=True).collect()
-    assert Counter(tuple(r) for r in a) == Counter(tuple(r) for r in b)
-
-
 def test_unmatched_messages_are_kept_on_request(spark):
     dictionary = EntityDictionary(spark.createDataFrame(TERMS, "idx int, entity string"))
     rows = explode_mentions(frame(spark), dictionary, keep_unmatched=True)
@@ -63,7 +51,7 @@ def test_flags_are_zero_for_null_text(spark):
     assert flags[1] == [0, 1, 1, 1, 0, 0, 0, 0, 0]
 
 
-def test_dense_grid_same_for_both_plans(spark):
+def test_dense_grid_matches_brute_force(spark):
     from mentionlens.operators.mentions import mention_grid
 
     msgs = frame(spark).select(
@@ -71,7 +59,12 @@ def test_dense_grid_same_for_both_plans(spark):
         (F.col("mid") % 3).alias("day"),
         "text",
     )
-    terms = spark.createDataFrame(TERMS, "idx int, entity string")
-    a = mention_grid(msgs, EntityDictionary(terms), ["day"]).collect()
-    b = mention_grid(msgs, EntityDictionary(terms, inline_limit=0), ["day"]).collect()
-    assert Counter(tuple(r) for r in a) == Counter(tuple(r) for r in b)
+    dictionary = EntityDictionary(spark.createDataFrame(TERMS, "idx int, entity string"))
+    want = Counter()
+    for (mid, idx), n in brute_force(TEXTS, TERMS).items():
+        want[mid % 3, idx, mid % 2] += n
+    rows = mention_grid(msgs, dictionary, ["day"]).collect()
+    assert len(rows) == 3 * len(TERMS)
+    for r in rows:
+        posts, comments = want[r["day"], r["idx"], 0], want[r["day"], r["idx"], 1]
+        assert (r["posts"], r["comments"], r["posts_comments"]) == (posts, comments, posts + comments)

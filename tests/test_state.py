@@ -36,18 +36,37 @@ def _comments(spark):
     return comments
 
 
-def test_resume_landing_never_duplicates(spark, tmp_path):
+def test_resume_landing_never_duplicates_and_takes_late_rows(spark, tmp_path):
     comments = _comments(spark)
     rows = landing.landing_rows(comments, "comments")
-    root, log = str(tmp_path / "landed"), str(tmp_path / "log")
-    # A stopped run: one batch written but never recorded in the log.
+    root = str(tmp_path / "landed")
+    # A stopped run: one period written but never recorded.
     first = sorted(r["period"] for r in rows.select("period").distinct().collect())[0]
-    landing.write_landed(rows.where(F.col("period") == first), root)
-    landing.resume_landing(spark, rows, root, log, batch_periods=2)
-    assert landing.resume_landing(spark, rows, root, log, batch_periods=2) == 0
-    back = spark.read.parquet(root)
-    assert back.count() == comments.count()
-    assert Counter(r["id"] for r in back.collect()) == Counter(r["id"] for r in comments.collect())
+    landing.write_landed(rows.where(F.col("period") == first), f"{root}/runs/run=r-stopped")
+    assert landing.resume_landing(spark, rows.where(F.col("period") != first), root) > 0
+    assert first not in {r["period"] for r in landing.read_committed(spark, root).collect()}
+    assert landing.resume_landing(spark, rows, root) == 1
+    assert landing.resume_landing(spark, rows, root) == 0
+    assert Counter(r["id"] for r in landing.read_committed(spark, root).collect()) == Counter(r["id"] for r in comments.collect())
+
+    _, late, _, _ = frames(spark, [], [comment("late", "2020-01-10 09:00:00", "Kansas"), comment("none", None, "x")], [], TERMS)
+    more = rows.unionByName(landing.landing_rows(late, "comments"))
+    assert landing.resume_landing(spark, more, root) == 2
+    assert landing.resume_landing(spark, more, root) == 0
+    got = Counter(r["id"] for r in landing.read_committed(spark, root).collect())
+    assert got == Counter(r["id"] for r in more.collect())
+
+
+def test_small_batch_leaves_other_buckets_alone(spark, tmp_path):
+    posts, _, _, _ = frames(spark, [post(f"p{i}", "2020-01-01 00:00:00", "x", retrieved=100) for i in range(200)], [], [], TERMS)
+    rows = message_versions(posts, "post", "selftext")
+    table = LatestVersionTable(spark, str(tmp_path / "t"))
+    table.merge(rows, "all")
+    before = table.files()
+    table.merge(rows.where("id = 'p7'"), "one")
+    after = table.files()
+    assert len(before) > 20 and sum(before[b] != after[b] for b in before) == 1
+    assert {r["id"]: r["versions"] for r in table.read().collect()} == {f"p{i}": 2 if i == 7 else 1 for i in range(200)}
 
 
 def test_latest_version_any_order_and_replay(spark, tmp_path):
@@ -85,8 +104,10 @@ def test_incremental_weeks_in_any_order_match_full_count(spark, tmp_path):
     week_of = F.date_sub("day", F.dayofweek("day") - 1)
     for w in reversed(sorted(weeks)):
         store.update(msgs.where(week_of == F.lit(w)), dictionary)
-    store.update(msgs, dictionary)
-    store.update(msgs.where(week_of == F.lit(weeks[0])), dictionary, recount=True)
+    assert store.update(msgs, dictionary) == 0
+    _, late, _, _ = frames(spark, [], [comment("late", "2020-01-10 09:00:00", "Kansas")], [], TERMS)
+    msgs = cleaning.message_texts(posts, comments.unionByName(late))
+    assert store.update(msgs, dictionary, msgs.select("day")) == 1
     full = daily_mentions(msgs, dictionary)
     assert Counter(tuple(r) for r in store.read().collect()) == Counter(
         tuple(r) for r in full.select(*store.read().columns).collect()
