@@ -102,3 +102,17 @@ def alignment_drift(by_date: DataFrame, by_position: DataFrame) -> DataFrame:
     return a.join(b, "entity", "full").select(
         "entity", "r_date", "r_position", (F.col("r_position") - F.col("r_date")).alias("drift")
     )
+
+
+def chosen_correlations(daily: DataFrame, values: DataFrame, series: list[str], metrics: list[str]) -> DataFrame:
+    """r of each mention series with each metric, per entity, aligned by date.
+
+    ``values`` (date, entity, metric, value) may hold any metrics; ``series``
+    are mention columns of ``daily``. Days without messages count 0. With r
+    comes the sum of the series over the metric's dates.
+    """
+    chosen = values.where(F.col("metric").isin(metrics))
+    pairs = chosen.join(daily.withColumnRenamed("day", "date"), ["date", "entity"], "left")
+    cells = F.array(*[F.struct(F.lit(s).alias("series"), F.coalesce(s, F.lit(0)).alias("n")) for s in series])
+    rows = pairs.select("entity", "metric", "value", F.inline(cells))
+    return rows.groupBy("entity", "series", "metric").agg(F.sum("n").alias("mentions"), pearson("n", "value").alias("r"))

@@ -15,7 +15,9 @@ other. The wide row is then exploded into long (key, entity) rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import re
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import fold_case
@@ -205,3 +207,94 @@ def mention_quantiles(daily: DataFrame, accuracy: int = 10000) -> DataFrame:
     return daily.groupBy("entity").agg(q.alias("_q")).select(
         "entity", F.col("_q")[0].cast("bigint").alias("p50"), F.col("_q")[1].cast("bigint").alias("p90")
     )
+
+
+def _counts_per_entity(rows: DataFrame, keys: list[str], dictionary: EntityDictionary, measures: dict) -> DataFrame:
+    """Per key and entity, how many rows each measure holds for.
+
+    ``measures`` maps a name to a function of an entity's place in the
+    dictionary that returns a boolean column. All entities are counted in one
+    aggregation, combined in the scan tasks first.
+    """
+    size = range(len(dictionary.entries))
+    wide = rows.groupBy(*keys).agg(
+        *[F.count_if(F.coalesce(of(i), F.lit(False))).alias(f"_{m}{i}") for i in size for m, of in measures.items()]
+    )
+    cells = [
+        F.struct(F.lit(e).alias("entity"), F.lit(idx).cast("int").alias("idx"), *[F.col(f"_{m}{i}").alias(m) for m in measures])
+        for i, (idx, e) in enumerate(dictionary.entries)
+    ]
+    return wide.select(*keys, F.inline(F.array(*cells)))
+
+
+def title_mentions(posts: DataFrame, dictionary: EntityDictionary) -> DataFrame:
+    """Per day with a post and entity: posts that mention it in the title, in
+    the body, and in either, from cleaned posts (day, title, text)."""
+    names = [fold_case(F.lit(e)) for e in dictionary.names()]
+    found = posts.select(
+        "day",
+        *[fold_case(c).contains(e).alias(f"_{c}{i}") for i, e in enumerate(names) for c in ("title", "text")],
+    )
+    measures = {
+        "titles": lambda i: F.col(f"_title{i}"),
+        "bodies": lambda i: F.col(f"_text{i}"),
+        "either": lambda i: F.col(f"_title{i}") | F.col(f"_text{i}"),
+    }
+    return _counts_per_entity(found, ["day"], dictionary, measures)
+
+
+def _genuine_pattern(name: str, names: list[str]) -> str:
+    """Matches ``name`` where no letter or digit adjoins it, unless it stands
+    there inside a longer one of ``names`` that none adjoins either."""
+    before, after = r"(?<![\p{L}\p{Nd}])", r"(?![\p{L}\p{Nd}])"
+    longer = ""
+    for other in names:
+        for at in range(len(other) - len(name) + 1 if len(other) > len(name) else 0):
+            if other.startswith(name, at):
+                longer += f"(?!(?<={before}{re.escape(other[:at])}){re.escape(other[at:])}{after})"
+    return f"{before}{longer}{re.escape(name)}{after}"
+
+
+def false_mentions(msgs: DataFrame, dictionary: EntityDictionary) -> DataFrame:
+    """Per entity: mentioning messages, those that hold the name itself, and
+    those that hold it only within other words or longer names."""
+    names = [r[0] for r in dictionary.df.orderBy("idx").select(fold_case("entity")).collect()]
+    found = lowered(msgs.select("text")).select(
+        *[F.col(TEXT_LC).contains(n).alias(f"_has{i}") for i, n in enumerate(names)],
+        *[
+            F.when(F.col(TEXT_LC).contains(n), F.col(TEXT_LC).rlike(_genuine_pattern(n, names))).alias(f"_real{i}")
+            for i, n in enumerate(names)
+        ],
+    )
+    counts = _counts_per_entity(
+        found, [], dictionary, {"mentions": lambda i: F.col(f"_has{i}"), "genuine": lambda i: F.col(f"_real{i}")}
+    )
+    return counts.select("*", (F.col("mentions") - F.col("genuine")).alias("spurious"))
+
+
+def thread_mentions(posts: DataFrame, comments: DataFrame, dictionary: EntityDictionary) -> DataFrame:
+    """Per day and entity: comments that name it, and others under a post that does.
+
+    ``posts`` are raw (id, title, selftext), ``comments`` cleaned (day,
+    link_id, text). Comments are reduced to counts per day, post and named
+    entities before they meet the posts, so a thread that holds many comments
+    is no hot key.
+    """
+
+    def named(text: str) -> Column:
+        return F.transform(dictionary.matches(fold_case(text)), lambda m: m["idx"])
+
+    by_post = posts.select("id", F.explode(F.array_union(named("title"), named("selftext"))).alias("_i"))
+    by_post = by_post.groupBy("id").agg(F.collect_set("_i").alias("_post"))
+    post = F.when(F.col("link_id").startswith("t3_"), F.substring("link_id", 4, 1 << 30))
+    counted = comments.select("day", post.alias("id"), named("text").alias("_own")).groupBy("day", "id", "_own").count()
+    none = F.array().cast("array<int>")
+    both = counted.join(by_post, "id", "left").withColumn("_post", F.array_except(F.coalesce("_post", none), "_own"))
+    places = F.concat(
+        F.transform("_own", lambda i: F.struct(i.alias("idx"), F.lit(True).alias("own"))),
+        F.transform("_post", lambda i: F.struct(i.alias("idx"), F.lit(False).alias("own"))),
+    )
+    rows = both.select("day", "count", F.inline(places))
+    own, thread = (F.sum(F.when(F.col("own") == side, F.col("count")).otherwise(0)) for side in (True, False))
+    sums = rows.groupBy("day", "idx").agg(own.alias("own"), thread.alias("thread"))
+    return sums.join(dictionary.df, "idx").select("day", "entity", "idx", "own", "thread", (F.col("own") + F.col("thread")).alias("total"))

@@ -20,11 +20,29 @@ from ..sources import tables
 
 
 class Analysis:
-    """Raw tables under ``root`` and every derived table of the analysis."""
-
-    def __init__(self, spark: SparkSession, root: str):
+    """The raw tables and every derived table of the analysis.
+
+    Tables are read from the folder ``root``, except those given as DataFrames
+    (``posts``, ``comments``, ``reports``, ``terms``) in the same layout. A
+    message counts if its ``post_required`` or ``comment_required`` columns
+    are filled.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str | None = None,
+        post_required: list[str] = cleaning.POST_REQUIRED,
+        comment_required: list[str] = cleaning.COMMENT_REQUIRED,
+        **given: DataFrame,
+    ):
         self.spark = ensure_utc(spark)
         self.root = root
+        self.required = (post_required, comment_required)
+        unknown = given.keys() - {"posts", "comments", "reports", "terms"}
+        if unknown:
+            raise TypeError(f"no such table: {', '.join(sorted(unknown))}")
+        self.__dict__.update(given)
 
     # -- inputs ----------------------------------------------------------
     @cached_property
@@ -50,7 +68,7 @@ class Analysis:
     # -- messages and mentions ------------------------------------------
     def messages(self, extra: list[str] | None = None) -> DataFrame:
         """Cleaned messages narrowed to kind, day, text and ``extra``."""
-        return cleaning.message_texts(self.posts, self.comments, extra)
+        return cleaning.message_texts(self.posts, self.comments, extra, *self.required)
 
     @cached_property
     def grid(self) -> DataFrame:
@@ -93,6 +111,12 @@ class Analysis:
     def panel_by_position(self) -> DataFrame:
         return panel.panel_by_position(self.scoped, self.metrics)
 
+    @cached_property
+    def positional_correlations(self) -> DataFrame:
+        """The correlation report with series aligned by position."""
+        found = correlation.correlation_report(self.panel_by_position).drop("entity")
+        return self.dictionary.df.join(found, "idx", "left").select("entity", "idx", *correlation.CORRELATION_COLUMNS)
+
     @cached_property
     def normalized(self) -> DataFrame:
         return panel.normalized_panel(self.panel)

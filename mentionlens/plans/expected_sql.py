@@ -84,17 +84,16 @@ def _r(x: str, y: str) -> str:
     return f"CASE WHEN var_pop({x}) > 0 AND var_pop({y}) > 0 THEN corr({y}, {x}) END"
 
 
-CORRELATIONS_CTE = f"""{PANEL_CTE},
-corrs AS (
-  SELECT entity, idx,
+_SIX_R = f"""
     {_r('posts', 'cases')} AS posts_cases,
     {_r('posts', 'deaths')} AS posts_deaths,
     {_r('comments', 'cases')} AS comments_cases,
     {_r('comments', 'deaths')} AS comments_deaths,
     {_r('posts_comments', 'cases')} AS posts_comments_cases,
-    {_r('posts_comments', 'deaths')} AS posts_comments_deaths
-  FROM panel GROUP BY entity, idx
-)"""
+    {_r('posts_comments', 'deaths')} AS posts_comments_deaths"""
+
+CORRELATIONS_CTE = f"""{PANEL_CTE},
+corrs AS (SELECT entity, idx, {_SIX_R} FROM panel GROUP BY entity, idx)"""
 
 SCOPED_CTE = f"""{DAILY_CTE},
 kind_days AS (SELECT day, bool_or(kind = 'post') AS has_post, bool_or(kind = 'comment') AS has_comment FROM msgs GROUP BY day),
@@ -421,7 +420,47 @@ SELECT kind, id, author, {_TS.format(c='created_utc')} AS created_utc, text, sco
        {_TS.format(c='retrieved_on')} AS retrieved_on, CAST(versions AS BIGINT) AS versions
 FROM ranked WHERE rn = 1"""
 
+POSITIONAL_CORRELATIONS_SQL = f"""WITH {POSITION_CTE}
+SELECT t.entity, t.idx, c.* EXCLUDE idx
+FROM entity_terms t LEFT JOIN (SELECT idx, {_SIX_R} FROM by_pos GROUP BY idx) c USING (idx)"""
+
+TITLE_MENTIONS_SQL = f"""
+SELECT {_DAY.format(c='p.created_utc')} AS day, t.entity, t.idx,
+  count(*) FILTER (contains(lower(p.title), lower(t.entity))) AS titles,
+  count(*) FILTER (contains(lower(p.selftext), lower(t.entity))) AS bodies,
+  count(*) FILTER (contains(lower(p.title), lower(t.entity)) OR contains(lower(p.selftext), lower(t.entity))) AS either
+FROM posts p, entity_terms t WHERE {CLEAN_POSTS_WHERE} GROUP BY ALL"""
+
+THREAD_MENTIONS_SQL = f"""
+WITH named AS (
+  SELECT DISTINCT p.id, t.idx FROM posts p, entity_terms t
+  WHERE contains(lower(p.title), lower(t.entity)) OR contains(lower(p.selftext), lower(t.entity))
+),
+pairs AS (
+  SELECT {_DAY.format(c='c.created_utc')} AS day, t.entity, t.idx, contains(lower(c.body), lower(t.entity)) AS own,
+    n.idx IS NOT NULL AS under
+  FROM (SELECT * FROM comments WHERE {CLEAN_COMMENTS_WHERE}) c CROSS JOIN entity_terms t
+  LEFT JOIN named n ON c.link_id = 't3_' || n.id AND n.idx = t.idx
+)
+SELECT day, entity, idx, count(*) FILTER (own) AS own, count(*) FILTER (NOT own) AS thread, count(*) AS total
+FROM pairs WHERE own OR under GROUP BY ALL"""
+
+PER_CAPITA_SQL = f"""WITH {PANEL_CTE},
+m AS (SELECT idx, sum(posts_comments) AS mentions FROM daily GROUP BY idx),
+l AS (SELECT idx, cases, deaths FROM panel WHERE date = (SELECT max(date) FROM panel)),
+x AS (
+  SELECT t.entity, t.idx, r.population, CAST(coalesce(m.mentions, 0) AS BIGINT) AS mentions,
+    CAST(coalesce(l.cases, 0) AS BIGINT) AS cases, CAST(coalesce(l.deaths, 0) AS BIGINT) AS deaths,
+    CASE WHEN r.population > 0 THEN 100000.0 / r.population END AS per
+  FROM entity_terms t LEFT JOIN region_population r ON r.state = t.entity LEFT JOIN m USING (idx) LEFT JOIN l USING (idx)
+)
+SELECT * EXCLUDE per, mentions * per AS mentions_rate, cases * per AS cases_rate, deaths * per AS deaths_rate FROM x"""
+
 ORACLE: dict[str, str] = {
+    "positional_correlation_report": POSITIONAL_CORRELATIONS_SQL,
+    "title_mentions": TITLE_MENTIONS_SQL,
+    "thread_mentions": THREAD_MENTIONS_SQL,
+    "per_capita_report": PER_CAPITA_SQL,
     "daily_mentions": DAILY_MENTIONS_SQL,
     "mentions_wide": MENTIONS_WIDE_SQL,
     "community_mentions": COMMUNITY_MENTIONS_SQL,

@@ -22,6 +22,7 @@ from ..operators.matching import explode_mentions, mention_flags as flags_op
 from ..operators.versions import LatestVersionTable, message_versions
 from ..session import ensure_utc, job_dir, run_dir
 from ..sources import csv as csvio
+from ..sources import tables
 from ..sources.schemas import MESSAGE_COLUMNS, MESSAGE_SCHEMA, PANEL_SCHEMA
 from ..sources.tables import stream_path
 from ..streaming import landing as stream_landing
@@ -114,6 +115,28 @@ def dictionary_match(spark: SparkSession, root: str) -> DataFrame:
     return explode_mentions(raw, a.dictionary).select("kind", "id", "retrieved_on", "day", "idx", "entity")
 
 
+def title_mentions(spark: SparkSession, root: str) -> DataFrame:
+    """Posts that mention an entity in the title, in the body or in either, per day."""
+    a = Analysis(spark, root)
+    posts = cleaning.drop_incomplete(a.posts, cleaning.POST_REQUIRED)
+    posts = posts.select(epoch_to_day("created_utc").alias("day"), "title", F.col("selftext").alias("text"))
+    return mentions.title_mentions(posts, a.dictionary)
+
+
+def false_mention_report(spark: SparkSession, root: str) -> DataFrame:
+    """How many of each entity's mentions are the name itself."""
+    a = Analysis(spark, root)
+    return mentions.false_mentions(a.messages(), a.dictionary)
+
+
+def thread_mentions(spark: SparkSession, root: str) -> DataFrame:
+    """Comments that name an entity, or stand under a post that does, per day."""
+    a = Analysis(spark, root)
+    comments = cleaning.drop_incomplete(a.comments, cleaning.COMMENT_REQUIRED)
+    comments = comments.select(epoch_to_day("created_utc").alias("day"), "link_id", F.col("body").alias("text"))
+    return mentions.thread_mentions(a.posts, comments, a.dictionary)
+
+
 # -- metrics --------------------------------------------------------------
 def clean_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Dense daily cumulative cases and deaths per reported state; the wide
@@ -178,6 +201,30 @@ def correlation_report(spark: SparkSession, root: str) -> DataFrame:
     return a.correlations
 
 
+def positional_correlation_report(spark: SparkSession, root: str) -> DataFrame:
+    """The correlation report with series aligned by position instead of by
+    date; written as one CSV in dictionary order."""
+    a = Analysis(spark, root).share_grid()
+    out = job_dir(spark, "positional_correlations", root)
+    csvio.write_single_csv(
+        a.positional_correlations, out, ["idx"], nan_for_null=correlation.CORRELATION_COLUMNS, mode="overwrite"
+    )
+    return a.positional_correlations
+
+
+def per_capita_report(spark: SparkSession, root: str) -> DataFrame:
+    """Mentions, cases and deaths of each entity, also per 100,000 inhabitants."""
+    a = Analysis(spark, root)
+    mentioned = a.daily.groupBy("idx").agg(F.sum("posts_comments").alias("mentions"))
+    latest = metrics.latest_totals(a.metrics).select("idx", "cases", "deaths")
+    people = tables.read_table(spark, root, "region_population").withColumnRenamed("state", "entity")
+    rows = a.dictionary.df.join(people, "entity", "left").join(mentioned, "idx", "left").join(latest, "idx", "left")
+    counts = ["mentions", "cases", "deaths"]
+    rows = rows.select("entity", "idx", "population", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts])
+    people = F.when(F.col("population") > 0, F.col("population"))
+    return rows.select("*", *[(F.col(c) * 100_000 / people).alias(f"{c}_rate") for c in counts])
+
+
 def correlation_lookup(spark: SparkSession, root: str, name: str = "Norvale") -> DataFrame:
     return correlation.lookup(Analysis(spark, root).correlations, name)
 
@@ -406,7 +453,7 @@ def message_latest_version(spark: SparkSession, root: str) -> DataFrame:
 def end_to_end_analysis(spark: SparkSession, root: str) -> DataFrame:
     """Every analysis output written from one shared daily aggregate; returns
     the correlation report."""
-    return run_analysis(spark, root, job_dir(spark, "analysis", root))
+    return run_analysis(Analysis(spark, root), job_dir(spark, "analysis", root))
 
 
 # -- streams ---------------------------------------------------------------

@@ -69,11 +69,16 @@ ENTITY_TERMS_SCHEMA = T.StructType(
     [T.StructField("idx", T.IntegerType()), T.StructField("entity", T.StringType())]
 )
 
+REGION_POPULATION_SCHEMA = T.StructType(
+    [T.StructField("state", T.StringType()), T.StructField("population", T.LongType())]
+)
+
 TABLE_SCHEMAS = {
     "posts": POSTS_SCHEMA,
     "comments": COMMENTS_SCHEMA,
     "case_reports": CASE_REPORTS_SCHEMA,
     "entity_terms": ENTITY_TERMS_SCHEMA,
+    "region_population": REGION_POPULATION_SCHEMA,
 }
 
 # The eight columns of the clean message table, in their output order.

@@ -9,7 +9,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["posts", "comments", "case_reports", "entity_terms"]
+TABLES = ["posts", "comments", "case_reports", "entity_terms", "region_population"]
 
 
 def duck_connection(root: str) -> duckdb.DuckDBPyConnection:

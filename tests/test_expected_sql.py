@@ -26,6 +26,9 @@ ODD_SUBSET = [
     "message_latest_version",
     "unmatched_entities",
     "page_after_cursor",
+    "title_mentions",
+    "thread_mentions",
+    "per_capita_report",
 ]
 
 

@@ -1,5 +1,6 @@
 """Dictionary matching against a brute-force check, with awkward names and texts."""
 
+import unicodedata
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -68,3 +69,33 @@ def test_dense_grid_matches_brute_force(spark):
     for r in rows:
         posts, comments = want[r["day"], r["idx"], 0], want[r["day"], r["idx"], 1]
         assert (r["posts"], r["comments"], r["posts_comments"]) == (posts, comments, posts + comments)
+
+
+def test_genuine_mentions_match_brute_force(spark):
+    """Free: no letter or digit adjoins. Genuine: free and not inside a free longer name."""
+    from mentionlens.operators.mentions import false_mentions
+
+    def adjoins(c):
+        return unicodedata.category(c)[0] == "L" or unicodedata.category(c) == "Nd"
+
+    def free(text, name):
+        for at in range(len(text) - len(name) + 1):
+            end = at + len(name)
+            if text.startswith(name, at) and not any(map(adjoins, text[max(0, at - 1) : at] + text[end : end + 1])):
+                yield at, end
+
+    texts = [t for t in TEXTS if t] + ["upper tarn, tarn", "upper tarns", "#vale's", "_tarn_ 7tarn tarn7", "xupper tarn", "vale"]
+    names = [name.lower() for _, name in TERMS]
+    want = {}
+    for name in names:
+        mentions = genuine = 0
+        for text in map(str.lower, texts):
+            longer = [span for other in names if len(other) > len(name) for span in free(text, other)]
+            mentions += name in text
+            genuine += any(not any(a <= at and end <= b for a, b in longer) for at, end in free(text, name))
+        want[name] = (mentions, genuine, mentions - genuine)
+    rows = false_mentions(
+        spark.createDataFrame([(t,) for t in texts], "text string"),
+        EntityDictionary(spark.createDataFrame(TERMS, "idx int, entity string")),
+    )
+    assert {r["entity"].lower(): (r["mentions"], r["genuine"], r["spurious"]) for r in rows.collect()} == want

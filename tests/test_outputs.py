@@ -3,12 +3,15 @@
 import glob
 import os
 
+from mentionlens.plans import queries
+from mentionlens.plans.analysis import Analysis
 from mentionlens.plans.full_run import run_analysis
+from mentionlens.session import job_dir
 
 
 def test_run_writes_every_output(spark, data_dir, tmp_path):
     out = str(tmp_path / "analysis")
-    report = run_analysis(spark, f"{data_dir}/sf0.001", out)
+    report = run_analysis(Analysis(spark, f"{data_dir}/sf0.001"), out)
     assert report.count() == 56
     for scope in ("posts", "comments", "posts_comments"):
         files = glob.glob(f"{out}/mentions/{scope}/*.csv")
@@ -29,7 +32,19 @@ def test_run_writes_every_output(spark, data_dir, tmp_path):
     # A rerun replaces the outputs instead of adding to them.
     before = spark.read.parquet(f"{out}/daily_mentions").count()
     panel_rows = len(glob.glob(f"{out}/panels/*/*.csv"))
-    run_analysis(spark, f"{data_dir}/sf0.001", out)
+    run_analysis(Analysis(spark, f"{data_dir}/sf0.001"), out)
     assert len(glob.glob(f"{out}/correlations/*.csv")) == 1
     assert spark.read.parquet(f"{out}/daily_mentions").count() == before
     assert len(glob.glob(f"{out}/panels/*/*.csv")) == panel_rows
+
+
+def test_reruns_leave_one_copy_and_both_kinds_share_a_table(spark, data_dir):
+    root = f"{data_dir}/odd"
+    jobs = [queries.clean_posts, queries.clean_comments, queries.weekly_landing, queries.landing_restart,
+            queries.message_latest_version, queries.incremental_daily_mentions, queries.csv_sink_append]
+    for job in jobs:
+        assert job(spark, root).count() == job(spark, root).count(), job.__name__
+    kept = queries.clean_posts(spark, root).count() + queries.clean_comments(spark, root).count()
+    assert spark.read.parquet(job_dir(spark, "messages", root)).count() == kept
+    assert queries.validate_messages(spark, root).count() > 0
+    assert spark.read.parquet(job_dir(spark, "messages", root)).count() == kept
