@@ -172,12 +172,12 @@ def distinct_mentioning_authors(msgs: DataFrame, dictionary: EntityDictionary, a
 
     '[deleted]' is not an author, but a (day, entity) mentioned only by
     deleted accounts still gives a row, with 0. ``approximate`` uses
-    HyperLogLog++ (about 1% relative error) so very large inputs need no
+    HyperLogLog++ (about 2% relative error) so very large inputs need no
     exact distinct shuffle.
     """
     rows = explode_mentions(msgs.select("day", "author", "text"), dictionary)
     who = F.when(F.col("author") != F.lit(DELETED_AUTHOR), F.col("author"))
-    agg = F.approx_count_distinct(who, 0.01) if approximate else F.count_distinct(who)
+    agg = F.approx_count_distinct(who, 0.02) if approximate else F.count_distinct(who)
     return rows.groupBy("day", "entity").agg(agg.cast("bigint").alias("authors"))
 
 
