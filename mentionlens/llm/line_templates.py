@@ -5,6 +5,10 @@ words with a digit are replaced by a wildcard. Lines of a leaf that agree in
 most positions have one template; the positions where they differ are its
 variable fields. A template that several documents use stays in the first of
 them and is dropped from the others.
+
+Running prose has whole paragraphs on a line, and a passage copied into one
+shares the line with other text. Lines are therefore read sentence by sentence:
+below, a line is a sentence, or a whole line that has only one.
 """
 
 from __future__ import annotations
@@ -17,13 +21,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mentionlens.llm.arrays import SPACES, mix, slices, split, utf8
+from mentionlens.llm.arrays import SPACES, Words, mix, slices, split, utf8
 from mentionlens.llm.buckets import Near, dealt, spanning_links, whole_groups
 from mentionlens.llm.components import connected_components
 from mentionlens.session import shared_dir
 
 # Shorter lines are never dropped.
 MIN_WORDS = 3
+# A shorter sentence belongs to the next one on its line.
+SENTENCE_WORDS = 8
+SENTENCE_ENDS = np.frombuffer(b".!?", np.uint8)
 LEADING_WORDS = 4
 SIMILARITY = 0.8
 
@@ -33,7 +40,7 @@ WILDCARD = np.uint64(0)
 @dataclass
 class Lines:
     """Lines of a batch that have enough words: the text each is in, its bytes
-    with the line break, the hashes of its leaf and of all its words, and these."""
+    with the white space after it, the hashes of its leaf and of all its words, and these."""
 
     text: np.ndarray
     starts: np.ndarray
@@ -44,15 +51,29 @@ class Lines:
     first: np.ndarray
 
 
+def sentence_starts(words: Words) -> np.ndarray:
+    """Bytes at which a sentence begins within a line."""
+    last = np.zeros(len(words), bool)
+    last[words.first[1:][np.diff(words.first) > 0] - 1] = True
+    stops = np.flatnonzero(last | np.isin(words.data[words.ends - 1], SENTENCE_ENDS))
+    long_enough = np.diff(stops, prepend=-1) >= SENTENCE_WORDS
+    return words.starts[stops[long_enough & ~last[stops]] + 1]
+
+
 def parse(texts: pa.Array, min_words: int = MIN_WORDS) -> Lines:
-    """The lines of all texts that have at least ``min_words`` words."""
+    """The lines of all texts that have at least ``min_words`` words, and the
+    sentences of longer lines that have ``SENTENCE_WORDS``."""
     data, offsets = utf8(texts)
-    edges = np.unique(np.concatenate([offsets, np.flatnonzero(data == 0x0A) + 1]))
-    words = split(data, edges, SPACES)
+    breaks = np.unique(np.concatenate([offsets, np.flatnonzero(data == 0x0A) + 1]))
+    words = split(data, breaks, SPACES)
+    edges = np.union1d(breaks, sentence_starts(words))
+    words.first = np.searchsorted(words.starts, edges)
+    at_break = np.isin(edges, breaks)
+    least = np.where(at_break[:-1] & at_break[1:], min_words, max(min_words, SENTENCE_WORDS))
     digits = np.concatenate([[0], np.cumsum((data >= 0x30) & (data <= 0x39))])
     hashes = np.where(digits[words.ends] > digits[words.starts], WILDCARD, words.hashes())
     sizes = np.diff(words.first)
-    kept = np.flatnonzero(sizes >= min_words)
+    kept = np.flatnonzero(sizes >= least)
     starts, sizes = words.first[kept], sizes[kept]
     first = np.concatenate([[0], np.cumsum(sizes)])
     place = np.arange(first[-1]) - np.repeat(first[:-1], sizes)
@@ -144,6 +165,15 @@ def recurring_lines(
     return dropped.groupBy("id").agg(F.collect_set("line").alias("lines"))
 
 
+def cuts_of(data: np.ndarray, begin: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Bytes to cut for the given lines of the text that begins at ``begin``:
+    adjacent ones together, without the last line break if the cut begins
+    within a line."""
+    starts, ends = np.setdiff1d(starts, ends), np.setdiff1d(ends, starts)
+    within = (starts > begin) & (data[starts - 1] != 0x0A)
+    return np.stack([starts, ends - (within & (data[ends - 1] == 0x0A))], axis=1)
+
+
 def drop_recurring_lines(
     documents: DataFrame, id_column: str, text_column: str, min_words: int = MIN_WORDS, similarity: float = SIMILARITY
 ) -> DataFrame:
@@ -151,8 +181,9 @@ def drop_recurring_lines(
     without the lines that recur from earlier documents, and ``n_dropped``, how
     many lines that were.
 
-    A line goes with its line break. Null texts stay null, texts without such
-    lines stay as they are, and a text can end up empty.
+    A line goes with its line break, which stays if text before it on the line
+    does. Null texts stay null, texts without such lines stay as they are, and a
+    text can end up empty.
     """
     found = recurring_lines(documents, id_column, text_column, min_words, similarity)
     rows = documents.select(F.struct("*").alias("row"), F.col(id_column).alias("id"), F.col(text_column).alias("text"))
@@ -169,7 +200,8 @@ def drop_recurring_lines(
             for i, lines in enumerate(batch["lines"].take(pa.array(at)).to_pylist()):
                 here = np.arange(cuts[i], cuts[i + 1])
                 here = here[np.isin(x.line[here], lines)]
-                edges = [offsets[i], *np.stack([x.starts[here], x.ends[here]], axis=1).ravel(), offsets[i + 1]]
+                spans = cuts_of(data, int(offsets[i]), x.starts[here], x.ends[here])
+                edges = [offsets[i], *spans.ravel(), offsets[i + 1]]
                 kept = (data[a:b].tobytes() for a, b in zip(edges[::2], edges[1::2], strict=True))
                 texts[at[i]], counts[at[i]] = b"".join(kept).decode(), len(here)
             yield pa.record_batch([batch["row"], pa.array(texts, pa.string()), pa.array(counts)], ["row", "text", "n_dropped"])

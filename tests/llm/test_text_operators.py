@@ -143,6 +143,22 @@ def test_recurring_templates_stay_in_the_first_document_only(spark):
     want = [texts[0], "epsilon zeta eta theta", "hi all", *texts[3:]]
     assert [found[i]["text"] for i in range(len(texts))] == want
     assert [found[i]["n_dropped"] for i in range(len(texts))] == [0, 1, 1, 0, 0, 0, 0]
+    passage = "The old mill by the river was sold in spring. Nobody in the village knew who had bought it then."
+    texts = [
+        f"We begin with a few words of our own. {passage} And so on",
+        f"Some other text that only this document has got here. {passage}\nNext line",
+        f"{passage} It stands empty. Now and then a light is seen there.\n{passage}\nEnd",
+    ]
+    found = line_templates.drop_recurring_lines(documents(spark, texts), "doc_id", "text").collect()
+    assert {r["row"]["doc_id"]: r["text"] for r in found} == {
+        0: texts[0],
+        1: "Some other text that only this document has got here. \nNext line",
+        2: "It stands empty. Now and then a light is seen there.\nEnd",
+    }
+    # Rows that repeat an id with another text.
+    again = documents(spark, texts).union(documents(spark, ["Its own", "words"]))
+    found = line_templates.drop_recurring_lines(again, "doc_id", "text").collect()
+    assert sorted((r["row"]["doc_id"], r["n_dropped"]) for r in found) == [(0, 0), (0, 0), (1, 0), (1, 2), (2, 4)]
     odd = line_templates.drop_recurring_lines(documents(spark, odd_texts()), "doc_id", "text")
     odd = {r["row"]["doc_id"]: r["text"] for r in odd.collect()}
     assert odd[7] == "" and [odd[i] for i in (0, 1, 2, 6, 10, 11)] == [odd_texts()[i] for i in (0, 1, 2, 6, 10, 11)]
