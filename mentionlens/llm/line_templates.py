@@ -40,7 +40,9 @@ WILDCARD = np.uint64(0)
 @dataclass
 class Lines:
     """Lines of a batch that have enough words: the text each is in, its bytes
-    with the white space after it, the hashes of its leaf and of all its words, and these."""
+    with the white space after it, the hashes of its leaf and of all its words, and
+    16-bit hashes of the words after the leading ones, which its leaf stands for.
+    Two different words pass for equal once in 65,536 comparisons."""
 
     text: np.ndarray
     starts: np.ndarray
@@ -87,20 +89,21 @@ def parse(texts: pa.Array, min_words: int = MIN_WORDS) -> Lines:
         ends=edges[kept + 1],
         leaf=mix(leaf + sizes.astype(np.uint64)).view(np.int64),
         line=mix(line).view(np.int64),
-        words=hashes.astype(np.uint32),
-        first=first,
+        words=hashes[place >= LEADING_WORDS].astype(np.uint16),
+        first=np.concatenate([[0], np.cumsum(np.maximum(sizes - LEADING_WORDS, 0))]),
     )
 
 
 def comparer(words: list[np.ndarray], similarity: float) -> Near:
-    """Compares lines of equal length by the share of positions that agree."""
+    """Compares lines of one leaf by the share of positions that agree, given
+    their words after the leading ones."""
     sizes = np.array([len(w) for w in words])
     flat, starts = np.concatenate(words), np.cumsum(sizes) - sizes
 
     def near(shift: int, compare: np.ndarray) -> np.ndarray:
         close = np.zeros(len(compare), bool)
         left = np.flatnonzero(compare)
-        left = left[sizes[left] == sizes[left + shift]]
+        left = left[(sizes[left] == sizes[left + shift]) & (sizes[left] > 0)]
         # A few million words at a time.
         for part in np.split(left, np.flatnonzero(np.diff(np.cumsum(sizes[left]) >> 21)) + 1):
             if len(part):
@@ -108,7 +111,8 @@ def comparer(words: list[np.ndarray], similarity: float) -> Near:
                 ends = np.cumsum(n)
                 place = np.arange(ends[-1]) - np.repeat(ends - n, n)
                 same = flat[np.repeat(starts[part], n) + place] == flat[np.repeat(starts[part + shift], n) + place]
-                close[part] = np.add.reduceat(same.astype(np.int64), ends - n) >= similarity * n
+                agree = np.add.reduceat(same.astype(np.int64), ends - n) + LEADING_WORDS
+                close[part] = agree >= similarity * (n + LEADING_WORDS)
         return close
 
     return near
@@ -134,7 +138,7 @@ def recurring_lines(
                 x = parse(batch["text"], min_words)
                 columns = {"id": batch["id"].take(pa.array(x.text)), "leaf": pa.array(x.leaf), "line": pa.array(x.line)}
                 if with_words:
-                    offsets = pa.array((4 * x.first).astype(np.int32)).buffers()[1]
+                    offsets = pa.array((2 * x.first).astype(np.int32)).buffers()[1]
                     words = pa.Array.from_buffers(pa.binary(), len(x.line), [None, offsets, pa.py_buffer(x.words)])
                     columns = {"leaf": columns["leaf"], "line": columns["line"], "words": words}
                 yield pa.record_batch(columns)
@@ -149,7 +153,7 @@ def recurring_lines(
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches):
-            words = [np.frombuffer(w, np.uint32) for w in table["words"].to_pylist()]
+            words = [np.frombuffer(w, np.uint16) for w in table["words"].to_pylist()]
             ends = spanning_links(
                 table["group"].to_numpy(), lambda order: comparer([words[i] for i in order.tolist()], similarity)
             )
