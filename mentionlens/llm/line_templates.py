@@ -190,8 +190,9 @@ def drop_recurring_lines(
     text can end up empty.
     """
     found = recurring_lines(documents, id_column, text_column, min_words, similarity)
-    rows = documents.select(F.struct("*").alias("row"), F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    rows = rows.join(found, "id", "left").select("row", "text", "lines")
+    rows = documents.select(F.struct("*").alias("row"), F.col(id_column).alias("id")).join(found, "id", "left")
+    # The text is taken from the row after the join, so that it is shuffled once.
+    rows = rows.select("row", F.col("row")[text_column].alias("text"), "lines")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
