@@ -441,12 +441,18 @@ def page_after_cursor(
 
 
 def message_latest_version(spark: SparkSession, root: str) -> DataFrame:
-    """Posts and comments merged as two batches into the latest-version
-    table; a batch merged by an earlier run is not merged again."""
-    a = Analysis(spark, root)
-    table = LatestVersionTable(spark, job_dir(spark, "latest", root))
-    table.merge(message_versions(a.posts, "post", "selftext"), "posts")
-    table.merge(message_versions(a.comments, "comment", "body"), "comments")
+    """Posts and comments merged as two batches into the latest-version table.
+
+    Each state of the input has a table of its own, named by a digest of the rows:
+    a rerun over the same rows merges nothing again, and one after rows were
+    added, replaced or removed builds the table anew.
+    """
+    a = Analysis(spark, root)
+    posts, comments = message_versions(a.posts, "post", "selftext"), message_versions(a.comments, "comment", "body")
+    state = posts.unionByName(comments).agg(F.count("*"), tables.rows_digest(posts.columns)).first()
+    table = LatestVersionTable(spark, f"{job_dir(spark, 'latest', root)}/rows-{state[0]}-{state[1]}")
+    table.merge(posts, "posts")
+    table.merge(comments, "comments")
     return table.read()
 
 

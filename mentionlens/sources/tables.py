@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from .schemas import TABLE_SCHEMAS
@@ -63,3 +64,11 @@ def read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
         if missing.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], schema)
+
+
+def rows_digest(columns: list[str]) -> Column:
+    """An aggregate that tells whether rows have changed, in whatever order they
+    come: the sum of a hash of each row."""
+    # Hashing skips nulls, so which columns are null is hashed too.
+    row = F.xxhash64(*columns, *(F.col(c).isNull() for c in columns))
+    return F.coalesce(F.sum(row.cast("decimal(38,0)")), F.lit(0).cast("decimal(38,0)"))

@@ -3,6 +3,7 @@
 import glob
 import os
 
+from handmade import comment, frames, post
 from mentionlens.plans import queries
 from mentionlens.plans.analysis import Analysis
 from mentionlens.plans.full_run import run_analysis
@@ -48,3 +49,20 @@ def test_reruns_leave_one_copy_and_both_kinds_share_a_table(spark, data_dir):
     assert spark.read.parquet(job_dir(spark, "messages", root)).count() == kept
     assert queries.validate_messages(spark, root).count() > 0
     assert spark.read.parquet(job_dir(spark, "messages", root)).count() == kept
+
+
+def test_latest_versions_follow_the_input(spark, tmp_path):
+    root = str(tmp_path / "raw")
+
+    def deliver(posts, comments, mode):
+        posts, comments, _, _ = frames(spark, posts, comments, [], [])
+        posts.write.mode(mode).parquet(f"{root}/posts.parquet")
+        comments.write.mode(mode).parquet(f"{root}/comments.parquet")
+        return {r["id"]: (r["text"], r["versions"]) for r in queries.message_latest_version(spark, root).collect()}
+
+    day = "2020-01-01 00:00:00"
+    old, new = post("p1", day, "old", retrieved=100), post("p1", day, "new", retrieved=200)
+    assert deliver([old], [comment("c1", day, "x")], "append") == {"p1": ("old", 1), "c1": ("x", 1)}
+    added = {"p1": ("new", 2), "p2": ("y", 1), "c1": ("x", 1), "c2": ("z", 1)}
+    assert deliver([new, post("p2", day, "y")], [comment("c2", day, "z")], "append") == added
+    assert deliver([new], [comment("c1", day, "w")], "overwrite") == {"p1": ("new", 1), "c1": ("w", 1)}
