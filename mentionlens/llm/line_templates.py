@@ -9,6 +9,10 @@ them and is dropped from the others.
 Running prose has whole paragraphs on a line, and a passage copied into one
 shares the line with other text. Lines are therefore read sentence by sentence:
 below, a line is a sentence, or a whole line that has only one.
+
+Where that leaves a long line, as in text without full stops, its pieces count
+as lines too. Pieces begin where the words around say so, and so at the same
+words in every copy of a passage, whatever text surrounds it.
 """
 
 from __future__ import annotations
@@ -30,6 +34,8 @@ from mentionlens.session import shared_dir
 MIN_WORDS = 3
 # A shorter sentence belongs to the next one on its line.
 SENTENCE_WORDS = 8
+# A line with as many words is also read in pieces, each of SENTENCE_WORDS or more.
+LONG_WORDS = 32
 SENTENCE_ENDS = np.frombuffer(b".!?", np.uint8)
 LEADING_WORDS = 4
 SIMILARITY = 0.8
@@ -39,14 +45,17 @@ WILDCARD = np.uint64(0)
 
 @dataclass
 class Lines:
-    """Lines of a batch that have enough words: the text each is in, its bytes
-    with the white space after it, the hashes of its leaf and of all its words, and
+    """Lines of a batch that have enough words, each long one before its pieces:
+    the text each is in, its bytes with the white space after it, whether it is a
+    piece and the hash of the line that it is from (else its own), the hashes of its leaf and of all its words, and
     16-bit hashes of the words after the leading ones, which its leaf stands for.
     Two different words pass for equal once in 65,536 comparisons."""
 
     text: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
+    piece: np.ndarray
+    whole: np.ndarray
     leaf: np.ndarray
     line: np.ndarray
     words: np.ndarray
@@ -62,9 +71,27 @@ def sentence_starts(words: Words) -> np.ndarray:
     return words.starts[stops[long_enough & ~last[stops]] + 1]
 
 
+def piece_starts(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Words at which a piece of a long line begins, given the first word of each
+    line: those where the hash of the word and the one before it is the least
+    among its neighbours. Only words of the same line are looked at."""
+    pairs = mix(hashes[1:] + mix(hashes[:-1] + np.uint64(1)))
+    sizes = np.diff(first)
+    room = np.zeros(len(hashes) + 1, np.int64)
+    long = sizes >= LONG_WORDS
+    np.add.at(room, first[:-1][long] + SENTENCE_WORDS, 1)
+    np.add.at(room, first[1:][long] - SENTENCE_WORDS + 1, -1)
+    at = np.flatnonzero(np.cumsum(room))
+    for shift in range(1, SENTENCE_WORDS):
+        here = pairs[at - 1]
+        at = at[(here < pairs[at - 1 - shift]) & (here < pairs[at - 1 + shift])]
+    return at
+
+
 def parse(texts: pa.Array, min_words: int = MIN_WORDS) -> Lines:
-    """The lines of all texts that have at least ``min_words`` words, and the
-    sentences of longer lines that have ``SENTENCE_WORDS``."""
+    """The lines of all texts that have at least ``min_words`` words, the
+    sentences of longer lines that have ``SENTENCE_WORDS``, and the pieces of
+    those that have ``LONG_WORDS``."""
     data, offsets = utf8(texts)
     breaks = np.unique(np.concatenate([offsets, np.flatnonzero(data == 0x0A) + 1]))
     words = split(data, breaks, SPACES)
@@ -74,21 +101,31 @@ def parse(texts: pa.Array, min_words: int = MIN_WORDS) -> Lines:
     least = np.where(at_break[:-1] & at_break[1:], min_words, max(min_words, SENTENCE_WORDS))
     digits = np.concatenate([[0], np.cumsum((data >= 0x30) & (data <= 0x39))])
     hashes = np.where(digits[words.ends] > digits[words.starts], WILDCARD, words.hashes())
-    sizes = np.diff(words.first)
-    kept = np.flatnonzero(sizes >= least)
-    starts, sizes = words.first[kept], sizes[kept]
+    kept = np.flatnonzero(np.diff(words.first) >= least)
+    inner = np.union1d(edges, words.starts[piece_starts(hashes, words.first)])
+    whole = np.isin(inner, edges)
+    pieces = np.flatnonzero(~(whole[:-1] & whole[1:]))
+    begins, ends = np.append(edges[kept], inner[pieces]), np.append(edges[kept + 1], inner[pieces + 1])
+    order = np.lexsort((-ends, begins))
+    begins, ends, piece = begins[order], ends[order], order >= len(kept)
+    starts = np.searchsorted(words.starts, begins)
+    sizes = np.searchsorted(words.starts, ends) - starts
     first = np.concatenate([[0], np.cumsum(sizes)])
     place = np.arange(first[-1]) - np.repeat(first[:-1], sizes)
     hashes = hashes[np.repeat(starts, sizes) + place]
     placed = mix(hashes + (place.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15))
     leading = np.where(place < LEADING_WORDS, placed, np.uint64(0))
-    leaf, line = (np.add.reduceat(x, first[:-1]) if len(kept) else x for x in (leading, placed))
+    leaf, line = (np.add.reduceat(x, first[:-1]) if len(sizes) else x for x in (leading, placed))
+    # Pieces are compared with pieces only.
+    line = mix(line + piece).view(np.int64)
     return Lines(
-        text=np.searchsorted(offsets, edges[kept], "right") - 1,
-        starts=edges[kept],
-        ends=edges[kept + 1],
-        leaf=mix(leaf + sizes.astype(np.uint64)).view(np.int64),
-        line=mix(line).view(np.int64),
+        text=np.searchsorted(offsets, begins, "right") - 1,
+        starts=begins,
+        ends=ends,
+        piece=piece,
+        whole=line[np.maximum.accumulate(np.where(piece, 0, np.arange(len(piece))))],
+        leaf=mix(leaf + sizes.astype(np.uint64) + (piece.astype(np.uint64) << np.uint64(32))).view(np.int64),
+        line=line,
         words=hashes[place >= LEADING_WORDS].astype(np.uint16),
         first=np.concatenate([[0], np.cumsum(np.maximum(sizes - LEADING_WORDS, 0))]),
     )
@@ -137,6 +174,7 @@ def recurring_lines(
             for batch in slices(batches, "text"):
                 x = parse(batch["text"], min_words)
                 columns = {"id": batch["id"].take(pa.array(x.text)), "leaf": pa.array(x.leaf), "line": pa.array(x.line)}
+                columns["whole"] = pa.array(x.whole, mask=~x.piece)
                 if with_words:
                     offsets = pa.array((2 * x.first).astype(np.int32)).buffers()[1]
                     words = pa.Array.from_buffers(pa.binary(), len(x.line), [None, offsets, pa.py_buffer(x.words)])
@@ -145,9 +183,8 @@ def recurring_lines(
 
         return run
 
-    lines = rows.mapInArrow(parsed(False), f"id {kind}, leaf long, line long").checkpoint()
-    kinds = lines.groupBy("line", "leaf").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-    leaves = kinds.groupBy("leaf").count()
+    lines = rows.mapInArrow(parsed(False), f"id {kind}, leaf long, line long, whole long").checkpoint()
+    leaves = lines.select("line", "leaf").distinct().groupBy("leaf").count()
     worded = rows.mapInArrow(parsed(True), "leaf long, line long, words binary")
     worded = worded.groupBy("leaf", "line").agg(F.first("words").alias("words"))
 
@@ -162,11 +199,18 @@ def recurring_lines(
 
     links = dealt(worded, "leaf", "line", leaves).mapInArrow(link, "a long, b long")
     templates = connected_components(links).select(F.col("node").alias("line"), F.col("component").alias("template"))
-    kinds = kinds.join(templates, "line", "left").withColumn("template", F.coalesce("template", "line"))
-    shared = kinds.groupBy("template").agg(F.min("first").alias("keeper"), F.max("last").alias("last"))
-    shared = kinds.select("line", "template").join(shared.where("keeper <> last"), "template").select("line", "keeper")
-    dropped = lines.select("id", "line").join(shared, "line").where("id <> keeper")
-    return dropped.groupBy("id").agg(F.collect_set("line").alias("lines"))
+
+    def repeated(lines: DataFrame) -> DataFrame:
+        kinds = lines.groupBy("line").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+        kinds = kinds.join(templates, "line", "left").withColumn("template", F.coalesce("template", "line"))
+        shared = kinds.groupBy("template").agg(F.min("first").alias("keeper"), F.max("last").alias("last"))
+        shared = kinds.select("line", "template").join(shared.where("keeper <> last"), "template").select("line", "keeper")
+        return lines.select("id", "line").join(shared, "line").where("id <> keeper").select("id", "line")
+
+    dropped = repeated(lines.where("whole is null")).distinct().checkpoint()
+    # A document whose whole line goes can't be the one that keeps a piece of it.
+    pieces = lines.where("whole is not null").join(dropped.withColumnRenamed("line", "whole"), ["id", "whole"], "left_anti")
+    return dropped.union(repeated(pieces)).groupBy("id").agg(F.collect_set("line").alias("lines"))
 
 
 def cuts_of(data: np.ndarray, begin: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -205,6 +249,8 @@ def drop_recurring_lines(
             for i, lines in enumerate(batch["lines"].take(pa.array(at)).to_pylist()):
                 here = np.arange(cuts[i], cuts[i + 1])
                 here = here[np.isin(x.line[here], lines)]
+                # Without the pieces of lines that go as a whole.
+                here = here[x.ends[here] > np.maximum.accumulate(np.append(0, x.ends[here]))[:-1]]
                 spans = cuts_of(data, int(offsets[i]), x.starts[here], x.ends[here])
                 edges = [offsets[i], *spans.ravel(), offsets[i + 1]]
                 kept = (data[a:b].tobytes() for a, b in zip(edges[::2], edges[1::2], strict=True))

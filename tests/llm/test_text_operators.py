@@ -163,3 +163,14 @@ def test_recurring_templates_stay_in_the_first_document_only(spark):
     odd = {r["row"]["doc_id"]: r["text"] for r in odd.collect()}
     assert odd[7] == "" and [odd[i] for i in (0, 1, 2, 6, 10, 11)] == [odd_texts()[i] for i in (0, 1, 2, 6, 10, 11)]
     assert line_templates.drop_recurring_lines(docs.limit(0), "doc_id", "text").count() == 0
+
+
+def test_passages_inside_text_without_full_stops_are_found(spark):
+    passage, *others = (" ".join(prose(seed, n).split()) for seed, n in ((40, 70), (41, 45), (42, 38), (43, 51), (44, 60)))
+    texts = [f"{others[0]} {passage} {others[1]}", f"{others[2]} {passage} {others[3]}", f"{others[3]} end"]
+    found = {r["row"]["doc_id"]: r for r in line_templates.drop_recurring_lines(documents(spark, texts), "doc_id", "text").collect()}
+    assert found[0]["text"] == texts[0]
+    left = found[1]["text"]
+    assert left.startswith(others[2]) and left.endswith(others[3])
+    assert len(left.split()) - len(f"{others[2]} {others[3]}".split()) < 35
+    assert found[2]["n_dropped"] > 0 and found[2]["text"].endswith("end")
