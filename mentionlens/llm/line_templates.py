@@ -13,6 +13,11 @@ below, a line is a sentence, or a whole line that has only one.
 Where that leaves a long line, as in text without full stops, its pieces count
 as lines too. Pieces begin where the words around say so, and so at the same
 words in every copy of a passage, whatever text surrounds it.
+
+Lines of fewer than ``MIN_WORDS`` words have no variable fields. Text written
+without blanks is compared like other lines; really short lines, which can
+agree by chance, go once ``SHORT_DOCUMENTS`` documents have them. Those without
+a letter or digit, such as a closing bracket, are layout and stay.
 """
 
 from __future__ import annotations
@@ -25,13 +30,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mentionlens.llm.arrays import SPACES, Words, mix, slices, split, utf8
+from mentionlens.llm.arrays import NOT_ALPHANUMERIC, SPACES, Words, mix, slices, split, utf8
 from mentionlens.llm.buckets import Near, dealt, spanning_links, whole_groups
 from mentionlens.llm.components import connected_components
 from mentionlens.session import shared_dir
 
-# Shorter lines are never dropped.
+# Lines with fewer words and fewer characters are short.
 MIN_WORDS = 3
+MIN_CHARACTERS = 16
+SHORT_DOCUMENTS = 10
 # A shorter sentence belongs to the next one on its line.
 SENTENCE_WORDS = 8
 # A line with as many words is also read in pieces, each of SENTENCE_WORDS or more.
@@ -45,8 +52,8 @@ WILDCARD = np.uint64(0)
 
 @dataclass
 class Lines:
-    """Lines of a batch that have enough words, each long one before its pieces:
-    the text each is in, its bytes with the white space after it, whether it is a
+    """Lines of a batch, each long one before its pieces: the text each is in, its
+    bytes with the white space after it, whether it is short, whether it is a
     piece and the hash of the line that it is from (else its own), the hashes of its leaf and of all its words, and
     16-bit hashes of the words after the leading ones, which its leaf stands for.
     Two different words pass for equal once in 65,536 comparisons."""
@@ -54,6 +61,7 @@ class Lines:
     text: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
+    short: np.ndarray
     piece: np.ndarray
     whole: np.ndarray
     leaf: np.ndarray
@@ -89,9 +97,8 @@ def piece_starts(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def parse(texts: pa.Array, min_words: int = MIN_WORDS) -> Lines:
-    """The lines of all texts that have at least ``min_words`` words, the
-    sentences of longer lines that have ``SENTENCE_WORDS``, and the pieces of
-    those that have ``LONG_WORDS``."""
+    """The lines of all texts, the sentences of longer lines that have
+    ``SENTENCE_WORDS``, and the pieces of those that have ``LONG_WORDS``."""
     data, offsets = utf8(texts)
     breaks = np.unique(np.concatenate([offsets, np.flatnonzero(data == 0x0A) + 1]))
     words = split(data, breaks, SPACES)
@@ -99,9 +106,13 @@ def parse(texts: pa.Array, min_words: int = MIN_WORDS) -> Lines:
     words.first = np.searchsorted(words.starts, edges)
     at_break = np.isin(edges, breaks)
     least = np.where(at_break[:-1] & at_break[1:], min_words, max(min_words, SENTENCE_WORDS))
+    sizes = np.diff(words.first)
+    few = at_break[:-1] & at_break[1:] & (sizes < min_words)
     digits = np.concatenate([[0], np.cumsum((data >= 0x30) & (data <= 0x39))])
-    hashes = np.where(digits[words.ends] > digits[words.starts], WILDCARD, words.hashes())
-    kept = np.flatnonzero(np.diff(words.first) >= least)
+    variable = (digits[words.ends] > digits[words.starts]) & ~np.repeat(few, sizes)
+    hashes = np.where(variable, WILDCARD, words.hashes())
+    letters = np.concatenate([[0], np.cumsum(~NOT_ALPHANUMERIC[data])])
+    kept = np.flatnonzero((sizes >= least) | few & (letters[edges[1:]] > letters[edges[:-1]]))
     inner = np.union1d(edges, words.starts[piece_starts(hashes, words.first)])
     whole = np.isin(inner, edges)
     pieces = np.flatnonzero(~(whole[:-1] & whole[1:]))
@@ -110,6 +121,7 @@ def parse(texts: pa.Array, min_words: int = MIN_WORDS) -> Lines:
     begins, ends, piece = begins[order], ends[order], order >= len(kept)
     starts = np.searchsorted(words.starts, begins)
     sizes = np.searchsorted(words.starts, ends) - starts
+    characters = np.concatenate([[0], np.cumsum(((data & 0xC0) != 0x80) & ~SPACES[data])])
     first = np.concatenate([[0], np.cumsum(sizes)])
     place = np.arange(first[-1]) - np.repeat(first[:-1], sizes)
     hashes = hashes[np.repeat(starts, sizes) + place]
@@ -122,6 +134,7 @@ def parse(texts: pa.Array, min_words: int = MIN_WORDS) -> Lines:
         text=np.searchsorted(offsets, begins, "right") - 1,
         starts=begins,
         ends=ends,
+        short=(sizes < min_words) & (characters[ends] - characters[begins] < MIN_CHARACTERS),
         piece=piece,
         whole=line[np.maximum.accumulate(np.where(piece, 0, np.arange(len(piece))))],
         leaf=mix(leaf + sizes.astype(np.uint64) + (piece.astype(np.uint64) << np.uint64(32))).view(np.int64),
@@ -173,18 +186,20 @@ def recurring_lines(
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches, "text"):
                 x = parse(batch["text"], min_words)
-                columns = {"id": batch["id"].take(pa.array(x.text)), "leaf": pa.array(x.leaf), "line": pa.array(x.line)}
+                columns = {"id": batch["id"].take(pa.array(x.text)), "leaf": pa.array(x.leaf, mask=x.short), "line": pa.array(x.line)}
                 columns["whole"] = pa.array(x.whole, mask=~x.piece)
                 if with_words:
                     offsets = pa.array((2 * x.first).astype(np.int32)).buffers()[1]
                     words = pa.Array.from_buffers(pa.binary(), len(x.line), [None, offsets, pa.py_buffer(x.words)])
                     columns = {"leaf": columns["leaf"], "line": columns["line"], "words": words}
-                yield pa.record_batch(columns)
+                    yield pa.record_batch(columns).filter(pa.array(~x.short))
+                else:
+                    yield pa.record_batch(columns)
 
         return run
 
     lines = rows.mapInArrow(parsed(False), f"id {kind}, leaf long, line long, whole long").checkpoint()
-    leaves = lines.select("line", "leaf").distinct().groupBy("leaf").count()
+    leaves = lines.where("leaf is not null").select("line", "leaf").distinct().groupBy("leaf").count()
     worded = rows.mapInArrow(parsed(True), "leaf long, line long, words binary")
     worded = worded.groupBy("leaf", "line").agg(F.first("words").alias("words"))
 
@@ -207,7 +222,10 @@ def recurring_lines(
         shared = kinds.select("line", "template").join(shared.where("keeper <> last"), "template").select("line", "keeper")
         return lines.select("id", "line").join(shared, "line").where("id <> keeper").select("id", "line")
 
-    dropped = repeated(lines.where("whole is null")).distinct().checkpoint()
+    short = lines.where("leaf is null").select("id", "line").distinct()
+    common = short.groupBy("line").count().where(F.col("count") >= SHORT_DOCUMENTS)
+    longer = lines.where("leaf is not null and whole is null").select("id", "line")
+    dropped = repeated(longer.unionByName(short.join(common, "line", "left_semi"))).distinct().checkpoint()
     # A document whose whole line goes can't be the one that keeps a piece of it.
     pieces = lines.where("whole is not null").join(dropped.withColumnRenamed("line", "whole"), ["id", "whole"], "left_anti")
     return dropped.union(repeated(pieces)).groupBy("id").agg(F.collect_set("line").alias("lines"))

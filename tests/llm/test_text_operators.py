@@ -174,3 +174,14 @@ def test_passages_inside_text_without_full_stops_are_found(spark):
     assert left.startswith(others[2]) and left.endswith(others[3])
     assert len(left.split()) - len(f"{others[2]} {others[3]}".split()) < 35
     assert found[2]["n_dropped"] > 0 and found[2]["text"].endswith("end")
+
+
+def test_short_lines_go_once_many_documents_have_them(spark):
+    # Made up: a paragraph written without blanks, and another that differs from it.
+    paragraph = "河边的旧磨坊在2020年春天卖掉了村里没有人知道是谁买的"
+    other = paragraph.replace("河", "湖")
+    texts = [f"Read more\n{prose(50 + i, 5)}\n}}" for i in range(line_templates.SHORT_DOCUMENTS)]
+    texts += [f"Go on\n{paragraph}\n3", f"Go on\n{paragraph}\n4", f"Go on\n{other}"]
+    found = line_templates.drop_recurring_lines(documents(spark, texts), "doc_id", "text").collect()
+    want = [texts[0], *(t.removeprefix("Read more\n") for t in texts[1:-3]), texts[-3], "Go on\n4", texts[-1]]
+    assert [r["text"] for r in sorted(found, key=lambda r: r["row"]["doc_id"])] == want
