@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mentionlens.llm import byte_pairs, decontamination, kneser_ney, languages, line_templates, nearest, simhash, token_counts, toxicity
+from mentionlens.llm import byte_pairs, decontamination, exact_copies, kneser_ney, languages, lexical, line_templates, nearest, simhash, token_counts, toxicity, whitening
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -124,3 +124,47 @@ def document_lines(spark: SparkSession, root: str) -> DataFrame:
     """Each document without the lines that recur from earlier documents."""
     found = line_templates.drop_recurring_lines(_table(spark, root, "documents").select("doc_id", "text"), "doc_id", "text")
     return found.select("row.doc_id", "n_dropped", (F.col("n_dropped") > 0).alias("changed"), "text")
+
+
+def exact_copies_of_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Each document with the one that stays of all with the same text, and a digest of that text."""
+    documents = _table(spark, root, "documents")
+    digest = F.sha2(exact_copies.normalised(F.col("text")), 256)
+    marked = exact_copies.mark_copies(documents.select("doc_id", "text", digest.alias("text_sha256")), "doc_id", "text")
+    return marked.select(F.col("id").alias("doc_id"), "keep_id", "group_size", "kept", "row.text_sha256")
+
+
+def whitened_vectors(spark: SparkSession, root: str, components: int = 8) -> DataFrame:
+    """Each vector along the principal components of all, in whole steps of 1/1024."""
+    vectors = _table(spark, root, "embeddings").where(whitening.finite(F.col("embedding")))
+    steps = F.transform("embedding", lambda c: F.floor(c.cast("double") * 1024) + 100_000)
+    vectors = vectors.select("vec_id", steps.alias("steps"))
+    model = whitening.learn(vectors, "steps", components)
+    error = whitening.identity_error(vectors, "steps", model)
+    # An exact number, or null where it exceeds 64 bits.
+    sums = F.array(*map(F.lit, model.sums)).cast("array<bigint>")
+    gaps = F.zip_with("row.steps", sums, lambda x, s: F.try_subtract(F.try_multiply(x, F.lit(model.n)), s))
+    squares = F.transform(gaps, lambda g: F.try_multiply(g, g))
+    whitened = whitening.whiten(vectors, "steps", model).select(
+        "row.vec_id",
+        F.lit(model.n).cast("long").alias("n"),
+        F.aggregate(squares, F.lit(0).cast("long"), F.try_add).alias("deviation"),
+        F.posexplode("whitened").alias("place", "whitened"),
+    )
+    explained = F.array(*map(F.lit, model.explained.tolist())).cast("array<double>")
+    return whitened.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        "n",
+        "deviation",
+        "whitened",
+        F.get(explained, F.col("place")).alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
+
+
+def benchmark_search(spark: SparkSession, root: str) -> DataFrame:
+    """The 10 documents that each benchmark item's words find first."""
+    index = lexical.build(_table(spark, root, "documents"), "doc_id", "text")
+    found = lexical.search(index, _table(spark, root, "benchmark"), "item_id", "text")
+    return found.select(F.col("query_id").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
