@@ -1,10 +1,11 @@
 """Lines that recur across documents, found with a tree of log templates.
 
-A line's leaf in the tree is its number of words and its first words, after
-words with a digit are replaced by a wildcard. Lines of a leaf that agree in
-most positions have one template; the positions where they differ are its
-variable fields. A template that several documents use stays in the first of
-them and is dropped from the others.
+A line's leaf in the tree is its number of words and its first words. Words with
+a digit, such as dates and numbers, are variable fields, and lines that agree in
+all other words have one template. Where many lines of a leaf show different
+words in one place and agree in the others, that place is a variable field too.
+A template that several documents use stays in the first of them and is dropped
+from the others. A line that differs from all others in an ordinary word stays.
 
 Running prose has whole paragraphs on a line, and a passage copied into one
 shares the line with other text. Lines are therefore read sentence by sentence:
@@ -16,12 +17,13 @@ words in every copy of a passage, whatever text surrounds it.
 
 Lines of fewer than ``MIN_WORDS`` words have no variable fields. Text written
 without blanks is compared like other lines; really short lines, which can
-agree by chance, go once ``SHORT_DOCUMENTS`` documents have them. Those without
+agree by chance, go once ``short_documents`` documents have them. Those without
 a letter or digit, such as a closing bracket, are layout and stay.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -31,32 +33,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mentionlens.llm.arrays import NOT_ALPHANUMERIC, SPACES, Words, mix, slices, split, utf8
-from mentionlens.llm.buckets import Near, dealt, spanning_links, whole_groups
-from mentionlens.llm.components import connected_components
 from mentionlens.session import shared_dir
 
 # Lines with fewer words and fewer characters are short.
 MIN_WORDS = 3
 MIN_CHARACTERS = 16
 SHORT_DOCUMENTS = 10
-# A shorter sentence belongs to the next one on its line.
+# A shorter sentence belongs to the next one on its line. Ordinary words vary
+# only in lines that have as many words in common.
 SENTENCE_WORDS = 8
 # A line with as many words is also read in pieces, each of SENTENCE_WORDS or more.
 LONG_WORDS = 32
 SENTENCE_ENDS = np.frombuffer(b".!?", np.uint8)
 LEADING_WORDS = 4
+# The least share of a line's words that are no variable fields.
 SIMILARITY = 0.8
+# An ordinary word is a variable field where so many lines have different ones.
+MANY_LINES = 10
 
 WILDCARD = np.uint64(0)
+# Bits of the filter that tells which leaves have many lines.
+FILTER_BITS = 1 << 24
 
 
 @dataclass
 class Lines:
     """Lines of a batch, each long one before its pieces: the text each is in, its
     bytes with the white space after it, whether it is short, whether it is a
-    piece and the hash of the line that it is from (else its own), the hashes of its leaf and of all its words, and
-    16-bit hashes of the words after the leading ones, which its leaf stands for.
-    Two different words pass for equal once in 65,536 comparisons."""
+    piece and the hash of the line that it is from (else its own), whether its
+    ordinary words may vary, the hashes of its leaf and of all its words, and
+    those of single words with the index of each line's first one."""
 
     text: np.ndarray
     starts: np.ndarray
@@ -64,6 +70,7 @@ class Lines:
     short: np.ndarray
     piece: np.ndarray
     whole: np.ndarray
+    varies: np.ndarray
     leaf: np.ndarray
     line: np.ndarray
     words: np.ndarray
@@ -96,7 +103,7 @@ def piece_starts(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
     return at
 
 
-def parse(texts: pa.Array, min_words: int = MIN_WORDS) -> Lines:
+def parse(texts: pa.Array, min_words: int = MIN_WORDS, similarity: float = SIMILARITY) -> Lines:
     """The lines of all texts, the sentences of longer lines that have
     ``SENTENCE_WORDS``, and the pieces of those that have ``LONG_WORDS``."""
     data, offsets = utf8(texts)
@@ -108,9 +115,7 @@ def parse(texts: pa.Array, min_words: int = MIN_WORDS) -> Lines:
     least = np.where(at_break[:-1] & at_break[1:], min_words, max(min_words, SENTENCE_WORDS))
     sizes = np.diff(words.first)
     few = at_break[:-1] & at_break[1:] & (sizes < min_words)
-    digits = np.concatenate([[0], np.cumsum((data >= 0x30) & (data <= 0x39))])
-    variable = (digits[words.ends] > digits[words.starts]) & ~np.repeat(few, sizes)
-    hashes = np.where(variable, WILDCARD, words.hashes())
+    hashes = words.hashes()
     letters = np.concatenate([[0], np.cumsum(~NOT_ALPHANUMERIC[data])])
     kept = np.flatnonzero((sizes >= least) | few & (letters[edges[1:]] > letters[edges[:-1]]))
     inner = np.union1d(edges, words.starts[piece_starts(hashes, words.first)])
@@ -124,7 +129,13 @@ def parse(texts: pa.Array, min_words: int = MIN_WORDS) -> Lines:
     characters = np.concatenate([[0], np.cumsum(((data & 0xC0) != 0x80) & ~SPACES[data])])
     first = np.concatenate([[0], np.cumsum(sizes)])
     place = np.arange(first[-1]) - np.repeat(first[:-1], sizes)
-    hashes = hashes[np.repeat(starts, sizes) + place]
+    word = np.repeat(starts, sizes) + place
+    digits = np.concatenate([[0], np.cumsum((data >= 0x30) & (data <= 0x39))])
+    digits = np.concatenate([[0], np.cumsum((digits[words.ends] > digits[words.starts])[word])])
+    fixed = sizes - np.diff(digits[first])
+    # A row of numbers is no template: all its words count.
+    templates = (fixed >= similarity * sizes - 1e-9) & (sizes >= min_words)
+    hashes = np.where(np.diff(digits).astype(bool) & np.repeat(templates, sizes), WILDCARD, hashes[word])
     placed = mix(hashes + (place.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15))
     leading = np.where(place < LEADING_WORDS, placed, np.uint64(0))
     leaf, line = (np.add.reduceat(x, first[:-1]) if len(sizes) else x for x in (leading, placed))
@@ -137,98 +148,120 @@ def parse(texts: pa.Array, min_words: int = MIN_WORDS) -> Lines:
         short=(sizes < min_words) & (characters[ends] - characters[begins] < MIN_CHARACTERS),
         piece=piece,
         whole=line[np.maximum.accumulate(np.where(piece, 0, np.arange(len(piece))))],
-        leaf=mix(leaf + sizes.astype(np.uint64) + (piece.astype(np.uint64) << np.uint64(32))).view(np.int64),
+        varies=~piece & (fixed > SENTENCE_WORDS),
+        leaf=mix(leaf + sizes.astype(np.uint64)).view(np.int64),
         line=line,
-        words=hashes[place >= LEADING_WORDS].astype(np.uint16),
-        first=np.concatenate([[0], np.cumsum(np.maximum(sizes - LEADING_WORDS, 0))]),
+        words=hashes.view(np.int64),
+        first=first,
     )
 
 
-def comparer(words: list[np.ndarray], similarity: float) -> Near:
-    """Compares lines of one leaf by the share of positions that agree, given
-    their words after the leading ones."""
-    sizes = np.array([len(w) for w in words])
-    flat, starts = np.concatenate(words), np.cumsum(sizes) - sizes
+def leaf_filter(leaves: DataFrame) -> np.ndarray:
+    """``FILTER_BITS`` bits, of which those of the given leaves are set. However
+    many leaves there are, the filter has this size; it lets some others pass."""
+    bit = F.pmod("leaf", F.lit(FILTER_BITS)) + 1
+    parts = leaves.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    out = np.zeros(FILTER_BITS // 8, np.uint8)
+    for part, bits in parts.collect():
+        out[(part - 1) * len(bits) : part * len(bits)] = np.frombuffer(bits, np.uint8)
+    return out
+
 
-    def near(shift: int, compare: np.ndarray) -> np.ndarray:
-        close = np.zeros(len(compare), bool)
-        left = np.flatnonzero(compare)
-        left = left[(sizes[left] == sizes[left + shift]) & (sizes[left] > 0)]
-        # A few million words at a time.
-        for part in np.split(left, np.flatnonzero(np.diff(np.cumsum(sizes[left]) >> 21)) + 1):
-            if len(part):
-                n = sizes[part]
-                ends = np.cumsum(n)
-                place = np.arange(ends[-1]) - np.repeat(ends - n, n)
-                same = flat[np.repeat(starts[part], n) + place] == flat[np.repeat(starts[part + shift], n) + place]
-                agree = np.add.reduceat(same.astype(np.int64), ends - n) + LEADING_WORDS
-                close[part] = agree >= similarity * (n + LEADING_WORDS)
-        return close
+def varied_templates(rows: DataFrame, lines: DataFrame, min_words: int, similarity: float, many: int, folder: str) -> DataFrame:
+    """The ``template`` of each ``line`` in which ordinary words vary.
+
+    Only leaves with ``many`` lines or more are looked at. There, a word is a
+    variable field if fewer than ``many`` lines have it in its place, and as many
+    have others. Words are counted, so a leaf of any size needs no task of its own.
+    """
+    leaves = lines.where("leaf is not null").groupBy("leaf").agg(F.count("*").alias("n"), F.min("line").alias("a"), F.max("line").alias("b"))
+    leaves.where((F.col("n") >= many) & (F.col("a") != F.col("b"))).select("leaf").write.parquet(f"{folder}/leaves")
+    leaves = rows.sparkSession.read.parquet(f"{folder}/leaves")
+    shared = rows.sparkSession.sparkContext.broadcast(leaf_filter(leaves))
 
-    return near
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            x = parse(batch["text"], min_words, similarity)
+            bit = x.leaf % FILTER_BITS
+            at = np.flatnonzero(x.varies & (shared.value[bit >> 3] >> (bit & 7).astype(np.uint8) & 1 > 0))
+            at = at[np.unique(x.line[at], return_index=True)[1]]
+            words = pa.LargeListArray.from_arrays(x.first, x.words).take(pa.array(at))
+            yield pa.record_batch([pa.array(x.leaf[at]), pa.array(x.line[at]), words.cast(pa.list_(pa.int64()))], ["leaf", "line", "words"])
+
+    worded = rows.select("text").mapInArrow(run, "leaf long, line long, words array<long>").join(leaves, "leaf", "left_semi")
+    worded.groupBy("leaf", "line").agg(F.first("words").alias("words")).write.parquet(f"{folder}/words")
+    places = rows.sparkSession.read.parquet(f"{folder}/words").select("leaf", "line", F.posexplode("words").alias("place", "word"))
+    counts = places.groupBy("leaf", "place", "word").count()
+    kinds = counts.groupBy("leaf", "place").agg(F.count("*").alias("kinds")).where(F.col("kinds") >= many)
+    counts.where(F.col("count") < many).join(kinds, ["leaf", "place"], "left_semi").select(
+        "leaf", "place", "word", F.lit(True).alias("free")
+    ).write.parquet(f"{folder}/fields")
+    fields = rows.sparkSession.read.parquet(f"{folder}/fields")
+    word = F.when(F.col("free").isNull(), F.col("word"))
+    found = places.join(fields, ["leaf", "place", "word"], "left").groupBy("leaf", "line").agg(
+        F.bit_xor(F.xxhash64("leaf", "place", F.coalesce(word, F.lit(0)))).alias("template"),
+        F.count("free").alias("free"),
+        F.count_if((F.col("free").isNull()) & (F.col("word") != 0)).alias("fixed"),
+        F.count("*").alias("size"),
+    )
+    found = found.where((F.col("free") > 0) & (F.col("fixed") >= F.greatest(F.lit(SENTENCE_WORDS), similarity * F.col("size") - 1e-9)))
+    common = found.groupBy("template").count().where(F.col("count") >= many)
+    return found.join(common, "template", "left_semi").select("line", "template")
 
 
 def recurring_lines(
-    documents: DataFrame, id_column: str, text_column: str, min_words: int = MIN_WORDS, similarity: float = SIMILARITY
+    documents: DataFrame,
+    id_column: str,
+    text_column: str,
+    min_words: int = MIN_WORDS,
+    similarity: float = SIMILARITY,
+    short_documents: int = SHORT_DOCUMENTS,
+    many: int = MANY_LINES,
 ) -> DataFrame:
     """Lines to drop: ``id`` of a document and ``lines``, the hashes of its lines
     whose template an earlier document (by id) uses.
 
     Rows that repeat an id are one document; rows without an id take no part.
-    Repeats within a document don't count. Work follows the number of distinct
-    lines, and of pairs within a leaf; a leaf of many lines is compared in parts.
+    Repeats within a document don't count. A template's variable fields are at
+    most the share of its words that ``similarity`` leaves. Short lines go only if
+    ``short_documents`` documents have them, and ordinary words vary only between
+    ``many`` lines or more. Work follows the number of lines.
     """
-    shared_dir(documents.sparkSession)
+    spark = documents.sparkSession
+    folder = f"{shared_dir(spark).rstrip('/')}/lines-{uuid.uuid4().hex}"
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("id is not null")
     kind = rows.schema["id"].dataType.simpleString()
 
-    def parsed(with_words: bool):
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in slices(batches, "text"):
-                x = parse(batch["text"], min_words)
-                columns = {"id": batch["id"].take(pa.array(x.text)), "leaf": pa.array(x.leaf, mask=x.short), "line": pa.array(x.line)}
-                columns["whole"] = pa.array(x.whole, mask=~x.piece)
-                if with_words:
-                    offsets = pa.array((2 * x.first).astype(np.int32)).buffers()[1]
-                    words = pa.Array.from_buffers(pa.binary(), len(x.line), [None, offsets, pa.py_buffer(x.words)])
-                    columns = {"leaf": columns["leaf"], "line": columns["line"], "words": words}
-                    yield pa.record_batch(columns).filter(pa.array(~x.short))
-                else:
-                    yield pa.record_batch(columns)
-
-        return run
-
-    lines = rows.mapInArrow(parsed(False), f"id {kind}, leaf long, line long, whole long").checkpoint()
-    leaves = lines.where("leaf is not null").select("line", "leaf").distinct().groupBy("leaf").count()
-    worded = rows.mapInArrow(parsed(True), "leaf long, line long, words binary")
-    worded = worded.groupBy("leaf", "line").agg(F.first("words").alias("words"))
-
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches):
-            words = [np.frombuffer(w, np.uint16) for w in table["words"].to_pylist()]
-            ends = spanning_links(
-                table["group"].to_numpy(), lambda order: comparer([words[i] for i in order.tolist()], similarity)
-            )
-            line = table["line"].to_numpy()
-            yield pa.record_batch([pa.array(line[x]) for x in ends], ["a", "b"])
-
-    links = dealt(worded, "leaf", "line", leaves).mapInArrow(link, "a long, b long")
-    templates = connected_components(links).select(F.col("node").alias("line"), F.col("component").alias("template"))
-
-    def repeated(lines: DataFrame) -> DataFrame:
-        kinds = lines.groupBy("line").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-        kinds = kinds.join(templates, "line", "left").withColumn("template", F.coalesce("template", "line"))
-        shared = kinds.groupBy("template").agg(F.min("first").alias("keeper"), F.max("last").alias("last"))
-        shared = kinds.select("line", "template").join(shared.where("keeper <> last"), "template").select("line", "keeper")
-        return lines.select("id", "line").join(shared, "line").where("id <> keeper").select("id", "line")
-
-    short = lines.where("leaf is null").select("id", "line").distinct()
-    common = short.groupBy("line").count().where(F.col("count") >= SHORT_DOCUMENTS)
-    longer = lines.where("leaf is not null and whole is null").select("id", "line")
-    dropped = repeated(longer.unionByName(short.join(common, "line", "left_semi"))).distinct().checkpoint()
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            x = parse(batch["text"], min_words, similarity)
+            columns = {"id": batch["id"].take(pa.array(x.text)), "line": pa.array(x.line), "short": pa.array(x.short)}
+            columns |= {"leaf": pa.array(x.leaf, mask=~x.varies), "whole": pa.array(x.whole, mask=~x.piece)}
+            yield pa.record_batch(columns)
+
+    rows.mapInArrow(run, f"id {kind}, line long, short boolean, leaf long, whole long").write.parquet(f"{folder}/lines")
+    lines = spark.read.parquet(f"{folder}/lines")
+    varied_templates(rows, lines, min_words, similarity, many, folder).write.parquet(f"{folder}/templates")
+    templates = spark.read.parquet(f"{folder}/templates")
+
+    def repeated(lines: DataFrame, name: str) -> DataFrame:
+        """Lines that another document keeps. The keepers are written first, so
+        that a line which very many documents have can be joined in parts."""
+        kinds = lines.groupBy("line").agg(F.min("id").alias("keeper"), F.max("id").alias("last"))
+        same = kinds.where("keeper <> last").select("line", "keeper")
+        varied = kinds.join(templates, "line").select("line", "template", "keeper")
+        varied = varied.join(varied.groupBy("template").agg(F.min("keeper").alias("first")), "template").select("line", "first")
+        same.union(varied).groupBy("line").agg(F.min("keeper").alias("keeper")).write.parquet(f"{folder}/{name}")
+        return lines.select("id", "line").join(spark.read.parquet(f"{folder}/{name}"), "line").where("id <> keeper").select("id", "line")
+
+    short = lines.where("short").select("id", "line").distinct()
+    common = short.groupBy("line").count().where(F.col("count") >= short_documents)
+    longer = lines.where("not short and whole is null").select("id", "line")
+    repeated(longer.unionByName(short.join(common, "line", "left_semi")), "kept").distinct().write.parquet(f"{folder}/dropped")
+    dropped = spark.read.parquet(f"{folder}/dropped")
     # A document whose whole line goes can't be the one that keeps a piece of it.
     pieces = lines.where("whole is not null").join(dropped.withColumnRenamed("line", "whole"), ["id", "whole"], "left_anti")
-    return dropped.union(repeated(pieces)).groupBy("id").agg(F.collect_set("line").alias("lines"))
+    return dropped.union(repeated(pieces, "pieces")).groupBy("id").agg(F.collect_set("line").alias("lines"))
 
 
 def cuts_of(data: np.ndarray, begin: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -241,7 +274,13 @@ def cuts_of(data: np.ndarray, begin: int, starts: np.ndarray, ends: np.ndarray)
 
 
 def drop_recurring_lines(
-    documents: DataFrame, id_column: str, text_column: str, min_words: int = MIN_WORDS, similarity: float = SIMILARITY
+    documents: DataFrame,
+    id_column: str,
+    text_column: str,
+    min_words: int = MIN_WORDS,
+    similarity: float = SIMILARITY,
+    short_documents: int = SHORT_DOCUMENTS,
+    many: int = MANY_LINES,
 ) -> DataFrame:
     """Every row of ``documents`` as the struct ``row``, with its ``text``
     without the lines that recur from earlier documents, and ``n_dropped``, how
@@ -251,7 +290,7 @@ def drop_recurring_lines(
     does. Null texts stay null, texts without such lines stay as they are, and a
     text can end up empty.
     """
-    found = recurring_lines(documents, id_column, text_column, min_words, similarity)
+    found = recurring_lines(documents, id_column, text_column, min_words, similarity, short_documents, many)
     rows = documents.select(F.struct("*").alias("row"), F.col(id_column).alias("id")).join(found, "id", "left")
     # The text is taken from the row after the join, so that it is shuffled once.
     rows = rows.select("row", F.col("row")[text_column].alias("text"), "lines")
@@ -261,7 +300,7 @@ def drop_recurring_lines(
             texts, counts = batch["text"].to_pylist(), np.zeros(batch.num_rows, np.int64)
             at = np.flatnonzero(batch["lines"].is_valid().to_numpy(zero_copy_only=False))
             some = batch["text"].take(pa.array(at))
-            x = parse(some, min_words)
+            x = parse(some, min_words, similarity)
             data, offsets = utf8(some)
             cuts = np.searchsorted(x.text, np.arange(len(at) + 1))
             for i, lines in enumerate(batch["lines"].take(pa.array(at)).to_pylist()):

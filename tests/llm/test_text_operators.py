@@ -135,7 +135,7 @@ def test_recurring_templates_stay_in_the_first_document_only(spark):
     texts = [
         f"alpha beta gamma delta\n{notice.format('2020-01-02')}\nTail of one",
         f"{notice.format('2021-11-30')}\nepsilon zeta eta theta",
-        f"{notice.format('monday').replace('night', 'day')}\nhi all",
+        f"{notice.format('2019-05-06')}\nhi all",
         None, "", "hi all", "same same same\nsame same same\nsame same same",
     ]
     docs = documents(spark, texts)
@@ -165,6 +165,75 @@ def test_recurring_templates_stay_in_the_first_document_only(spark):
     assert line_templates.drop_recurring_lines(docs.limit(0), "doc_id", "text").count() == 0
 
 
+@pytest.mark.parametrize(
+    ("first", "second"),
+    [
+        ("The capital of France is Paris", "The capital of France is Rome"),
+        ("She said that he left", "She said that he died"),
+        ("Take two pills every morning with food for seven days", "Take two pills every morning with alcohol for ninety days"),
+        ("12 of 30", "14 of 31"),
+    ],
+)
+def test_lines_that_differ_in_what_they_say_stay(spark, first, second):
+    texts = [first, second, f"{first}\n{second}"]
+    found = line_templates.drop_recurring_lines(documents(spark, texts), "doc_id", "text").collect()
+    assert {r["row"]["doc_id"]: r["text"] for r in found} == {0: first, 1: second, 2: ""}
+
+
+def plain_lines_left(texts, many):
+    """What is left of documents whose lines are single sentences, line by line."""
+    keys, leaves = {}, defaultdict(set)
+    for text in texts:
+        for line in text.split("\n"):
+            w = words(line, r"[^\x20\x09-\x0D]+")
+            ordinary = [x for x in w if not re.search("[0-9]", x)]
+            if len(ordinary) >= 0.8 * len(w):
+                w = [x if x in ordinary else None for x in w]
+            keys[line] = tuple(w)
+            if len(ordinary) > 8:
+                leaves[len(w), *w[:4]].add(tuple(w))
+    template = {}
+    for lines in leaves.values():
+        seen = [Counter(column) for column in zip(*lines)]
+        for w in lines:
+            free = [len(c) >= many and c[x] < many for x, c in zip(w, seen)]
+            fixed = sum(x is not None and not f for x, f in zip(w, free))
+            if any(free) and fixed >= max(8, 0.8 * len(w)):
+                template[w] = (len(w), *w[:4], *(None if f else x for x, f in zip(w, free)))
+    common = Counter(template.values())
+    first, left = {}, []
+    for i, text in enumerate(texts):
+        kept = []
+        for line in text.split("\n"):
+            key = template.get(keys[line])
+            key = key if common[key] >= many else keys[line]
+            if first.setdefault(key, i) == i:
+                kept.append(line)
+        left.append(kept)
+    return left
+
+
+def test_templates_equal_a_plain_version(spark):
+    """Notices in which a date, a name or both vary, some words with a common
+    other form, and lines that begin alike but say different things."""
+    rng = np.random.default_rng(9)
+    texts = []
+    for i in range(120):
+        name, day = prose(100 + i % 40, 1), f"{i}-05"
+        lines = [
+            f"this page was written by {name} for the night readers of {rng.choice(['our', 'their'])} little site",
+            f"on {day} the ferry to the island leaves from pier {name} at the usual hour of noon",
+            f"we now turn to {' '.join(prose(1000 + i, 9).split())}",
+            f"all rights to these pictures belong to their makers and {'nobody' if i % 50 else name} else",
+        ]
+        texts.append("\n".join(lines[j] for j in rng.permutation(4)[: rng.integers(1, 5)]))
+    found = line_templates.drop_recurring_lines(documents(spark, texts), "doc_id", "text").collect()
+    found = [r["text"].split("\n") for r in sorted(found, key=lambda r: r["row"]["doc_id"])]
+    want = plain_lines_left(texts, line_templates.MANY_LINES)
+    assert [[x for x in lines if x] for lines in found] == want
+    assert sum(map(len, want)) < sum(t.count("\n") + 1 for t in texts) * 0.6
+
+
 def test_passages_inside_text_without_full_stops_are_found(spark):
     passage, *others = (" ".join(prose(seed, n).split()) for seed, n in ((40, 70), (41, 45), (42, 38), (43, 51), (44, 60)))
     texts = [f"{others[0]} {passage} {others[1]}", f"{others[2]} {passage} {others[3]}", f"{others[3]} end"]
