@@ -102,34 +102,37 @@ def learn(documents: DataFrame, id_column: str, text_column: str, toxic: DataFra
     """A classifier from ``documents``, all of them unlabelled, and from those
     whose id is among the confirmed ones in the column of ``toxic``.
 
-    About ``sample`` rows of each side are used at most, drawn at random with a
-    fixed seed. The features are up to ``FEATURES`` words and stems that are
-    most clearly commoner in toxic texts. Words that only toxic texts use show
-    how many of the unlabelled texts are toxic: they are as much rarer there.
-    Null texts are empty. Without rows on a side, or without such words, the
-    classifier gives every text the score 0.
+    The features are up to ``FEATURES`` words and stems that are most clearly
+    commoner in toxic texts. Words that only toxic texts use show how many of the
+    unlabelled texts are toxic: they are as much rarer there. Both are counted
+    over all unlabelled texts. About ``sample`` confirmed rows are used at most,
+    and as many others for the steps that fit the weights, drawn at random with a
+    fixed seed. Null texts are empty. Without rows on a side, or without such
+    words, the classifier gives every text the score 0.
     """
     shared_dir(documents.sparkSession)
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     # The drawn ids are few, whatever the tables' size, so no text is shuffled to meet them.
     ids = _drawn(toxic.toDF("id").distinct(), sample)
-    confirmed = rows.join(F.broadcast(ids), "id", "left_semi")
-    sides = {"toxic": confirmed, "unlabelled": _drawn(rows, sample)}
-    first, second = (side.select(F.lit(name).alias("side"), "text") for name, side in sides.items())
-    rows = first.union(second).checkpoint()
+    confirmed = rows.join(F.broadcast(ids), "id", "left_semi").select(F.lit(True).alias("toxic"), "text").checkpoint()
+    unlabelled = rows.select(F.lit(False).alias("toxic"), "text")
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Texts with each word, in unlabelled and in confirmed ones.
+        counts = np.zeros((2, 1 << HASH_BITS), np.int32)
         for batch in slices(batches, "text", 1 << 20):
-            toxic_text = np.array(batch["side"].to_pylist()) == "toxic"
+            is_toxic = batch["toxic"].to_numpy(zero_copy_only=False).astype(np.int64)
             codes, text = word_codes(batch["text"])
             once = np.unique(text << HASH_BITS | codes)
-            words, row = np.unique(once & ((1 << HASH_BITS) - 1), return_inverse=True)
-            is_toxic = toxic_text[once >> HASH_BITS]
-            counts = [np.bincount(row, x, minlength=len(words)).astype(np.int64) for x in (is_toxic, ~is_toxic)]
-            yield pa.record_batch([pa.array(x) for x in (words, *counts)], ["word", "toxic", "other"])
-
-    n_toxic, n_other = (rows.where(F.col("side") == name).count() for name in sides)
-    counts = rows.mapInArrow(count_words, "word long, toxic long, other long")
+            words = once & ((1 << HASH_BITS) - 1) | is_toxic[once >> HASH_BITS] << HASH_BITS
+            words, found = np.unique(words, return_counts=True)
+            counts.reshape(-1)[words] += found.astype(np.int32)
+        words = np.flatnonzero(counts.any(axis=0))
+        columns = (words, *counts[::-1, words].astype(np.int64))
+        yield pa.record_batch([pa.array(x) for x in columns], ["word", "toxic", "other"])
+
+    n_toxic, n_other = confirmed.count(), rows.count()
+    counts = confirmed.union(unlabelled).mapInArrow(count_words, "word long, toxic long, other long")
     counts = counts.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
     in_toxic, in_other = F.col("toxic") / F.lit(max(1, n_toxic)), F.col("other") / F.lit(max(1, n_other))
     share = (F.col("toxic") + F.col("other") + 1) / (n_toxic + n_other + 2)
@@ -149,13 +152,13 @@ def learn(documents: DataFrame, id_column: str, text_column: str, toxic: DataFra
             found = np.zeros((batch.num_rows, len(shared.value.codes)), bool)
             found[text, feature] = True
             packed = pa.array([row.tobytes() for row in np.packbits(found, axis=1)], pa.binary())
-            yield pa.record_batch([batch["side"], packed], ["side", "features"])
+            yield pa.record_batch([batch["toxic"], packed], ["toxic", "features"])
 
-    table = rows.mapInArrow(features, "side string, features binary").toArrow()
-    side = np.array(table["side"].to_pylist())
+    table = confirmed.union(_drawn(unlabelled, sample)).mapInArrow(features, "toxic boolean, features binary").toArrow()
+    side = table["toxic"].to_numpy()
     packed = np.frombuffer(b"".join(table["features"].to_pylist()), np.uint8).reshape(len(side), -1)
     matrix = np.unpackbits(packed, axis=1, count=len(model.codes)).astype(np.float32)
-    model.fit(matrix[side == "toxic"], matrix[side != "toxic"], prior)
+    model.fit(matrix[side], matrix[~side], prior)
     return model
 
 
