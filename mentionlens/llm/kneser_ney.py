@@ -8,6 +8,8 @@ grows with the corpus, and no task or driver ever holds all of it.
 
 from __future__ import annotations
 
+import math
+import os
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -26,6 +28,8 @@ from mentionlens.session import shared_dir
 BEGIN, END = np.uint64(1), np.uint64(2)
 # Pairs that a task counts before it passes them on.
 HELD_PAIRS = 1 << 21
+# A word with a larger share of all pairs has its pairs in every range.
+FREQUENT = 1 / 1024
 
 WORD = np.dtype(
     [
@@ -55,15 +59,51 @@ def token_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return tokens, before, first
 
 
-def pair_keys(before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    """Keys of word pairs. The upper half comes from the first word and three
-    bits of the second, so that a context's pairs lie in eight ranges at most,
-    however frequent it is."""
-    context = mix(before + (tokens >> np.uint64(61)))
+@dataclass
+class Spread:
+    """Over how many ranges of keys the pairs of a first word are spread, as
+    powers of two: ``wide`` for the frequent ``words``, in order, and ``narrow``
+    for all others. Few ranges keep what is said of a context together, and many
+    keep the pairs of a frequent one from meeting in one task."""
+
+    words: np.ndarray
+    wide: int = 3
+    narrow: int = 3
+
+
+def pair_keys(before: np.ndarray, tokens: np.ndarray, spread: Spread) -> np.ndarray:
+    """Keys of word pairs. The upper part comes from the first word and as many
+    bits of the second as its pairs are spread by."""
+    bits = np.full(len(before), spread.narrow, np.uint64)
+    if len(spread.words):
+        at = np.minimum(np.searchsorted(spread.words, before), len(spread.words) - 1)
+        bits[spread.words[at] == before] = spread.wide
+    context = mix(before + (tokens >> (np.uint64(64) - bits)))
     pair = mix(before * np.uint64(0x9E3779B97F4A7C15) + tokens)
     return context & np.uint64(0xFFFF << 48) | pair >> np.uint64(16)
 
 
+def spread_of(texts: DataFrame, parts: int) -> Spread:
+    """How to spread the pairs of the texts over so many ranges."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            _, before, _ = token_pairs(batch["text"])
+            words, counts = np.unique(before, return_counts=True)
+            # A word that is frequent overall is so in some slice.
+            often = counts >= FREQUENT * len(before)
+            yield pa.record_batch([pa.array(words[often].view(np.int64)), pa.array(counts[often])], ["word", "n"])
+            yield pa.record_batch([pa.array([None], pa.int64()), pa.array([len(before)])], ["word", "n"])
+
+    counts = texts.mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).checkpoint()
+    total = counts.where("word is null").first()
+    found = counts.where(F.col("word").isNotNull() & (F.col("n") >= FREQUENT / 2 * (total["n"] if total else 0)))
+    # At most two in FREQUENT.
+    words = np.sort(np.array([r["word"] for r in found.collect()], np.int64).view(np.uint64))
+    wide = max(3, math.ceil(math.log2(parts)))
+    return Spread(words, wide, max(3, wide - 7))
+
+
 def _part(keys: np.ndarray, parts: int) -> np.ndarray:
     """The range that a key lies in, of so many equal ones."""
     return ((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
@@ -86,15 +126,16 @@ def write_array(folder: str, name: str, array: np.ndarray) -> None:
 
 
 def map_array(folder: str, name: str, dtype: np.dtype) -> np.ndarray:
-    """Map an array into memory; from a remote store, by a local copy that is
-    gone once it is no longer used."""
+    """Map an array into memory; from a store that can't be mapped, by a copy in
+    Spark's scratch space, which is gone once it is no longer used."""
     store, path = _open(folder)
     path = f"{path}/{name}"
     if not store.get_file_info(path).size:
         return np.empty(0, dtype)
     if isinstance(store, fs.LocalFileSystem):
         return np.memmap(path, dtype, "r")
-    with tempfile.TemporaryFile() as copy, store.open_input_stream(path) as source:
+    scratch = os.environ.get("SPARK_LOCAL_DIRS", "").split(",")[0] or None
+    with tempfile.TemporaryFile(dir=scratch) as copy, store.open_input_stream(path) as source:
         while block := source.read(1 << 20):
             copy.write(block)
         copy.flush()
@@ -113,10 +154,10 @@ def _sums(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
 PAIRS = "part long, contexts binary, runs binary, words binary, counts binary"
 
 
-def _packed_pairs(before: np.ndarray, tokens: np.ndarray, parts: int) -> Iterator[pa.RecordBatch]:
+def _packed_pairs(before: np.ndarray, tokens: np.ndarray, parts: int, spread: Spread) -> Iterator[pa.RecordBatch]:
     """Counted pairs, a row for each range of keys: contexts with the number of
     their words, then the words."""
-    keys, one, counts = np.unique(pair_keys(before, tokens), return_index=True, return_counts=True)
+    keys, one, counts = np.unique(pair_keys(before, tokens, spread), return_index=True, return_counts=True)
     before, tokens, part = before[one], tokens[one], _part(keys, parts)
     order = np.lexsort((before, part))
     before, tokens, counts, part = before[order], tokens[order], counts[order], part[order]
@@ -134,7 +175,7 @@ def _packed_pairs(before: np.ndarray, tokens: np.ndarray, parts: int) -> Iterato
 WORDS = "part long, words binary, pairs array<long>"
 
 
-def _store_pairs(table: pa.Table, folder: str, parts: int) -> pa.Table:
+def _store_pairs(table: pa.Table, folder: str, parts: int, spread: Spread) -> pa.Table:
     """Merge and write one range of pairs; return what it says of single words."""
     part = table["part"][0].as_py()
     columns = {name: table[name].to_pylist() for name in ("contexts", "runs", "words", "counts")}
@@ -142,7 +183,7 @@ def _store_pairs(table: pa.Table, folder: str, parts: int) -> pa.Table:
     contexts, tokens = (np.frombuffer(b"".join(columns[name]), np.uint64) for name in ("contexts", "words"))
     before = np.repeat(contexts, runs)
     del columns, contexts
-    keys = pair_keys(before, tokens)
+    keys = pair_keys(before, tokens, spread)
     order = np.argsort(keys, kind="stable")
     keys = keys[order]
     starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
@@ -184,6 +225,7 @@ class Model:
 
     folder: str
     parts: int
+    spread: Spread
     tokens: int = 0
     kinds: int = 0
     pairs: int = 0
@@ -216,6 +258,7 @@ def train(texts: DataFrame, text_column: str) -> Model:
     folder = f"{shared_dir(spark).rstrip('/')}/kneser-ney-{uuid.uuid4().hex}"
     rows = texts.select(F.col(text_column).alias("text"))
     parts = max(1, 2 * rows.rdd.getNumPartitions())
+    spread = spread_of(rows, parts)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, np.ndarray]] = []
@@ -223,10 +266,10 @@ def train(texts: DataFrame, text_column: str) -> Model:
             tokens, before, _ = token_pairs(batch["text"])
             held.append((before, tokens))
             if sum(len(x) for x, _ in held) > HELD_PAIRS:
-                yield from _packed_pairs(*map(np.concatenate, zip(*held, strict=True)), parts)
+                yield from _packed_pairs(*map(np.concatenate, zip(*held, strict=True)), parts, spread)
                 held = []
         if held:
-            yield from _packed_pairs(*map(np.concatenate, zip(*held, strict=True)), parts)
+            yield from _packed_pairs(*map(np.concatenate, zip(*held, strict=True)), parts, spread)
 
     def store_words(table: pa.Table) -> pa.Table:
         words = merge_words(np.frombuffer(b"".join(table["words"].to_pylist()), WORD))
@@ -239,15 +282,15 @@ def train(texts: DataFrame, text_column: str) -> Model:
         return pa.table([pa.array([figures])], ["figures"])
 
     pairs = rows.mapInArrow(count, PAIRS)
-    words = pairs.groupBy("part").applyInArrow(lambda t: _store_pairs(t, folder, parts), WORDS)
+    words = pairs.groupBy("part").applyInArrow(lambda t: _store_pairs(t, folder, parts, spread), WORDS)
     figures = words.groupBy("part").applyInArrow(store_words, "figures array<long>")
     total = figures.agg(*(F.sum(F.col("figures")[i]) for i in range(12))).first()
     if total[0] is None:
-        return Model(folder, parts)
+        return Model(folder, parts, spread)
     tokens, kinds, distinct, often = total[:4]
     by = discounts(list(total[8:]))
     spare = (by[0] * total[8] + by[1] * total[9] + by[2] * often) / distinct
-    return Model(folder, parts, tokens, kinds, distinct, discounts(list(total[4:8])), by, spare)
+    return Model(folder, parts, spread, tokens, kinds, distinct, discounts(list(total[4:8])), by, spare)
 
 
 class Scorer:
@@ -286,7 +329,7 @@ class Scorer:
         token, context = index[: len(tokens)], index[len(tokens) :]
         base = np.log10((words["count"] + 0.5) / (m.tokens + 0.5 * (m.kinds + 1)))
         alone = (words["before"] - _discount(words["before"], m.word_discounts)) / max(m.pairs, 1) + m.spare / (m.kinds + 1)
-        keys, pair = np.unique(pair_keys(before, tokens), return_inverse=True)
+        keys, pair = np.unique(pair_keys(before, tokens, m.spread), return_inverse=True)
         counts = np.zeros(len(keys), np.int64)
         if m.tokens:
             counts = self._rows(keys, ("pairs", "counts"), (np.dtype("<u8"), np.dtype("<u4")), None).astype(np.int64)
