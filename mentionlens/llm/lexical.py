@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mentionlens.llm.arrays import NOT_ALPHANUMERIC, slices, split, utf8
+from mentionlens.llm.arrays import NOT_ALPHANUMERIC, ranges, slices, split, utf8
 from mentionlens.session import shared_dir
 
 # How far a document's length counts, in per cent, and how soon further
@@ -114,12 +114,6 @@ def index_part(ids: np.ndarray, texts: pa.Array, index: Index) -> Iterator[pa.Re
     yield pa.record_batch([pa.array([ids[order]]), *packed], ["ids", *columns])
 
 
-def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The numbers of all given ranges, one after the other."""
-    ends = np.cumsum(sizes)
-    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - sizes), sizes)
-
-
 def exact_sums(at: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
     """Sums of whole numbers by place; each half of their digits fits a double."""
     low, high = (np.bincount(at, part, size).astype(np.int64) for part in (values & 0x3FFFFFF, values >> 26))

@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mentionlens.llm.arrays import NOT_ALPHANUMERIC, SPACES, Words, mix, slices, split, utf8
+from mentionlens.llm.arrays import NOT_ALPHANUMERIC, SPACES, Words, mix, ranges, slices, split, utf8
 from mentionlens.session import shared_dir
 
 # Lines with fewer words and fewer characters are short.
@@ -44,6 +44,8 @@ SHORT_DOCUMENTS = 10
 SENTENCE_WORDS = 8
 # A line with as many words is also read in pieces, each of SENTENCE_WORDS or more.
 LONG_WORDS = 32
+# Bytes that begin a character other than white space.
+CHARACTERS = ~SPACES & (np.arange(256) & 0xC0 != 0x80)
 SENTENCE_ENDS = np.frombuffer(b".!?", np.uint8)
 LEADING_WORDS = 4
 # The least share of a line's words that are no variable fields.
@@ -103,39 +105,56 @@ def piece_starts(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
     return at
 
 
+def marked_bytes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, marked: np.ndarray) -> np.ndarray:
+    """How many bytes of each span are marked, given a mark for each of the 256 values."""
+    sizes = ends - starts
+    hits = marked[data[ranges(starts, sizes)]]
+    return np.bincount(np.repeat(np.arange(len(starts)), sizes)[hits], minlength=len(starts))
+
+
 def parse(texts: pa.Array, min_words: int = MIN_WORDS, similarity: float = SIMILARITY) -> Lines:
     """The lines of all texts, the sentences of longer lines that have
     ``SENTENCE_WORDS``, and the pieces of those that have ``LONG_WORDS``."""
     data, offsets = utf8(texts)
-    breaks = np.unique(np.concatenate([offsets, np.flatnonzero(data == 0x0A) + 1]))
-    words = split(data, breaks, SPACES)
-    edges = np.union1d(breaks, sentence_starts(words))
+    # Bytes at which a line of the text, a sentence and a piece begin.
+    line_begins = np.zeros(len(data) + 1, bool)
+    line_begins[offsets] = line_begins[np.flatnonzero(data == 0x0A) + 1] = True
+    words = split(data, np.flatnonzero(line_begins), SPACES)
+    begins = line_begins.copy()
+    begins[sentence_starts(words)] = True
+    edges = np.flatnonzero(begins)
     words.first = np.searchsorted(words.starts, edges)
-    at_break = np.isin(edges, breaks)
+    at_break = line_begins[edges]
     least = np.where(at_break[:-1] & at_break[1:], min_words, max(min_words, SENTENCE_WORDS))
     sizes = np.diff(words.first)
     few = at_break[:-1] & at_break[1:] & (sizes < min_words)
     hashes = words.hashes()
-    letters = np.concatenate([[0], np.cumsum(~NOT_ALPHANUMERIC[data])])
-    kept = np.flatnonzero((sizes >= least) | few & (letters[edges[1:]] > letters[edges[:-1]]))
-    inner = np.union1d(edges, words.starts[piece_starts(hashes, words.first)])
-    whole = np.isin(inner, edges)
+    few = np.flatnonzero(few)
+    kept = sizes >= least
+    kept[few] |= marked_bytes(data, edges[few], edges[few + 1], ~NOT_ALPHANUMERIC) > 0
+    kept = np.flatnonzero(kept)
+    inner = begins.copy()
+    inner[words.starts[piece_starts(hashes, words.first)]] = True
+    inner = np.flatnonzero(inner)
+    whole = begins[inner]
     pieces = np.flatnonzero(~(whole[:-1] & whole[1:]))
     begins, ends = np.append(edges[kept], inner[pieces]), np.append(edges[kept + 1], inner[pieces + 1])
     order = np.lexsort((-ends, begins))
     begins, ends, piece = begins[order], ends[order], order >= len(kept)
     starts = np.searchsorted(words.starts, begins)
     sizes = np.searchsorted(words.starts, ends) - starts
-    characters = np.concatenate([[0], np.cumsum(((data & 0xC0) != 0x80) & ~SPACES[data])])
+    short = sizes < min_words
+    short[short] = marked_bytes(data, begins[short], ends[short], CHARACTERS) < MIN_CHARACTERS
     first = np.concatenate([[0], np.cumsum(sizes)])
     place = np.arange(first[-1]) - np.repeat(first[:-1], sizes)
     word = np.repeat(starts, sizes) + place
-    digits = np.concatenate([[0], np.cumsum((data >= 0x30) & (data <= 0x39))])
-    digits = np.concatenate([[0], np.cumsum((digits[words.ends] > digits[words.starts])[word])])
-    fixed = sizes - np.diff(digits[first])
+    digits = np.zeros(len(words), bool)
+    digits[np.searchsorted(words.starts, np.flatnonzero(data - np.uint8(0x30) < 10), "right") - 1] = True
+    digits = digits[word]
+    fixed = sizes - (np.add.reduceat(digits, first[:-1], dtype=np.int64) if len(sizes) else 0)
     # A row of numbers is no template: all its words count.
     templates = (fixed >= similarity * sizes - 1e-9) & (sizes >= min_words)
-    hashes = np.where(np.diff(digits).astype(bool) & np.repeat(templates, sizes), WILDCARD, hashes[word])
+    hashes = np.where(digits & np.repeat(templates, sizes), WILDCARD, hashes[word])
     placed = mix(hashes + (place.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15))
     leading = np.where(place < LEADING_WORDS, placed, np.uint64(0))
     leaf, line = (np.add.reduceat(x, first[:-1]) if len(sizes) else x for x in (leading, placed))
@@ -145,7 +164,7 @@ def parse(texts: pa.Array, min_words: int = MIN_WORDS, similarity: float = SIMIL
         text=np.searchsorted(offsets, begins, "right") - 1,
         starts=begins,
         ends=ends,
-        short=(sizes < min_words) & (characters[ends] - characters[begins] < MIN_CHARACTERS),
+        short=short,
         piece=piece,
         whole=line[np.maximum.accumulate(np.where(piece, 0, np.arange(len(piece))))],
         varies=~piece & (fixed > SENTENCE_WORDS),
