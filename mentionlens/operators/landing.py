@@ -7,6 +7,10 @@ only the periods they need. Resumable landing writes each run to a folder of
 its own and then records, per period, the run that holds it and a digest of
 its rows. Readers take the recorded runs only, so a half-written period is
 never seen, and a period whose rows have changed since is landed again.
+
+Folder names can't tell an empty community from a missing one, nor '007' from
+the number 7. Folders are therefore named by a marked copy, and the files keep
+the community itself.
 """
 
 from __future__ import annotations
@@ -14,23 +18,29 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.time import epoch_to_day, epoch_to_timestamp, period_label, unix_seconds_literal
 from ..sources.tables import read_log
 
-PARTITION_COLUMNS = ["community", "kind", "period"]
+PARTITION_COLUMNS = ["community_folder", "kind", "period"]
 EPOCH_COLUMNS = {"posts": ["created_utc", "retrieved_on", "created"], "comments": ["created_utc", "retrieved_on", "created", "edited"]}
 LANDED_COLUMNS = ["kind", "community", "period", "id", "created_utc", "retrieved_on"]
 
 
+def community_folder() -> Column:
+    """A name for the community's folder that stands for it exactly."""
+    return F.concat(F.lit("c-"), F.col("community")).alias("community_folder")
+
+
 def landing_rows(df: DataFrame, kind: str) -> DataFrame:
-    """All raw columns, epoch seconds as UTC timestamps, plus kind and period."""
+    """All raw columns, epoch seconds as UTC timestamps, plus the folder of the
+    community, kind and period."""
     period = period_label(epoch_to_day("created_utc"))
     epoch = EPOCH_COLUMNS[kind]
     cols = [epoch_to_timestamp(c).alias(c) if c in epoch else F.col(c) for c in df.columns]
-    return df.select(*cols, F.lit(kind).alias("kind"), period.alias("period"))
+    return df.select(*cols, community_folder(), F.lit(kind).alias("kind"), period.alias("period"))
 
 
 def write_landed(rows: DataFrame, root: str) -> None:

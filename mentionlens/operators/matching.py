@@ -15,6 +15,8 @@ dictionaries of up to some thousands of names.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,23 +43,22 @@ class EntityDictionary:
             ]
         )
 
+    def digest(self) -> str:
+        """Tells whether stored results come from the same dictionary."""
+        return hashlib.sha256(repr(self.entries).encode()).hexdigest()
+
     def names(self) -> list[str]:
         return [e for _, e in self.entries]
 
+    def places(self, text_lc: Column) -> list[Column]:
+        """For each entity its place in the dictionary, from 0, if a lowercased
+        text mentions it, else NULL."""
+        return [F.when(text_lc.contains(fold_case(F.lit(e))), F.lit(i)) for i, (_, e) in enumerate(self.entries)]
+
     def matches(self, text_lc: Column) -> Column:
         """Array of struct(idx, entity) of the entities a lowercased text
         mentions, in dictionary order; empty for NULL text."""
-        return F.array_compact(
-            F.array(
-                *[
-                    F.when(
-                        text_lc.contains(fold_case(F.lit(e))),
-                        F.struct(F.lit(i).cast("int").alias("idx"), F.lit(e).alias("entity")),
-                    )
-                    for i, e in self.entries
-                ]
-            )
-        )
+        return F.transform(F.array_compact(F.array(*self.places(text_lc))), lambda i: F.get(self.entity_array(), i))
 
     def flags(self, text_lc: Column) -> Column:
         """Array of 0/1 per entity in dictionary order; all zeros for NULL text."""
@@ -93,9 +94,13 @@ def explode_mentions(
     """
     other = [c for c in msgs.columns if c != text_col]
     low = lowered(msgs, text_col)
-    arr = dictionary.matches(F.col(TEXT_LC))
-    gen = F.explode_outer(arr) if keep_unmatched else F.explode(arr)
-    return low.select(*other, gen.alias("_m")).select(
+    if keep_unmatched:
+        found = low.select(*other, F.explode_outer(dictionary.matches(F.col(TEXT_LC))).alias("_m"))
+    else:
+        # Filtering after the explode keeps matching in generated code.
+        places = low.select(*other, F.explode(F.array(*dictionary.places(F.col(TEXT_LC)))).alias("_i"))
+        found = places.where("_i is not null").select(*other, F.get(dictionary.entity_array(), F.col("_i")).alias("_m"))
+    return found.select(
         *other, F.col("_m.idx").alias("idx"), F.col("_m.entity").alias("entity")
     )
 

@@ -5,12 +5,13 @@ The input is the narrow message table of
 any extra key columns. The text is reduced to counts inside the scan tasks;
 only small partial aggregates cross the shuffle.
 
-A dense count table is one aggregation: per key, the messages of each kind and, per entity, the
-mentioning messages of each kind, as conditional counts over one
-projection of match flags. Map-side partial aggregation collapses every
-task's rows to one row per key before the shuffle, so a hot key (one
-community or one day holding a third of the rows) costs no more than any
-other. The wide row is then exploded into long (key, entity) rows.
+A dense count table comes from one aggregation over (key, entity) pairs: each
+message gives one for every entity it mentions, and one more for itself.
+Matching, pairing and counting are one generated function, whatever the size of
+the dictionary. Map-side partial aggregation collapses every task's pairs to one
+row per key and entity before the shuffle, so a hot key (one community or one day
+holding a third of the rows) costs no more than any other. A second, small
+aggregation fills in the entities that a key doesn't mention.
 """
 
 from __future__ import annotations
@@ -35,39 +36,30 @@ def mention_grid(msgs: DataFrame, dictionary: EntityDictionary, keys: list[str])
     mentioning messages of each kind and both), n_posts, n_comments (all
     messages of each kind under the key).
     """
-    is_post = F.col("kind") == F.lit(POST)
-    low = lowered(msgs)
-    flags = [
-        F.coalesce(F.col(TEXT_LC).contains(fold_case(F.lit(e))), F.lit(False)).alias(f"_m{i}")
-        for i, (_, e) in enumerate(dictionary.entries)
-    ]
-    projected = low.select(*keys, is_post.alias("_post"), *flags)
-    aggs = [F.count_if("_post").alias("n_posts"), F.count_if(~F.col("_post")).alias("n_comments")]
-    for i in range(len(dictionary.entries)):
-        m = F.col(f"_m{i}")
-        aggs.append(F.count_if(m & F.col("_post")).alias(f"_p{i}"))
-        aggs.append(F.count_if(m).alias(f"_a{i}"))
-    wide = projected.groupBy(*keys).agg(*aggs)
-    cells = F.array(
-        *[
-            F.struct(
-                F.lit(idx).cast("int").alias("idx"),
-                F.lit(e).alias("entity"),
-                F.col(f"_p{i}").alias("posts"),
-                F.col(f"_a{i}").alias("posts_comments"),
-            )
-            for i, (idx, e) in enumerate(dictionary.entries)
-        ]
+    # The message itself counts in place -1. Empty places are filtered after the
+    # explode: compacting the array first would leave generated code.
+    places = F.array(F.lit(-1), *dictionary.places(F.col(TEXT_LC)))
+    pairs = lowered(msgs).select(*keys, (F.col("kind") == F.lit(POST)).alias("_post"), F.explode(places).alias("_i"))
+    counts = pairs.where("_i is not null").groupBy(*keys, "_i").agg(
+        F.count_if("_post").alias("posts"), F.count_if(~F.col("_post")).alias("comments")
     )
-    return wide.select(*keys, "n_posts", "n_comments", F.explode(cells).alias("_c")).select(
+    found = F.map_from_entries(F.collect_list(F.struct("_i", F.struct("posts", "comments"))))
+    by_key = counts.groupBy(*keys).agg(found.alias("_found"))
+    cells = by_key.select(*keys, "_found", F.posexplode(dictionary.entity_array()).alias("_i", "_e"))
+
+    def count(place: Column, kind: str) -> Column:
+        return F.coalesce(F.try_element_at("_found", place)[kind], F.lit(0))
+
+    posts, comments = (count(F.col("_i"), kind) for kind in ("posts", "comments"))
+    return cells.select(
         *keys,
-        F.col("_c.idx").alias("idx"),
-        F.col("_c.entity").alias("entity"),
-        F.col("_c.posts").alias("posts"),
-        (F.col("_c.posts_comments") - F.col("_c.posts")).alias("comments"),
-        F.col("_c.posts_comments").alias("posts_comments"),
-        "n_posts",
-        "n_comments",
+        F.col("_e.idx").alias("idx"),
+        F.col("_e.entity").alias("entity"),
+        posts.alias("posts"),
+        comments.alias("comments"),
+        (posts + comments).alias("posts_comments"),
+        count(F.lit(-1), "posts").alias("n_posts"),
+        count(F.lit(-1), "comments").alias("n_comments"),
     )
 
 

@@ -86,6 +86,10 @@ class LatestVersionTable:
     def read(self) -> DataFrame:
         return self._read(list(self.files().values()))
 
+    def merged(self) -> set[str]:
+        """The ids of all batches merged so far."""
+        return {r["batch_id"] for r in self._log().select("batch_id").distinct().collect()}
+
     def merge(self, batch: DataFrame, batch_id: str) -> bool:
         """Merge one batch of :func:`message_versions` rows; False if the
         batch id was merged before."""

@@ -22,7 +22,7 @@ from ..operators.matching import explode_mentions, mention_flags as flags_op
 from ..operators.versions import LatestVersionTable, message_versions
 from ..session import ensure_utc, job_dir, run_dir
 from ..sources import csv as csvio
-from ..sources import tables
+from ..sources import arrivals, tables
 from ..sources.schemas import MESSAGE_COLUMNS, MESSAGE_SCHEMA, PANEL_SCHEMA
 from ..sources.tables import stream_path
 from ..streaming import landing as stream_landing
@@ -351,10 +351,11 @@ def csv_sink_append(spark: SparkSession, root: str, communities: list[str] | Non
         communities = [r["community"] for r in cleaned.select("community").distinct().collect()]
     out = job_dir(spark, "posts_csv", root)
     # The cleaned table in folders by community: each append reads its own folder only.
-    cleaned.write.mode("overwrite").partitionBy("community").parquet(f"{out}/cleaned")
-    stored = spark.read.schema(cleaned.schema).parquet(f"{out}/cleaned").select(*MESSAGE_COLUMNS)
+    cleaned.select("*", landing.community_folder()).write.mode("overwrite").partitionBy("community_folder").parquet(f"{out}/cleaned")
+    stored = spark.read.parquet(f"{out}/cleaned")
     for place, c in enumerate(sorted(communities)):
-        csvio.write_csv(stored.where(F.col("community") == c), f"{out}/csv", mode="append" if place else "overwrite")
+        rows = stored.where(F.col("community_folder") == f"c-{c}").select(*MESSAGE_COLUMNS)
+        csvio.write_csv(rows, f"{out}/csv", mode="append" if place else "overwrite")
     return csvio.read_csv(spark, f"{out}/csv", MESSAGE_SCHEMA, multiline=True).select(*MESSAGE_COLUMNS)
 
 
@@ -441,18 +442,19 @@ def page_after_cursor(
 
 
 def message_latest_version(spark: SparkSession, root: str) -> DataFrame:
-    """Posts and comments merged as two batches into the latest-version table.
-
-    Each state of the input has a table of its own, named by a digest of the rows:
-    a rerun over the same rows merges nothing again, and one after rows were
-    added, replaced or removed builds the table anew.
-    """
-    a = Analysis(spark, root)
-    posts, comments = message_versions(a.posts, "post", "selftext"), message_versions(a.comments, "comment", "body")
-    state = posts.unionByName(comments).agg(F.count("*"), tables.rows_digest(posts.columns)).first()
-    table = LatestVersionTable(spark, f"{job_dir(spark, 'latest', root)}/rows-{state[0]}-{state[1]}")
-    table.merge(posts, "posts")
-    table.merge(comments, "comments")
+    """Posts and comments merged into the latest-version table as their files
+    arrive: a run reads the files that are new, and rewrites the buckets their
+    messages fall into. If earlier files were rewritten or removed, the table is
+    built anew."""
+    ensure_utc(spark)
+    store = arrivals.current_store(spark, job_dir(spark, "latest", root), _message_files(root))
+    table = LatestVersionTable(spark, store)
+    merged = table.merged()
+    for batch in arrivals.batches(spark, store):
+        if batch.name not in merged:
+            rows = tables.read_files(spark, batch.source, batch.paths)
+            kind, text = ("post", "selftext") if batch.source == "posts" else ("comment", "body")
+            table.merge(message_versions(rows, kind, text), batch.name)
     return table.read()
 
 
@@ -463,11 +465,17 @@ def end_to_end_analysis(spark: SparkSession, root: str) -> DataFrame:
 
 
 # -- streams ---------------------------------------------------------------
+def _message_files(root: str) -> dict[str, str]:
+    return {name: tables.table_path(root, name) for name in ("posts", "comments")}
+
+
 def streaming_daily_mentions(spark: SparkSession, root: str) -> DataFrame:
     """Daily mention counts maintained from posts and comments read as
-    streams; returns the stored table after all available input."""
+    streams; returns the stored table after all available input. Files that
+    arrive are added to it; another dictionary, or a file that was rewritten or
+    removed, starts the count anew."""
     a = Analysis(spark, root)
-    out = job_dir(spark, "stream_daily_mentions", root)
+    out = arrivals.current_store(spark, job_dir(spark, "stream_daily_mentions", root), _message_files(root), a.dictionary.digest())
     msgs = stream_mentions.message_stream(spark, stream_path(root, "posts"), stream_path(root, "comments"))
     stream_mentions.run_daily_mentions(msgs, a.dictionary, f"{out}/store", f"{out}/checkpoint")
     return stream_mentions.read_daily_mentions(spark, f"{out}/store").select(
@@ -476,18 +484,22 @@ def streaming_daily_mentions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def streaming_landing(spark: SparkSession, root: str) -> DataFrame:
-    """Comments landed from a stream by community, kind and period."""
+    """Comments landed from a stream by community, kind and period; anew if a
+    file was rewritten or removed."""
     ensure_utc(spark)
-    out = job_dir(spark, "stream_landing", root)
+    comments = {"comments": tables.table_path(root, "comments")}
+    out = arrivals.current_store(spark, job_dir(spark, "stream_landing", root), comments)
     stream_landing.run_comment_landing(spark, stream_path(root, "comments"), f"{out}/landed", f"{out}/checkpoint")
     return stream_landing.read_landed_comments(spark, f"{out}/landed")
 
 
 def streaming_windowed_mentions(spark: SparkSession, root: str) -> DataFrame:
     """Mentions per entity in closed daily event-time windows of the comment
-    stream, with a two-day watermark."""
+    stream, with a two-day watermark; anew for another dictionary, or if a file
+    was rewritten or removed."""
     a = Analysis(spark, root)
-    out = job_dir(spark, "stream_windows", root)
+    comments = {"comments": tables.table_path(root, "comments")}
+    out = arrivals.current_store(spark, job_dir(spark, "stream_windows", root), comments, a.dictionary.digest())
     stream_mentions.run_windowed_mentions(
         spark, stream_path(root, "comments"), a.dictionary, f"{out}/windows", f"{out}/checkpoint"
     )
@@ -496,14 +508,11 @@ def streaming_windowed_mentions(spark: SparkSession, root: str) -> DataFrame:
 
 # -- incremental and models ------------------------------------------------
 def incremental_daily_mentions(spark: SparkSession, root: str) -> DataFrame:
-    """Daily counts kept from run to run; only weeks that are new or have
-    more messages than before are counted."""
+    """Daily counts kept from run to run; only weeks whose messages have
+    changed are counted, or all for another dictionary."""
     a = Analysis(spark, root)
     store = DailyMentionStore(spark, job_dir(spark, "daily_store", root))
-    days = a.posts.select(epoch_to_day("created_utc").alias("day")).union(
-        a.comments.select(epoch_to_day("created_utc").alias("day"))
-    )
-    store.update(a.messages(), a.dictionary, days)
+    store.update(a.messages(), a.dictionary, all_weeks=True)
     return store.read()
 
 

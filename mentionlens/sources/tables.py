@@ -40,6 +40,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def read_files(spark: SparkSession, name: str, paths: list[str]) -> DataFrame:
+    """Given files of one raw table."""
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(*paths)
+
+
 def read_posts(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "posts")
 

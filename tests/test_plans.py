@@ -15,10 +15,15 @@ def test_daily_aggregate_has_no_python_and_no_text_in_shuffle(spark, data_dir):
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
     lines = plan.splitlines()
     exchanges = [i for i, line in enumerate(lines) if "Exchange" in line]
-    assert len(exchanges) == 1
-    below = lines[exchanges[0] + 1]
-    # Only the partial aggregate of (day, counters) crosses the shuffle.
+    # Only the partial counts of (day, entity) cross the first shuffle, and days the second.
+    assert len(exchanges) == 2
+    below = lines[exchanges[-1] + 1]
     assert "HashAggregate(keys=[day" in below and "partial_count" in below
+    a.grid.collect()
+    final = a.grid._jdf.queryExecution()
+    final.executedPlan().execute().count()
+    heavy = [line for line in final.executedPlan().toString().split("== Initial Plan ==")[0].splitlines() if "_count" in line or "Generate explode" in line]
+    assert heavy and all("*(" in line for line in heavy)
 
 
 def test_text_scan_prunes_columns_and_pushes_null_filters(spark, data_dir):

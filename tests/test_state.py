@@ -4,6 +4,7 @@ incremental counts: idempotent under reruns and any batch order."""
 import datetime as dt
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from handmade import comment, frames, post
@@ -12,6 +13,7 @@ from mentionlens.operators.incremental import DailyMentionStore
 from mentionlens.operators.matching import EntityDictionary
 from mentionlens.operators.mentions import daily_mentions
 from mentionlens.operators.versions import LatestVersionTable, message_versions
+from mentionlens.plans import queries
 
 TERMS = [(0, "Kansas"), (1, "Maine")]
 
@@ -107,7 +109,7 @@ def test_incremental_weeks_in_any_order_match_full_count(spark, tmp_path):
     assert store.update(msgs, dictionary) == 0
     _, late, _, _ = frames(spark, [], [comment("late", "2020-01-10 09:00:00", "Kansas")], [], TERMS)
     msgs = cleaning.message_texts(posts, comments.unionByName(late))
-    assert store.update(msgs, dictionary, msgs.select("day")) == 1
+    assert store.update(msgs, dictionary) == 1
     full = daily_mentions(msgs, dictionary)
     assert Counter(tuple(r) for r in store.read().collect()) == Counter(
         tuple(r) for r in full.select(*store.read().columns).collect()
@@ -142,3 +144,73 @@ def test_paging_visits_every_message_once(spark):
         utc = dt.datetime.fromtimestamp(last["created_utc"].timestamp(), dt.timezone.utc)
         cursor = (utc.strftime("%Y-%m-%d %H:%M:%S"), last["id"])
     assert seen == [f"c{i:02d}" for i in range(7)] + [f"d{i}" for i in range(3)]
+
+
+def _tables(spark, root, posts, comments, terms):
+    """Each table replaces the one before; given files are added to a folder."""
+    tables = frames(spark, posts, comments, [], terms)
+    for name, table in zip(("posts", "comments", "case_reports", "entity_terms"), tables, strict=True):
+        table.coalesce(1).write.mode("overwrite").parquet(f"{root}/{name}.parquet")
+
+
+@pytest.mark.parametrize("job", ["streaming_daily_mentions", "incremental_daily_mentions"])
+def test_stored_counts_follow_their_input(spark, tmp_path, job):
+    root = str(tmp_path / "tables")
+    posts = [post(f"p{i}", f"2020-02-{1 + i:02d} 10:00:00", "Kansas") for i in range(20)]
+    comments = [comment(f"c{i}", f"2020-02-{1 + i:02d} 11:00:00", "Maine and Kansas") for i in range(20)]
+
+    def follows():
+        got = getattr(queries, job)(spark, root)
+        return Counter(map(tuple, got.collect())) == Counter(map(tuple, queries.daily_mentions(spark, root).select(*got.columns).collect()))
+
+    _tables(spark, root, posts, comments, TERMS)
+    assert follows() and follows()
+    # A file is added, texts change but not their number, the dictionary grows, rows go.
+    more = frames(spark, [], [comment("late", "2020-02-03 11:00:00", "Maine")], [], TERMS)[1]
+    more.coalesce(1).write.mode("append").parquet(f"{root}/comments.parquet")
+    assert follows()
+    _tables(spark, root, posts, [comment(r[0], f"2020-02-{1 + i:02d} 11:00:00", "nothing") for i, r in enumerate(comments)], TERMS)
+    assert follows()
+    _tables(spark, root, posts, comments, [*TERMS, (2, "thing")])
+    assert follows()
+    _tables(spark, root, posts[:3], comments[15:], TERMS)
+    assert follows()
+
+
+def test_latest_versions_follow_added_and_changed_files(spark, tmp_path):
+    root = str(tmp_path / "tables")
+    posts = [post(f"p{i}", "2020-02-01 10:00:00", "old", retrieved=100) for i in range(100)]
+    _tables(spark, root, posts, [], TERMS)
+
+    def read():
+        return {r["id"]: (r["text"], r["versions"]) for r in queries.message_latest_version(spark, root).collect()}
+
+    def folders():
+        return {path.parent.name for path in tmp_path.glob("latest-*/s-*/v-*/bucket=*")}
+
+    spark.conf.set("mentionlens.output.dir", str(tmp_path))
+    try:
+        assert read() == {f"p{i}": ("old", 1) for i in range(100)}
+        first = folders()
+        frames(spark, [post("p7", "2020-02-01 10:00:00", "new", retrieved=200)], [], [], TERMS)[0].coalesce(1).write.mode("append").parquet(
+            f"{root}/posts.parquet"
+        )
+        want = {f"p{i}": ("new", 2) if i == 7 else ("old", 1) for i in range(100)}
+        assert read() == want and read() == want
+        added = [path for name in folders() - first for path in tmp_path.glob(f"latest-*/s-*/{name}/bucket=*")]
+        assert len(added) == 1
+        _tables(spark, root, posts[:5], [], TERMS)
+        assert read() == {f"p{i}": ("old", 1) for i in range(5)}
+    finally:
+        spark.conf.unset("mentionlens.output.dir")
+
+
+def test_community_names_stay_as_they_are(spark, tmp_path):
+    names = ["", "007", "12", "1e3", "null", "a/b=c", "2020-01-01"]
+    root = str(tmp_path / "tables")
+    posts = [post(f"p{i}", "2020-02-01 10:00:00", "x", community=c) for i, c in enumerate(names)]
+    _tables(spark, root, posts, [comment(f"c{i}", "2020-02-01 10:00:00", "x", community=c) for i, c in enumerate(names)], TERMS)
+    for job in ("weekly_landing", "landing_restart", "streaming_landing", "csv_sink_append"):
+        found = {r["id"]: r["community"] for r in getattr(queries, job)(spark, root).collect()}
+        kinds = {"streaming_landing": "c", "csv_sink_append": "p"}.get(job, "cp")
+        assert found == {f"{k}{i}": c for i, c in enumerate(names) for k in kinds}, job
