@@ -290,3 +290,53 @@ def thread_mentions(posts: DataFrame, comments: DataFrame, dictionary: EntityDic
     own, thread = (F.sum(F.when(F.col("own") == side, F.col("count")).otherwise(0)) for side in (True, False))
     sums = rows.groupBy("day", "idx").agg(own.alias("own"), thread.alias("thread"))
     return sums.join(dictionary.df, "idx").select("day", "entity", "idx", "own", "thread", (F.col("own") + F.col("thread")).alias("total"))
+
+
+def mention_rollup(msgs: DataFrame, dictionary: EntityDictionary) -> DataFrame:
+    """Mentioning messages and distinct authors per entity by community and
+    week, with subtotals for each and a total; ``level`` names the grouping.
+
+    Messages are reduced to one row per author, community and week before they
+    are spread over the levels. '[deleted]' is not an author.
+    """
+    rows = explode_mentions(msgs.select("community", week_start("day").alias("week"), "author", "text"), dictionary)
+    keys = ["entity", "community", "week"]
+    rows = rows.groupBy(*keys, "author").agg(F.count(F.lit(1)).alias("n"))
+    levels = [["entity", "community", "week"], ["entity", "community"], ["entity", "week"], ["entity"]]
+    name = F.element_at(F.array(*map(F.lit, ("community_week", "community", "week", "total"))), F.grouping_id().cast("int") + 1)
+    who = F.when(F.col("author") != F.lit(DELETED_AUTHOR), F.col("author"))
+    sums = rows.groupingSets([[F.col(c) for c in level] for level in levels], *keys).agg(
+        name.alias("level"), F.sum("n").alias("mentions"), F.count_distinct(who).alias("authors")
+    )
+    return sums.select("level", *keys, "mentions", "authors")
+
+
+def author_sketches(msgs: DataFrame, dictionary: EntityDictionary) -> DataFrame:
+    """Per week with a message and entity: a sketch of the distinct authors that
+    mention it, of 16 kB at most, or NULL where no message does. Sketches of
+    several weeks can be merged, so authors of any range need no messages."""
+    rows = msgs.select(week_start("day").alias("week"), "author", "text")
+    hits = explode_mentions(rows, dictionary)
+    who = F.when(F.col("author") != F.lit(DELETED_AUTHOR), F.col("author"))
+    sketches = hits.groupBy("week", "entity").agg(F.hll_sketch_agg(who, 14).alias("sketch"))
+    weeks = rows.select("week").distinct()
+    return dictionary.densify(weeks).select("week", "entity").join(sketches, ["week", "entity"], "left")
+
+
+def author_reach(sketches: DataFrame) -> DataFrame:
+    """Per entity and range of weeks in which it is mentioned: about how many
+    authors mention it (within some 2%), from :func:`author_sketches` alone.
+
+    A range's sketch is that of the range one week shorter, and one more.
+    """
+    weeks = sketches.select(F.col("week").alias("first_week")).distinct()
+    ranges = sketches.join(F.broadcast(weeks), F.col("first_week") <= F.col("week"))
+    so_far = Window.partitionBy("entity", "first_week").orderBy("week")
+    merged = ranges.select(
+        "entity",
+        "first_week",
+        F.col("week").alias("last_week"),
+        F.count("sketch").over(so_far).alias("_n"),
+        F.hll_union_agg("sketch").over(so_far).alias("_s"),
+    )
+    return merged.where("_n > 0").select("entity", "first_week", "last_week", F.hll_sketch_estimate("_s").alias("authors"))

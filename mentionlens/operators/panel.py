@@ -94,3 +94,22 @@ def series_min_max(panel: DataFrame) -> DataFrame:
     return wide.select("entity", F.explode(cells).alias("_m")).select(
         "entity", "_m.measure", F.col("_m.lo").cast("bigint").alias("lo"), F.col("_m.hi").cast("bigint").alias("hi")
     )
+
+
+def last_report_panel(daily: DataFrame, reports: DataFrame) -> DataFrame:
+    """Each row of the daily mentions with the entity's latest report on or
+    before that day, NULL before the first one.
+
+    Reports are summed per date and region first, so split and repeated rows add
+    up; those with a missing value are left out. Mentions and reports of an
+    entity are put in one order, one row a day each, instead of comparing all
+    days with all reports.
+    """
+    complete = reports.dropna(subset=["date", "state", "cases", "deaths"])
+    sums = complete.groupBy("date", "state").agg(F.sum("cases").alias("cases"), F.sum("deaths").alias("deaths"))
+    report = F.struct(F.col("date").alias("report_date"), "cases", "deaths")
+    sums = sums.select(F.col("date").alias("day"), F.col("state").alias("entity"), report.alias("report"))
+    rows = daily.select("day", "entity", "idx", "posts_comments").unionByName(sums, allowMissingColumns=True)
+    so_far = Window.partitionBy("entity").orderBy("day")
+    rows = rows.withColumn("report", F.last("report", ignorenulls=True).over(so_far))
+    return rows.where("idx is not null").select("day", "entity", "idx", "posts_comments", "report.*")

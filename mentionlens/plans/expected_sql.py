@@ -517,3 +517,65 @@ ORACLE: dict[str, str] = {
     "incremental_daily_mentions": DAILY_MENTIONS_SQL,
     "streaming_landing": _landing("comments", "comments"),
 }
+
+LAST_REPORT_PANEL_SQL = f"""
+WITH {DAILY_CTE},
+reported AS (
+  SELECT date, state, CAST(sum(cases) AS BIGINT) AS cases, CAST(sum(deaths) AS BIGINT) AS deaths
+  FROM case_reports
+  WHERE date IS NOT NULL AND state IS NOT NULL AND cases IS NOT NULL AND deaths IS NOT NULL
+  GROUP BY date, state
+)
+SELECT d.day, d.entity, d.idx, d.posts_comments, r.date AS report_date, r.cases, r.deaths
+FROM daily d ASOF LEFT JOIN reported r ON d.entity = r.state AND d.day >= r.date
+"""
+
+MENTION_ROLLUP_SQL = f"""
+WITH {MESSAGES_CTE},
+weekly AS (SELECT *, CAST(day - CAST(dayofweek(day) AS INTEGER) AS DATE) AS week FROM hits)
+SELECT CASE WHEN grouping(community) = 0 AND grouping(week) = 0 THEN 'community_week'
+            WHEN grouping(community) = 0 THEN 'community'
+            WHEN grouping(week) = 0 THEN 'week' ELSE 'total' END AS level,
+       entity, community, week, count(*) AS mentions,
+       count(DISTINCT author) FILTER (WHERE author <> '[deleted]') AS authors
+FROM weekly
+GROUP BY GROUPING SETS ((entity, community, week), (entity, community), (entity, week), (entity))
+"""
+
+# A chain that doesn't end within as many steps as there are comments runs into a cycle.
+REPLY_TREES_SQL = """
+WITH RECURSIVE latest AS (
+  SELECT id, arg_max(parent_id, retrieved_on) AS parent_id FROM comments GROUP BY id
+),
+tree AS (
+  SELECT c.id, c.parent_id AS root, 1 AS depth, [c.id] AS path
+  FROM latest c
+  WHERE NOT starts_with(coalesce(c.parent_id, ''), 't1_') OR substr(c.parent_id, 4) NOT IN (SELECT id FROM latest)
+  UNION ALL
+  SELECT c.id, t.root, t.depth + 1, list_append(t.path, c.id)
+  FROM tree t JOIN latest c ON c.parent_id = 't1_' || t.id
+),
+below AS (SELECT unnest(path) AS id, count(*) - 1 AS replies FROM tree GROUP BY 1)
+SELECT l.id, t.root, t.depth, b.replies
+FROM latest l LEFT JOIN tree t ON t.id = l.id LEFT JOIN below b ON b.id = l.id
+"""
+
+PAGED_INGEST_SQL = f"""
+WITH m AS (
+  SELECT DISTINCT kind, community, period, created_utc, id
+  FROM (({_landing("posts", "posts")}) UNION ALL ({_landing("comments", "comments")}))
+  WHERE created_utc IS NOT NULL
+),
+n AS (SELECT *, row_number() OVER (PARTITION BY kind, community, period ORDER BY created_utc, id) AS place FROM m)
+SELECT kind, community, period, CAST((place + 499) // 500 AS INTEGER) AS page, count(*) AS messages,
+       min(created_utc) AS first_created, arg_min(id, place) AS first_id,
+       max(created_utc) AS last_created, arg_max(id, place) AS last_id
+FROM n GROUP BY ALL
+"""
+
+ORACLE |= {
+    "paged_ingest": PAGED_INGEST_SQL,
+    "last_report_panel": LAST_REPORT_PANEL_SQL,
+    "mention_rollup": MENTION_ROLLUP_SQL,
+    "reply_trees": REPLY_TREES_SQL,
+}

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.text import entity_slug as slug_expr
-from ..functions.time import epoch_to_day, epoch_to_timestamp
-from ..operators import cleaning, correlation, landing, mentions, metrics, models, panel, profiling
+from ..functions.time import epoch_to_day, epoch_to_timestamp, unix_seconds_literal
+from ..operators import cleaning, correlation, landing, mentions, metrics, models, panel, profiling, threads
 from ..operators.incremental import DailyMentionStore
+from ..operators.message_store import MessageStore
 from ..operators.matching import explode_mentions, mention_flags as flags_op
 from ..operators.versions import LatestVersionTable, message_versions
 from ..session import ensure_utc, job_dir, run_dir
@@ -137,6 +138,27 @@ def thread_mentions(spark: SparkSession, root: str) -> DataFrame:
     return mentions.thread_mentions(a.posts, comments, a.dictionary)
 
 
+def mention_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Mentions and distinct authors per entity by community and week, with subtotals."""
+    a = Analysis(spark, root)
+    return mentions.mention_rollup(a.messages(["community", "author"]), a.dictionary)
+
+
+def author_reach_by_range(spark: SparkSession, root: str) -> DataFrame:
+    """About how many authors mention each entity in every range of weeks, from
+    sketches that are stored per week."""
+    a = Analysis(spark, root)
+    out = job_dir(spark, "author_sketches", root)
+    mentions.author_sketches(a.messages(["author"]), a.dictionary).write.mode("overwrite").parquet(out)
+    return mentions.author_reach(spark.read.parquet(out))
+
+
+def reply_trees(spark: SparkSession, root: str) -> DataFrame:
+    """Where each comment's chain of parents starts, how deep it lies and how
+    many replies stand below it."""
+    return threads.reply_trees(Analysis(spark, root).comments)
+
+
 # -- metrics --------------------------------------------------------------
 def clean_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Dense daily cumulative cases and deaths per reported state; the wide
@@ -177,6 +199,12 @@ def entity_panel(spark: SparkSession, root: str) -> DataFrame:
     return a.panel
 
 
+def last_report_panel(spark: SparkSession, root: str) -> DataFrame:
+    """Each day's mentions with the entity's latest report up to that day."""
+    a = Analysis(spark, root)
+    return panel.last_report_panel(a.daily, a.reports)
+
+
 def entity_panel_by_position(spark: SparkSession, root: str) -> DataFrame:
     return Analysis(spark, root).panel_by_position
 
@@ -437,8 +465,28 @@ def page_after_cursor(
     cursor_id: str = "",
     n: int = 500,
 ) -> DataFrame:
+    """The next ``n`` comments of a community after a time and id. The store in
+    time order is built when messages have arrived, not for each page."""
+    page = _message_store(spark, root).page_after("comments", community, epoch_to_timestamp(unix_seconds_literal(cursor_time)), cursor_id, n)
+    return page.select("pos", "id", "created_utc")
+
+
+def paged_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """The pages of 500 in which all messages are fetched, in time order within
+    each kind, community and period."""
+    return _message_store(spark, root).pages()
+
+
+def _message_store(spark: SparkSession, root: str) -> MessageStore:
+    """All messages in time order, stored anew when files have arrived or changed."""
     a = Analysis(spark, root)
-    return landing.page_after_cursor(a.comments, community, cursor_time, cursor_id, n)
+    input_state = arrivals.current_store(spark, job_dir(spark, "message_store", root), _message_files(root))
+    store = MessageStore(spark, f"{input_state}/{len(arrivals.batches(spark, input_state))}")
+    if not store.exists():
+        columns = ["id", "community", "created_utc"]
+        rows = landing.landing_rows(a.posts.select(*columns), "posts").unionByName(landing.landing_rows(a.comments.select(*columns), "comments"))
+        store.write(rows)
+    return store
 
 
 def message_latest_version(spark: SparkSession, root: str) -> DataFrame:
