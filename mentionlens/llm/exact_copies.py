@@ -64,6 +64,9 @@ def mark_copies(documents: DataFrame, id_column: str, text_column: str) -> DataF
     copies = copies.where("group_size > 1").select("whole", "first.id", "first.number", "group_size").toDF(
         "whole", "keep_id", "keep_number", "group_size"
     )
+    # Written first, so that Spark can join the rows of a very large group in parts.
+    copies.write.parquet(f"{folder}/copies")
+    copies = spark.read.parquet(f"{folder}/copies")
     # Rows without a group would all meet in one task of the join.
     key = F.coalesce("whole", F.col("number").cast("string"))
     marked = rows.withColumn("whole", key).join(copies, "whole", "left")
