@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from handmade import comment, d, frames, post
+from handmade import comment, d, frames
 from mentionlens.operators import cleaning, landing, large_dictionary, mentions, panel, threads
 from mentionlens.operators.matching import EntityDictionary
 from mentionlens.operators.message_store import MessageStore
