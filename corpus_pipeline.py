@@ -2,7 +2,8 @@
 
 Each stage takes (spark, documents, folder of tables) and works on all that the
 stage before it kept. Its result is written as Parquet and read again, so a
-lost executor never repeats earlier stages.
+lost executor never repeats earlier stages. Documents may have further columns of
+any name, and empty tables give an empty result.
 """
 
 from __future__ import annotations
@@ -30,30 +31,35 @@ def _with_text(rows: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that a classifier learned from the labels doesn't find toxic."""
+    """Documents that a classifier learned from the labels doesn't find toxic.
+    Null and empty texts are scored as having no words; repeated rows alike."""
     scored = toxicity.score(docs, "text", toxicity_model(spark, sf_dir))
     return scored.where(F.col("score") < TOXIC).select("row.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without lines whose template an earlier document has."""
+    """All documents, without lines whose template an earlier document has (by
+    id; rows that repeat an id are one document). Null texts stay null."""
     return _with_text(line_templates.drop_recurring_lines(docs, "doc_id", "text"), docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
+    """One document of each group of near duplicates: that of the smallest id.
+    Texts without words, null ones too, are one group."""
     return simhash.one_per_group(docs, "doc_id", "text", SHINGLE_WORDS, MAX_BITS)
 
 
 def cut_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without the words that passages of the benchmark cover."""
+    """All documents, without the words that passages of the benchmark cover.
+    Null texts stay null, and a text can end up empty."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     clean = decontamination.without_phrases(docs, "text", benchmark, "item_id", "text")
     return _with_text(clean.select(F.struct("*").alias("row"), "text"), docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of each document, and whether they decode to its very text."""
+    """The token ids of each document, and whether they decode to its very text.
+    Null and empty texts have none."""
     encoded = byte_pairs.encode(docs, "text", os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
     same = F.col("decoded") == F.coalesce(F.col("row.text"), F.lit("")).cast("binary")
     return encoded.select("row.doc_id", "row.lang", "row.source", "ids", F.size("ids").alias("n_tokens"), same.alias("exact"))
