@@ -6,23 +6,47 @@ number of jobs does not depend on the number of entities.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.stats import ols, pearson
+from ..functions.time import week_start
 from ..sources.schemas import MENTION_MEASURES, METRIC_MEASURES
 
 CORRELATION_COLUMNS = [f"{m}_{k}" for m in MENTION_MEASURES for k in METRIC_MEASURES]
 
 
-def correlation_report(panel: DataFrame) -> DataFrame:
-    """Pearson r of each mention series with each metric, per entity.
+def correlation_report(panel: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Pearson r of each mention series with each metric, per entity and what
+    else ``by`` names.
 
     Columns: entity, idx and posts_cases ... posts_comments_deaths; NULL
     where a series is constant.
     """
     aggs = [pearson(m, k).alias(f"{m}_{k}") for m in MENTION_MEASURES for k in METRIC_MEASURES]
-    return panel.groupBy("entity", "idx").agg(*aggs).select("entity", "idx", *CORRELATION_COLUMNS)
+    return panel.groupBy(*by, "entity", "idx").agg(*aggs).select(*by, "entity", "idx", *CORRELATION_COLUMNS)
+
+
+def report_history(counts: DataFrame, metrics: DataFrame) -> DataFrame:
+    """The correlation report as it would have stood on every Sunday after the
+    first report, up to the first one after the last.
+
+    ``counts`` holds daily mentions by ``known``, the first Sunday after the
+    messages were fetched. Texts are therefore matched once, not for each
+    Sunday; a count only joins the reports from that Sunday on.
+    """
+    ends = metrics.agg(*(F.date_add(week_start(f("date")), 7) for f in (F.min, F.max))).first()
+    first, last = (F.lit(e).cast("date") for e in ends)
+
+    def sundays_from(sunday: Column) -> Column:
+        return F.explode(F.when(sunday <= last, F.sequence(sunday, last, F.expr("interval 7 days")))).alias("as_of")
+
+    reports = metrics.select("*", sundays_from(F.date_add(week_start("date"), 7)))
+    known = counts.where("posts_comments > 0").select("*", sundays_from(F.greatest("known", first)))
+    sums = [F.sum(m).alias(m) for m in MENTION_MEASURES]
+    known = known.groupBy("as_of", F.col("day").alias("date"), "idx").agg(*sums)
+    panel = reports.join(known, ["as_of", "date", "idx"], "left").fillna(0, MENTION_MEASURES)
+    return correlation_report(panel, ("as_of",))
 
 
 def lookup(report: DataFrame, name: str, column: str = "posts_comments_cases") -> DataFrame:

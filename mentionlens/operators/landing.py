@@ -112,6 +112,45 @@ def read_committed(spark: SparkSession, root: str) -> DataFrame:
     ).select(*LANDED_COLUMNS)
 
 
+DELIVERY_SCHEMA = "delivery string, run string"
+DELIVERED_SCHEMA = "kind string, community string, period string, id string, created_utc timestamp, retrieved_on timestamp, run string"
+
+
+def land_delivery(spark: SparkSession, rows: DataFrame, root: str, delivery: str) -> None:
+    """Add a delivery of landing rows to what is landed.
+
+    Late rows get files of their own beside those of their week, so no week is
+    rewritten. The delivery counts once it is recorded; one that is recorded
+    already changes nothing.
+    """
+    if read_log(spark, f"{root}/deliveries", DELIVERY_SCHEMA).where(F.col("delivery") == delivery).limit(1).count():
+        return
+    run = f"r-{uuid.uuid4().hex}"
+    write_landed(rows, f"{root}/runs/run={run}")
+    spark.createDataFrame([(delivery, run)], DELIVERY_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/deliveries")
+
+
+def read_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """All delivered rows, with the listed columns and their ``delivery``."""
+    recorded = read_log(spark, f"{root}/deliveries", DELIVERY_SCHEMA)
+    rows = read_log(spark, f"{root}/runs", DELIVERED_SCHEMA)
+    return rows.join(recorded, "run").select(*LANDED_COLUMNS, "delivery")
+
+
+def late_rows_report(landed: DataFrame, first: str, second: str) -> DataFrame:
+    """Per kind, community and period: the rows of two deliveries, how many of
+    the second came late, and the ids that only the second one holds."""
+    rows = [F.count_if(F.col("delivery") == d).alias(n) for d, n in ((first, "first_rows"), (second, "second_rows"))]
+    # By id first, so a week that holds most of the rows is spread over tasks.
+    by_id = landed.groupBy("kind", "community", "period", "id").agg(*rows)
+    only_second = (F.col("first_rows") == 0) & (F.col("second_rows") > 0)
+    sums = by_id.groupBy("kind", "community", "period").agg(
+        F.count_if(only_second).alias("new_ids"), F.sum("first_rows").alias("first_rows"), F.sum("second_rows").alias("second_rows")
+    )
+    late = F.when(F.col("first_rows") > 0, F.col("second_rows")).otherwise(0)
+    return sums.select("kind", "community", "period", "first_rows", "second_rows", late.alias("late_rows"), "new_ids")
+
+
 def landing_manifest(posts: DataFrame, comments: DataFrame) -> DataFrame:
     """Per (community, kind, period) holding rows: rows, distinct ids and the
     first and last creation times."""

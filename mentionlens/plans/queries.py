@@ -15,17 +15,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.text import entity_slug as slug_expr
-from ..functions.time import epoch_to_day, epoch_to_timestamp, unix_seconds_literal
-from ..operators import cleaning, correlation, landing, mentions, metrics, models, panel, profiling, threads
+from ..functions.time import epoch_to_day, epoch_to_timestamp, unix_seconds_literal, week_start
+from ..operators import cleaning, correlation, landing, mentions, metrics, models, panel, profiling, series, threads, words
 from ..operators.incremental import DailyMentionStore
 from ..operators.message_store import MessageStore
 from ..operators.matching import explode_mentions, mention_flags as flags_op
+from ..operators.snapshots import SnapshotStore
 from ..operators.versions import LatestVersionTable, message_versions
-from ..session import ensure_utc, job_dir, run_dir
+from ..session import ensure_utc, job_dir, run_dir, shared_dir
 from ..sources import csv as csvio
 from ..sources import arrivals, tables
 from ..sources.schemas import MESSAGE_COLUMNS, MESSAGE_SCHEMA, PANEL_SCHEMA
 from ..sources.tables import stream_path
+from ..streaming import bursts
 from ..streaming import landing as stream_landing
 from ..streaming import mentions as stream_mentions
 from .analysis import Analysis
@@ -159,6 +161,18 @@ def reply_trees(spark: SparkSession, root: str) -> DataFrame:
     return threads.reply_trees(Analysis(spark, root).comments)
 
 
+def distinctive_words(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 words most typical of the messages that mention each entity."""
+    a = Analysis(spark, root)
+    shared_dir(spark)
+    return words.distinctive_words(a.messages(), a.dictionary)
+
+
+def mention_level_shifts(spark: SparkSession, root: str) -> DataFrame:
+    """The lasting levels of each entity's share of the discussion."""
+    return series.level_shifts(mention_share(spark, root))
+
+
 # -- metrics --------------------------------------------------------------
 def clean_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Dense daily cumulative cases and deaths per reported state; the wide
@@ -229,6 +243,20 @@ def correlation_report(spark: SparkSession, root: str) -> DataFrame:
     return a.correlations
 
 
+def correlation_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """How far each entity's correlation of mentions and cases can be trusted."""
+    return series.correlation_intervals(Analysis(spark, root).panel)
+
+
+def weekly_report_history(spark: SparkSession, root: str) -> DataFrame:
+    """The correlation report as of every past Sunday, from the messages fetched
+    and the reports dated before it."""
+    a = Analysis(spark, root)
+    known = F.date_add(week_start(epoch_to_day("retrieved_on")), 7)
+    counts = mentions.mention_grid(a.messages(["retrieved_on"]).withColumn("known", known), a.dictionary, ["known", "day"])
+    return correlation.report_history(counts, a.metrics)
+
+
 def positional_correlation_report(spark: SparkSession, root: str) -> DataFrame:
     """The correlation report with series aligned by position instead of by
     date; written as one CSV in dictionary order."""
@@ -441,6 +469,37 @@ def landing_restart(spark: SparkSession, root: str) -> DataFrame:
     return landing.read_committed(spark, f"{out}/posts").unionByName(landing.read_committed(spark, f"{out}/comments"))
 
 
+def landing_late_rows(spark: SparkSession, root: str, cut: str = "2020-03-22 00:00:00") -> DataFrame:
+    """Land the messages fetched before ``cut``, then all others, and show what
+    each week received from either delivery."""
+    a = Analysis(spark, root)
+    out = _input_dir(spark, root, "landed_deliveries")
+    early = F.col("retrieved_on") < unix_seconds_literal(cut)
+    landed = []
+    for kind, rows in (("posts", a.posts), ("comments", a.comments)):
+        for delivery, part in (("first", early), ("second", ~F.coalesce(early, F.lit(False)))):
+            landing.land_delivery(spark, landing.landing_rows(rows.where(part), kind), f"{out}/{cut[:10]}/{kind}", delivery)
+        landed.append(landing.read_deliveries(spark, f"{out}/{cut[:10]}/{kind}"))
+    return landing.late_rows_report(landed[0].unionByName(landed[1]), "first", "second")
+
+
+def message_store_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Messages added to one store week by week, as they were fetched, and what a
+    reader finds in each of its states."""
+    a = Analysis(spark, root)
+    out = _input_dir(spark, root, "message_snapshots")
+    rows = a.posts.withColumn("kind", F.lit("post")).unionByName(a.comments.withColumn("kind", F.lit("comment")), allowMissingColumns=True)
+    # In folders by week: each delivery reads its own rows only.
+    rows = rows.withColumn("delivery", week_start(epoch_to_day("retrieved_on")))
+    rows.hint("rebalance", "delivery").write.mode("overwrite").partitionBy("delivery").parquet(f"{out}/deliveries")
+    delivered = spark.read.schema(rows.schema).parquet(f"{out}/deliveries")
+    store = SnapshotStore(spark, f"{out}/store")
+    for r in delivered.select("delivery").distinct().orderBy("delivery").collect():
+        store.add(str(r["delivery"]), delivered.where(F.col("delivery") == r["delivery"]).drop("delivery"))
+    found = store.history(["kind", "id"])
+    return found.select(F.col("delivery").cast("date").alias("delivery"), "added", "total", F.col("keys").alias("messages"), "files")
+
+
 def landing_manifest(spark: SparkSession, root: str) -> DataFrame:
     a = Analysis(spark, root)
     return landing.landing_manifest(a.posts, a.comments)
@@ -480,8 +539,7 @@ def paged_ingest(spark: SparkSession, root: str) -> DataFrame:
 def _message_store(spark: SparkSession, root: str) -> MessageStore:
     """All messages in time order, stored anew when files have arrived or changed."""
     a = Analysis(spark, root)
-    input_state = arrivals.current_store(spark, job_dir(spark, "message_store", root), _message_files(root))
-    store = MessageStore(spark, f"{input_state}/{len(arrivals.batches(spark, input_state))}")
+    store = MessageStore(spark, _input_dir(spark, root, "message_store"))
     if not store.exists():
         columns = ["id", "community", "created_utc"]
         rows = landing.landing_rows(a.posts.select(*columns), "posts").unionByName(landing.landing_rows(a.comments.select(*columns), "comments"))
@@ -517,6 +575,13 @@ def _message_files(root: str) -> dict[str, str]:
     return {name: tables.table_path(root, name) for name in ("posts", "comments")}
 
 
+def _input_dir(spark: SparkSession, root: str, name: str) -> str:
+    """A job's folder for the messages as they are now; another one once files
+    have arrived or changed."""
+    store = arrivals.current_store(spark, job_dir(spark, name, root), _message_files(root))
+    return f"{store}/{len(arrivals.batches(spark, store))}"
+
+
 def streaming_daily_mentions(spark: SparkSession, root: str) -> DataFrame:
     """Daily mention counts maintained from posts and comments read as
     streams; returns the stored table after all available input. Files that
@@ -554,6 +619,17 @@ def streaming_windowed_mentions(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{out}/windows")
 
 
+def mention_bursts(spark: SparkSession, root: str) -> DataFrame:
+    """Stretches in which an entity is mentioned at least three times without a
+    pause of more than half an hour, from both message streams; anew for another
+    dictionary, or if a file was rewritten or removed."""
+    a = Analysis(spark, root)
+    out = arrivals.current_store(spark, job_dir(spark, "stream_bursts", root), _message_files(root), a.dictionary.digest())
+    msgs = stream_mentions.message_stream(spark, stream_path(root, "posts"), stream_path(root, "comments"), extra=["created_utc"])
+    bursts.run_bursts(msgs, a.dictionary, f"{out}/spans", f"{out}/checkpoint")
+    return bursts.read_bursts(spark, f"{out}/spans")
+
+
 # -- incremental and models ------------------------------------------------
 def incremental_daily_mentions(spark: SparkSession, root: str) -> DataFrame:
     """Daily counts kept from run to run; only weeks whose messages have

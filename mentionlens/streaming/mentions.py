@@ -26,11 +26,13 @@ from ..sources.schemas import COMMENT_REQUIRED, COMMENTS_SCHEMA, POSTS_SCHEMA
 from ..sources.tables import file_stream
 
 
-def message_stream(spark: SparkSession, posts_path: str, comments_path: str, files_per_batch: int | None = None) -> DataFrame:
-    """Cleaned messages (kind, day, text) from two Parquet file streams."""
+def message_stream(
+    spark: SparkSession, posts_path: str, comments_path: str, files_per_batch: int | None = None, extra: list[str] | None = None
+) -> DataFrame:
+    """Cleaned messages (kind, day, text and ``extra``) from two Parquet file streams."""
     posts = file_stream(spark, POSTS_SCHEMA, posts_path, files_per_batch)
     comments = file_stream(spark, COMMENTS_SCHEMA, comments_path, files_per_batch)
-    return message_texts(posts, comments)
+    return message_texts(posts, comments, extra)
 
 
 def run_daily_mentions(
