@@ -429,7 +429,7 @@ def csv_sink_by_entity(spark: SparkSession, root: str) -> DataFrame:
     a = Analysis(spark, root).share_grid()
     out = job_dir(spark, "panel_by_entity", root)
     csvio.write_partitioned_csv(a.panel, out, "entity", ["date"])
-    return csvio.read_csv(spark, out, PANEL_SCHEMA).select(*PANEL_SCHEMA.fieldNames())
+    return csvio.read_csv(spark, out, PANEL_SCHEMA, folders=["entity"]).select(*PANEL_SCHEMA.fieldNames())
 
 
 def entity_partition_scan(spark: SparkSession, root: str, name: str = "St. Aldric") -> DataFrame:
@@ -438,7 +438,7 @@ def entity_partition_scan(spark: SparkSession, root: str, name: str = "St. Aldri
     a = Analysis(spark, root).share_grid()
     out = job_dir(spark, "panel_by_entity", root)
     csvio.write_partitioned_csv(a.panel, out, "entity", ["date"])
-    return csvio.read_csv(spark, out, PANEL_SCHEMA).where(F.col("entity") == F.lit(name)).select(
+    return csvio.read_csv(spark, out, PANEL_SCHEMA, folders=["entity"]).where(F.col("entity") == F.lit(name)).select(
         *PANEL_SCHEMA.fieldNames()
     )
 

@@ -2,7 +2,8 @@
 
 One CSV dialect is used on both sides: a header line, quotes doubled
 inside quoted fields, NULL written as a marker distinct from the empty
-string, leading and trailing blanks kept, and UTC timestamps as
+string, one more backslash before text that would read as the marker,
+leading and trailing blanks kept, and UTC timestamps as
 'yyyy-MM-dd HH:mm:ss'. Spark's own defaults would turn '""' into NULL,
 trim outer blanks, and use a backslash escape that splits fields holding
 doubled quotes.
@@ -11,9 +12,10 @@ doubled quotes.
 from __future__ import annotations
 
 import csv
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -52,16 +54,40 @@ def read_csv(
     schema: T.StructType,
     multiline: bool = False,
     null_value: str = NULL_MARKER,
+    folders: list[str] | None = None,
     **options: str,
 ) -> DataFrame:
     """Read headered CSV with a declared schema (no inference).
 
     ``multiline`` lets quoted fields span lines; such files cannot be split,
     so each file is read by one task. ``null_value`` is the NULL marker;
-    pass '' for files that write NULL as an empty unquoted field.
+    pass '' for files that write NULL as an empty unquoted field. Columns that
+    come from the names of ``folders`` are read as they are.
     """
     opts = dict(READ_OPTIONS, nullValue=null_value, multiLine=str(multiline).lower(), **options)
-    return spark.read.options(**opts).schema(schema).csv(paths)
+    rows = spark.read.options(**opts).schema(schema).csv(paths)
+    return _change_markers(rows, r"\\\\+N", lambda c: F.substring(c, 2, 1 << 30), folders or []) if null_value == NULL_MARKER else rows
+
+
+def _change_markers(df: DataFrame, pattern: str, change: Callable[[Column], Column], folders: list[str]) -> DataFrame:
+    """Change text that is a NULL marker with any number of backslashes before it.
+    Other text is told apart by its first character. Columns are addressed by
+    position, so their names may hold anything."""
+
+    def of(i: int, field: T.StructField) -> Column:
+        text = F.col(f"_{i}")
+        if field.dataType != T.StringType() or field.name in folders:
+            return text
+        return F.when(text.startswith("\\") & text.rlike(f"^{pattern}\\z"), change(text)).otherwise(text)
+
+    numbered = df.toDF(*[f"_{i}" for i in range(len(df.columns))])
+    return numbered.select(*[of(i, f) for i, f in enumerate(df.schema.fields)]).toDF(*df.columns)
+
+
+def keep_markers(df: DataFrame, folders: list[str] | None = None) -> DataFrame:
+    """Text that equals the NULL marker, in the form in which it reads back as
+    text. Columns that become ``folders`` stay as they are."""
+    return _change_markers(df, r"\\+N", lambda c: F.concat(F.lit("\\"), c), folders or [])
 
 
 def read_csv_by_header(
@@ -98,7 +124,7 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write CSV in the shared dialect. ``mode`` is a Spark save mode:
     'append' adds files and leaves earlier ones untouched, 'overwrite'
     replaces the target, 'errorifexists' refuses an existing target."""
-    df.write.mode(mode).options(**WRITE_OPTIONS).csv(path)
+    keep_markers(df).write.mode(mode).options(**WRITE_OPTIONS).csv(path)
 
 
 def write_single_csv(
@@ -133,7 +159,8 @@ def write_partitioned_csv(df: DataFrame, path: str, partition_col: str, sort_col
     one task into one file, then sorted within the task.
     """
     (
-        df.repartition(partition_col)
+        keep_markers(df, [partition_col])
+        .repartition(partition_col)
         .sortWithinPartitions(partition_col, *sort_cols)
         .write.mode(mode)
         .options(**WRITE_OPTIONS)

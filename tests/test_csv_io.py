@@ -21,6 +21,10 @@ BODIES = [
     ("6", "  padded  "),
     ("7", "tab\there"),
     ("8", '""'),
+    ("9", "\\N"),
+    ("10", "\\\\N"),
+    ("11", "\\N\n"),
+    ("12", "\\Not"),
 ]
 
 
