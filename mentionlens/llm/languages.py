@@ -20,6 +20,8 @@ from mentionlens.llm.arrays import LOWER, slices, utf8
 
 ORDER = 4
 UNKNOWN = "und"
+# Bytes whose code lengths are held at once.
+PART_BYTES = 1 << 20
 # What stands before the first byte of a text.
 BEFORE = 0x0A
 
@@ -76,12 +78,15 @@ class ContextTrees:
         return out
 
     def code_lengths(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Bits that each language needs for each text."""
-        bits = self._shorter(byte_strings(data, offsets), ORDER + 1)
+        """Bits that each language needs for each text. Long texts are scored in
+        parts, whose bits add up."""
+        codes = byte_strings(data, offsets)
         out = np.zeros((len(offsets) - 1, len(self.languages)))
-        filled = np.flatnonzero(np.diff(offsets))
-        if len(filled):
-            out[filled] = np.add.reduceat(bits, offsets[filled], axis=0, dtype=np.float64)
+        for start in range(0, len(codes), PART_BYTES):
+            bits = self._shorter(codes[start : start + PART_BYTES], ORDER + 1)
+            edges = np.clip(offsets - start, 0, len(bits))
+            filled = np.flatnonzero(np.diff(edges))
+            out[filled] += np.add.reduceat(bits, edges[filled], axis=0, dtype=np.float64)
         return out
 
 

@@ -45,6 +45,18 @@ def test_context_trees_give_probabilities():
         assert np.exp2(before - trees.code_lengths(joined, offsets)[:, 0]).sum() <= 1 + 1e-6
 
 
+def test_long_texts_are_scored_in_parts(monkeypatch):
+    data = np.frombuffer(b"abracadabra alakazam simsalabim", np.uint8)
+    codes, counts = np.unique(languages.byte_strings(data[:20], np.array([0, 20])), return_counts=True)
+    trees = languages.ContextTrees(["x", "y"], codes, np.arange(len(codes)) % 2, counts)
+    offsets = np.array([0, 0, 3, 20, 20, len(data), len(data)])
+    whole = trees.code_lengths(data, offsets)
+    assert (whole[[0, 3, 5]] == 0).all() and (whole[[1, 2, 4]] > 0).all()
+    for part in (1, 7, 20):
+        monkeypatch.setattr(languages, "PART_BYTES", part)
+        assert np.allclose(trees.code_lengths(data, offsets), whole)
+
+
 def test_toxicity_of_held_out_texts(spark):
     """Invented insults mark a tenth of the texts; half of those are confirmed."""
     def text(i):
