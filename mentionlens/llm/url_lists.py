@@ -11,6 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+# How many of the most common names are looked up before all others.
+COMMON_NAMES = 10_000
+
 
 def host_of(url: Column) -> Column:
     """The lower-case host of a URL, without user, port and last dot; null if it has none."""
@@ -40,6 +43,20 @@ def active_intervals(events: DataFrame) -> DataFrame:
     return spans.select("list", "domain", F.col("at").alias("since"), "until")
 
 
+def without_unlisted(named: DataFrame, events: DataFrame) -> DataFrame:
+    """The rows of ``named`` without those whose ``domain`` is among the most
+    common ones and in none of the ``events``.
+
+    Nearly all hosts share names like ``com``, which lists seldom hold. Dropped
+    here, they don't travel to the lists, where each would fill one task.
+    """
+    # Names break ties, so that a repeated task finds the same ones.
+    common = named.groupBy("domain").count().orderBy(F.desc("count"), "domain").limit(COMMON_NAMES).select("domain")
+    held = events.select(F.lower("domain").alias("domain")).join(F.broadcast(common), "domain", "left_semi").distinct()
+    unlisted = common.join(F.broadcast(held), "domain", "left_anti")
+    return named.join(F.broadcast(unlisted), "domain", "left_anti")
+
+
 def judge(captures: DataFrame, key: str, url: str, fetched: str, events: DataFrame) -> DataFrame:
     """For each ``key`` and fetch time of ``captures``: ``host``, and ``matches``,
     the sorted list entries (list and domain) that were active for the host or
@@ -53,7 +70,7 @@ def judge(captures: DataFrame, key: str, url: str, fetched: str, events: DataFra
     visits = rows.select("host", "fetched").dropna().distinct()
     named = visits.withColumn("domain", F.explode(names_of(F.col("host"))))
     spans = active_intervals(events)
-    active = named.join(spans, "domain").where("fetched >= since and (until is null or fetched < until)")
+    active = without_unlisted(named, events).join(spans, "domain").where("fetched >= since and (until is null or fetched < until)")
     entry = F.struct("list", "domain")
     found = active.groupBy("host", "fetched").agg(F.sort_array(F.collect_set(entry)).alias("matches"))
     nothing = F.array().cast(found.schema["matches"].dataType)

@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from llm.documents import documents, odd_texts, prose
@@ -158,6 +159,32 @@ def test_captures_meet_the_entries_of_their_day(spark):
     assert found.where(F.col("key").isNull()).count() == 0
 
 
+@pytest.mark.parametrize("common", [0, 3, 10_000])
+def test_captures_equal_a_search_of_all_events(spark, monkeypatch, common):
+    """Random events and captures, some of names that most hosts share."""
+    monkeypatch.setattr(url_lists, "COMMON_NAMES", common)
+    rng = random.Random(3)
+    names = ["test", "a.test", "b.a.test", "c.b.a.test", "b.test", "com", "a.com", "x.a.com"]
+    day = lambda: dt.date(2024, 1, rng.randint(1, 28))
+    events = [(rng.choice("pq"), rng.choice(names[1:]), day(), rng.random() < 0.6) for _ in range(60)]
+    captures = [(i, f"http://{rng.choice(names)}/{i}", day()) for i in range(300)]
+    found = url_lists.judge(
+        spark.createDataFrame(captures, "page long, url string, day date"), "page", "url", "day",
+        spark.createDataFrame(events, "list string, domain string, at date, added boolean"),
+    )
+
+    def active(name, domain, when):
+        past = [(at, added) for n, d, at, added in events if (n, d) == (name, domain) and at <= when]
+        return bool(past) and max(past)[1]
+
+    def above(host):
+        labels = host.split(".")
+        return [".".join(labels[i:]) for i in range(len(labels))]
+
+    want = {i: sorted((n, d) for n in "pq" for d in above(u.split("/")[2]) if active(n, d, when)) for i, u, when in captures}
+    assert {r["key"]: [tuple(m) for m in r["matches"]] for r in found.collect()} == want
+
+
 def test_components_of_long_paths_and_hubs(spark):
     from mentionlens.llm.components import connected_components
 
