@@ -28,8 +28,9 @@ def reply_trees(comments: DataFrame) -> DataFrame:
     nodes = nodes.select(
         "id", "above", F.when(F.col("above").isNull(), F.col("parent_id")).alias("root"), F.lit(1).alias("depth"), F.lit(1).cast("long").alias("size")
     ).checkpoint()
-    rounds = nodes.count().bit_length() + 1
-    while rounds and nodes.where("above is not null").limit(1).count():
+    before, left = None, nodes.where("above is not null").count()
+    # Each round ends some chain, until only those are left that run into a cycle.
+    while left and left != before:
         ahead = nodes.select(*(F.col(c).alias(f"_{c}") for c in ("id", "above", "root", "depth")))
         below = nodes.where("above is not null").groupBy(F.col("above").alias("_below")).agg(F.sum("size").alias("more"))
         moved = nodes.join(ahead, F.col("above") == F.col("_id"), "left").join(below, F.col("id") == F.col("_below"), "left")
@@ -41,7 +42,7 @@ def reply_trees(comments: DataFrame) -> DataFrame:
             F.try_add("depth", F.coalesce("_depth", F.lit(0))).alias("depth"),
             F.try_add("size", F.coalesce("more", F.lit(0))).alias("size"),
         ).checkpoint()
-        rounds -= 1
+        before, left = left, nodes.where("above is not null").count()
     ended = F.col("above").isNull()
     return nodes.select(
         "id", F.when(ended, F.col("root")).alias("root"), F.when(ended, F.col("depth")).alias("depth"), F.when(ended, F.col("size") - 1).alias("replies")
