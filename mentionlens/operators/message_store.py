@@ -12,6 +12,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..sources.tables import file_of_row
+
 GROUP = ["kind", "community", "period"]
 MESSAGE = ["created_utc", "id"]
 
@@ -44,7 +46,7 @@ class MessageStore:
         rows.repartitionByRange(*order).sortWithinPartitions(*order).write.mode("overwrite").parquet(f"{self.root}/messages")
         stored = self.spark.read.parquet(f"{self.root}/messages")
         message = F.struct(*MESSAGE)
-        index = stored.groupBy(F.col("_metadata.file_path").alias("file"), *GROUP).agg(
+        index = stored.groupBy(file_of_row().alias("file"), *GROUP).agg(
             F.count("*").alias("n"), F.min(message).alias("first"), F.max(message).alias("last")
         )
         index.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/index")
@@ -83,7 +85,7 @@ class MessageStore:
         """
         earlier = Window.partitionBy(*GROUP).orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
         starts = self.index().select("file", *GROUP, F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start"))
-        rows = self.spark.read.parquet(f"{self.root}/messages").select("*", F.col("_metadata.file_path").alias("file"))
+        rows = self.spark.read.parquet(f"{self.root}/messages").select("*", file_of_row().alias("file"))
         rows = rows.withColumn("place", F.row_number().over(Window.partitionBy("file", *GROUP).orderBy(*MESSAGE)))
         same = [rows[c].eqNullSafe(starts[c]) for c in ("file", *GROUP)]
         rows = rows.join(starts, same[0] & same[1] & same[2] & same[3]).select(

@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..sources.tables import read_log
+from ..sources.tables import file_of_row, read_log
 
 STATES = "state long, delivery string, file string, rows long"
 
@@ -51,7 +51,7 @@ class SnapshotStore:
         """Write ``n`` rows into even files; returns the files with their rows."""
         folder = f"{self.root}/data/{uuid.uuid4().hex}"
         rows.repartition(max(1, n // self.file_rows)).write.parquet(folder)
-        written = self.spark.read.schema(rows.schema).parquet(folder).groupBy(F.col("_metadata.file_path").alias("file")).count()
+        written = self.spark.read.schema(rows.schema).parquet(folder).groupBy(file_of_row().alias("file")).count()
         return [tuple(r) for r in written.collect()]
 
     def add(self, delivery: str, rows: DataFrame) -> None:
@@ -84,7 +84,7 @@ class SnapshotStore:
         files = [r["file"] for r in states.select("file").distinct().collect()]
         if not files:
             return self.spark.createDataFrame([], "delivery string, added long, total long, keys long, files long")
-        stored = self.spark.read.parquet(*files).select(*key, F.col("_metadata.file_path").alias("file"))
+        stored = self.spark.read.parquet(*files).select(*key, file_of_row().alias("file"))
         # A key is in a state once, however many of its files hold it.
         rows = stored.groupBy("file", *key).agg(F.count("*").alias("n")).join(states.drop("rows"), "file")
         keys = rows.groupBy("state", "delivery", *key).agg(F.sum("n").alias("n"))

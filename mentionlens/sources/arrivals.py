@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .tables import read_log
+from .tables import as_pattern, read_log
 
 LOG_SCHEMA = "key string, store string, batch string, source string, path string, length long, modified timestamp, at timestamp"
 FILE = ["source", "path", "length", "modified"]
@@ -61,5 +61,5 @@ def batches(spark: SparkSession, store: str) -> list[Batch]:
     names, as it does for any table that Spark reads."""
     root, name = store.rsplit("/", 1)
     files = read_log(spark, f"{root}/files", LOG_SCHEMA).where(F.col("store") == name)
-    found = files.groupBy("batch", "source").agg(F.collect_list("path").alias("paths"), F.min("at").alias("at"))
+    found = files.groupBy("batch", "source").agg(F.collect_list(as_pattern("path")).alias("paths"), F.min("at").alias("at"))
     return [Batch(r["batch"], r["source"], r["paths"]) for r in found.orderBy("at", "batch").collect()]

@@ -12,16 +12,21 @@ doubled quotes.
 from __future__ import annotations
 
 import csv
+from collections import defaultdict
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .tables import as_pattern
+
 NULL_MARKER = "\\N"
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 DATE_FORMAT = "yyyy-MM-dd"
+HEADERS_AT_ONCE = 16
 
 WRITE_OPTIONS = {
     "header": "true",
@@ -90,6 +95,21 @@ def keep_markers(df: DataFrame, folders: list[str] | None = None) -> DataFrame:
     return _change_markers(df, r"\\+N", lambda c: F.concat(F.lit("\\"), c), folders or [])
 
 
+def headers(spark: SparkSession, paths: str | list[str]) -> dict[str, list[str]]:
+    """The files under each header line, without those whose first line is empty.
+    Of each file only the start is read, by a small job of its own; many of them
+    run side by side."""
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths).where("length > 0")
+    files = [r["path"] for r in found.select(as_pattern("path").alias("path")).distinct().collect()]
+    with ThreadPoolExecutor(HEADERS_AT_ONCE) as pool:
+        lines = pool.map(lambda file: spark.read.text(file).head()["value"], files)
+        groups = defaultdict(list)
+        for file, line in zip(files, lines, strict=True):
+            groups[line].append(file)
+    groups.pop("", None)
+    return groups
+
+
 def read_csv_by_header(
     spark: SparkSession, paths: str | list[str], schema: T.StructType, multiline: bool = True
 ) -> DataFrame:
@@ -102,20 +122,12 @@ def read_csv_by_header(
     files without a header or without rows add none. Headers may have any
     number of columns, but no line breaks.
     """
-    lines = spark.read.text(paths).select(
-        "value",
-        F.monotonically_increasing_id().alias("line"),
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("start"),
-    )
-    first = lines.where("start = 0").groupBy("file").agg(F.min_by("value", "line").alias("header"))
-    groups = first.where("header <> ''").groupBy("header").agg(F.collect_list("file").alias("files")).collect()
     types = {f.name: f.dataType for f in schema.fields}
     frames = [spark.createDataFrame([], schema)]
-    for group in groups:
-        names = next(csv.reader([group["header"]]))
+    for header, files in headers(spark, paths).items():
+        names = next(csv.reader([header]))
         found = T.StructType([T.StructField(f"_{i}", types.get(n, T.StringType())) for i, n in enumerate(names)])
-        rows = read_csv(spark, group["files"], found, multiline=multiline, enforceSchema="true")
+        rows = read_csv(spark, files, found, multiline=multiline, enforceSchema="true")
         frames.append(rows.select(*[F.col(f"_{i}").alias(n) for i, n in enumerate(names) if n in types]))
     return union_by_name(frames, schema)
 

@@ -40,6 +40,19 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def as_pattern(path: str | Column) -> Column:
+    """A file's path as readers take it. They take patterns, in which brackets,
+    braces and the like stand for other characters."""
+    return F.regexp_replace(path, r"[\[\]{}*?\\]", r"\\$0")
+
+
+def file_of_row() -> Column:
+    """The file that a row was read from, as readers take it. Spark gives it with
+    blanks and other characters encoded as in a URL."""
+    # A plus would be decoded as a blank.
+    return as_pattern(F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))))
+
+
 def read_files(spark: SparkSession, name: str, paths: list[str]) -> DataFrame:
     """Given files of one raw table."""
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(*paths)

@@ -89,6 +89,18 @@ def test_headers_may_be_wide_and_differ(spark, tmp_path):
     assert sorted(tuple(r) for r in rows) == [("0", 72, 9), ("two\nlines", 7, None)]
 
 
+def test_files_may_have_any_name(spark, tmp_path):
+    """Names with a blank, a plus, an encoded colon and characters of patterns."""
+    folder = tmp_path / "New York + [x]{y}%3A"
+    folder.mkdir()
+    (folder / "a b.csv").write_text("id,n\nx,1\n")
+    (folder / "c+d.csv").write_text("n,id\n2,y\n")
+    (folder / "blank.csv").write_text("\nz,3\n")
+    schema = T.StructType([T.StructField("id", T.StringType()), T.StructField("n", T.LongType())])
+    rows = csvio.read_csv_by_header(spark, str(tmp_path / "*" / "*.csv"), schema).collect()
+    assert sorted(tuple(r) for r in rows) == [("x", 1), ("y", 2)]
+
+
 def test_wide_metrics_keep_names_exactly(spark, tmp_path):
     """Names that differ by case only, with a backtick, a dot and a trailing blank."""
     states = ["Vale", "vale", "St. `X`", "Vale "]

@@ -11,13 +11,13 @@ def test_states_of_a_table_of_many_deliveries(spark, tmp_path):
     def delivery(i):
         return spark.range(i * 10, i * 10 + 10 + 40 * (i == 5)).selectExpr("id div 2 as id", "'x' as text")
 
-    store = SnapshotStore(spark, str(tmp_path / "store"), file_rows=20, most_small=3)
+    store = SnapshotStore(spark, str(tmp_path / "a + store"), file_rows=20, most_small=3)
     rows = Counter()
     for i in range(9):
         if i == 4:
             # A writer that stopped before it recorded its files, and a new one.
             store._write(delivery(i), 10)
-            store = SnapshotStore(spark, str(tmp_path / "store"), file_rows=20, most_small=3)
+            store = SnapshotStore(spark, str(tmp_path / "a + store"), file_rows=20, most_small=3)
         store.add(f"d{i}", delivery(i))
         store.add(f"d{i}", delivery(i))
         rows.update(tuple(r) for r in delivery(i).collect())

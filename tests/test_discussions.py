@@ -18,7 +18,7 @@ def test_paging_through_the_store_visits_every_message_once(spark, tmp_path):
     same_second = [comment(f"c{i:03d}", "2020-03-01 00:00:00", "x") for i in range(300)]
     later = [comment(f"d{i:03d}", f"2020-03-{2 + i // 60:02d} 00:{i % 60:02d}:00", "x", community="" if i % 3 else "c1") for i in range(900)]
     _, comments, _, _ = frames(spark, [], [*same_second, *later, *same_second[:9], comment("none", None, "x")], [], TERMS)
-    store = MessageStore(spark, str(tmp_path / "store"))
+    store = MessageStore(spark, str(tmp_path / "a + store"))
     assert not store.exists()
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
