@@ -66,6 +66,20 @@ def test_large_dictionary_equals_substring_search(spark, monkeypatch, characters
     assert {r["name"]: r["texts"] for r in found.collect()} == {n: c for n, c in want.items() if c}
 
 
+def test_texts_are_read_once_for_any_number_of_names(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(i):
+        read.add(1)
+        return (f"from {i * 1000:016d} to É{i}",)
+
+    texts = spark.createDataFrame(spark.sparkContext.parallelize(range(100), 4).map(seen), "text string")
+    names = spark.range(200_000).selectExpr("lpad(id, 16, '0') as name").union(spark.createDataFrame([("to é9",)], "name string"))
+    found = {r["name"]: r["texts"] for r in large_dictionary.count_names(texts, names).collect()}
+    assert found == {f"{i * 1000:016d}": 1 for i in range(100)} | {"to é9": 11}
+    assert read.value == 100
+
+
 def _messages(spark):
     rows = [
         ("2020-03-01", "ann", "c1", "Kansas"), ("2020-03-02", "ann", "c2", "kansas and Maine"), ("2020-03-10", "bob", "c1", "Kansas"),
