@@ -1,5 +1,8 @@
 """Physical plan properties the jobs rely on at scale."""
 
+import pytest
+
+from mentionlens.operators import models
 from mentionlens.plans import queries
 from mentionlens.plans.analysis import Analysis
 
@@ -52,3 +55,10 @@ def test_top_threads_limits_rows_before_the_entity_shuffle(spark, data_dir):
     df.collect()
     plan = _plan(df)
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+@pytest.mark.parametrize(("query", "fit"), [("entity_series_clustering", "cluster_entities"), ("mention_forecast", "forecast_next_week")])
+def test_models_are_fitted_without_reading_the_messages_again(spark, data_dir, monkeypatch, query, fit):
+    monkeypatch.setattr(models, fit, lambda rows, *other: rows)
+    files = getattr(queries, query)(spark, f"{data_dir}/sf0.001").inputFiles()
+    assert not [f for f in files if "posts" in f or "comments" in f]
