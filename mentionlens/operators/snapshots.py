@@ -10,10 +10,10 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..sources.tables import file_of_row, read_log
+from ..sources.tables import file_name, read_log
 
 STATES = "state long, delivery string, file string, rows long"
 
@@ -51,8 +51,8 @@ class SnapshotStore:
         """Write ``n`` rows into even files; returns the files with their rows."""
         folder = f"{self.root}/data/{uuid.uuid4().hex}"
         rows.repartition(max(1, n // self.file_rows)).write.parquet(folder)
-        written = self.spark.read.schema(rows.schema).parquet(folder).groupBy(file_of_row().alias("file")).count()
-        return [tuple(r) for r in written.collect()]
+        written = self.spark.read.schema(rows.schema).parquet(folder).groupBy("_metadata.file_path").count()
+        return [tuple(r) for r in written.select(file_name("file_path"), "count").collect()]
 
     def add(self, delivery: str, rows: DataFrame) -> None:
         """Add a delivery, whole. One that is in the table already, or has no
@@ -79,17 +79,24 @@ class SnapshotStore:
 
     def history(self, key: list[str]) -> DataFrame:
         """What a reader of each state finds: its files, rows and distinct keys,
-        and the rows that its delivery added. Every file is read once."""
+        and the rows that its delivery added. Every file is read once, and the cost
+        doesn't grow with the number of states that share it."""
         states = self.states()
         files = [r["file"] for r in states.select("file").distinct().collect()]
         if not files:
             return self.spark.createDataFrame([], "delivery string, added long, total long, keys long, files long")
-        stored = self.spark.read.parquet(*files).select(*key, file_of_row().alias("file"))
-        # A key is in a state once, however many of its files hold it.
-        rows = stored.groupBy("file", *key).agg(F.count("*").alias("n")).join(states.drop("rows"), "file")
-        keys = rows.groupBy("state", "delivery", *key).agg(F.sum("n").alias("n"))
-        found = keys.groupBy("state", "delivery").agg(F.sum("n").alias("total"), F.count("*").alias("keys"))
-        sizes = states.groupBy("state").agg(F.count("*").alias("files"), F.sum("rows").alias("rows"))
+        # Once a file is merged into another one, it never comes back.
+        spans = states.groupBy(F.substring_index("file", "/", -1).alias("name")).agg(F.min("state").alias("first"), F.max("state").alias("last"))
+        stored = self.spark.read.parquet(*files).select(*key, F.col("_metadata.file_name").alias("name"))
+        rows = stored.join(F.broadcast(spans), "name").groupBy(*key, "first", "last").agg(F.count("*").alias("n"))
+        # A key is in a state once, however many of its files hold it: it counts
+        # from the first state that no earlier file of the key has reached.
+        before = Window.partitionBy(*key).orderBy("first", "last").rowsBetween(Window.unboundedPreceding, -1)
+        rows = rows.withColumn("new", F.coalesce(F.max("last").over(before) + 1, F.lit(0)))
+        counts = rows.groupBy("first", "last", "new").agg(F.sum("n").alias("n"), F.count("*").alias("keys"))
+        counts = counts.withColumn("state", F.explode(F.sequence("first", "last")))
+        found = counts.groupBy("state").agg(F.sum("n").alias("total"), F.sum(F.when(F.col("state") >= F.col("new"), F.col("keys")).otherwise(0)).alias("keys"))
+        sizes = states.groupBy("state", "delivery").agg(F.count("*").alias("files"), F.sum("rows").alias("rows"))
         earlier = sizes.select((F.col("state") + 1).alias("state"), F.col("rows").alias("before"))
         found = found.join(sizes, "state").join(earlier, "state", "left")
         return found.select("delivery", (F.col("rows") - F.coalesce("before", F.lit(0))).alias("added"), "total", "keys", "files")

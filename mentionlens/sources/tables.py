@@ -46,11 +46,16 @@ def as_pattern(path: str | Column) -> Column:
     return F.regexp_replace(path, r"[\[\]{}*?\\]", r"\\$0")
 
 
-def file_of_row() -> Column:
-    """The file that a row was read from, as readers take it. Spark gives it with
-    blanks and other characters encoded as in a URL."""
+def file_name(path: str | Column) -> Column:
+    """A file's path from the metadata of its rows, as readers take it. Spark gives
+    it with blanks and other characters encoded as in a URL."""
     # A plus would be decoded as a blank.
-    return as_pattern(F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))))
+    return as_pattern(F.url_decode(F.replace(F.col(path) if isinstance(path, str) else path, F.lit("+"), F.lit("%2B"))))
+
+
+def file_of_row() -> Column:
+    """The file that a row was read from, as readers take it."""
+    return file_name("_metadata.file_path")
 
 
 def read_files(spark: SparkSession, name: str, paths: list[str]) -> DataFrame:

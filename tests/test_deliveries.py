@@ -32,6 +32,24 @@ def test_states_of_a_table_of_many_deliveries(spark, tmp_path):
     assert SnapshotStore(spark, str(tmp_path / "none")).history(["id"]).count() == 0
 
 
+def _most_rows(plan):
+    """The rows that the busiest step of an executed plan gave out."""
+    name = plan.getClass().getSimpleName()
+    inner = [plan.executedPlan()] if name == "AdaptiveSparkPlanExec" else [plan.plan()] if name.endswith("QueryStageExec") else []
+    children = [plan.children().apply(i) for i in range(plan.children().size())]
+    rows = plan.metrics().get("numOutputRows")
+    return max([rows.get().value() if rows.isDefined() else 0, *map(_most_rows, inner + children)])
+
+
+def test_history_handles_a_row_once_however_many_states_hold_it(spark, tmp_path):
+    store = SnapshotStore(spark, str(tmp_path / "store"))
+    for i in range(5):
+        store.add(f"d{i}", spark.range(i * 1000, i * 1000 + 1000))
+    found = store.history(["id"])
+    assert sorted(r["keys"] for r in found.collect()) == [1000, 2000, 3000, 4000, 5000]
+    assert _most_rows(found._jdf.queryExecution().executedPlan()) == 5000
+
+
 def test_late_rows_join_their_week(spark, tmp_path):
     first = [comment("a", "2020-03-02 00:00:00", "x"), comment("b", "2020-03-02 00:00:00", "x", community="007")]
     second = [comment("a", "2020-03-02 00:00:00", "y"), comment("c", "2020-03-03 00:00:00", "x"), comment("c", "2020-03-03 00:00:00", "x"),
