@@ -2,6 +2,7 @@
 
 import pytest
 
+from handmade import comment, d, frames
 from mentionlens.operators import models
 from mentionlens.plans import queries
 from mentionlens.plans.analysis import Analysis
@@ -58,7 +59,10 @@ def test_top_threads_limits_rows_before_the_entity_shuffle(spark, data_dir):
 
 
 @pytest.mark.parametrize(("query", "fit"), [("entity_series_clustering", "cluster_entities"), ("mention_forecast", "forecast_next_week")])
-def test_models_are_fitted_without_reading_the_messages_again(spark, data_dir, monkeypatch, query, fit):
+def test_models_are_fitted_without_reading_the_messages_again(spark, tmp_path, monkeypatch, query, fit):
+    rows = frames(spark, [], [comment("a", "2020-03-01 00:00:00", "Maine")], [(d("2020-03-01"), "Maine", 1, 5, 1)], [(0, "Maine")])
+    for name, table in zip(("posts", "comments", "case_reports", "entity_terms"), rows, strict=True):
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
     monkeypatch.setattr(models, fit, lambda rows, *other: rows)
-    files = getattr(queries, query)(spark, f"{data_dir}/sf0.001").inputFiles()
-    assert not [f for f in files if "posts" in f or "comments" in f]
+    files = getattr(queries, query)(spark, str(tmp_path)).inputFiles()
+    assert not [f for f in files if "/posts.parquet" in f or "/comments.parquet" in f]
