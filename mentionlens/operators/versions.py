message_latest_version: merge files that arrive together in one go

Symptom: A first run read the messages about twice, and read back and rewrote all comments it had just stored in order to add the posts.
Evidence: Each source was a merge of its own. A merge looked up the buckets of its rows in a pass over the input, even with nothing stored, and both kinds share all 64 buckets.
Fix: Sources that wait are merged together, so each bucket is read and written once. The pass that looks up buckets only runs if the table already holds some; the log takes them from the folders written.
Effect: at 1 GB of input CPU 567 -> 423 s, shuffle 6.15 -> 3.30 GB, spill 0.00 -> 0.00 GB, read 3.37 -> 2.20 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 2072 -> 1373 s, shuffle 37.00 -> 19.84 GB, spill 0.00 -> 0.00 GB, read 20.19 -> 13.20 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 579 -> 372 s, shuffle 6.15 -> 3.30 GB, spill 0.00 -> 0.00 GB, read 3.37 -> 2.20 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -3,7 +3,8 @@
 Re-fetched messages repeat an id with a later retrieved_on. The table keeps,
 per (kind, id), the row with the greatest retrieved_on and the number of
 input rows seen for that key. Merges are idempotent by batch id: a batch id
-already in the log is skipped, so a replayed batch changes nothing.
+already in the log is skipped, so a replayed batch changes nothing. Batches that
+wait together are merged together.
 
 Storage is plain Parquet in buckets by a hash of the key. A merge reads and
 writes only the buckets that its batch touches, into a folder of its own, and
@@ -90,20 +91,32 @@ class LatestVersionTable:
         """The ids of all batches merged so far."""
         return {r["batch_id"] for r in self._log().select("batch_id").distinct().collect()}
 
-    def merge(self, batch: DataFrame, batch_id: str) -> bool:
-        """Merge one batch of :func:`message_versions` rows; False if the
-        batch id was merged before."""
-        log = self._log()
-        if log.where(F.col("batch_id") == batch_id).limit(1).count():
+    def merge(self, batch: DataFrame, batch_id: str, *others: str) -> bool:
+        """Merge :func:`message_versions` rows of one batch, or of several taken
+        together, which reads and writes each stored bucket once for all of them.
+        False if they were merged before."""
+        ids = {batch_id, *others}
+        known = F.when(F.col("batch_id").isin(ids), F.col("batch_id"))
+        seen, last = self._log().agg(F.collect_set(known), F.max("seq")).first()
+        if seen:
+            if set(seen) != ids:
+                raise ValueError(f"some of these batches were merged before: {', '.join(sorted(seen))}")
             return False
         bucket = F.pmod(F.xxhash64("kind", "id"), F.lit(BUCKETS)).cast("int").alias("bucket")
-        touched = [r["bucket"] for r in batch.select(bucket).distinct().collect()]
-        files = self.files()
-        current = self._read([files[b] for b in touched if b in files])
-        seq = (log.agg(F.max("seq")).first()[0] or 0) + 1
+        rows, files = batch, self.files()
+        if files:  # else there is nothing to bring along, and no need to look for it
+            touched = [r["bucket"] for r in batch.select(bucket).distinct().collect()]
+            rows = self._read([files[b] for b in touched if b in files]).unionByName(batch)
+        seq = (last or 0) + 1
         version = f"v-{seq:08d}-{uuid.uuid4().hex[:8]}"
-        merged = latest_per_key(current.unionByName(batch)).select("*", bucket).hint("rebalance", "bucket")
+        merged = latest_per_key(rows).select("*", bucket).hint("rebalance", "bucket")
         merged.write.partitionBy("bucket").parquet(f"{self.root}/{version}")
-        entries = [(seq, batch_id, b, version) for b in touched or [None]]
+        buckets = self._buckets(version) or [None]
+        entries = [(seq, i, b, version) for i in sorted(ids) for b in buckets]
         self.spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/log")
         return True
+
+    def _buckets(self, version: str) -> list[int]:
+        """The buckets that a merge has written, from the names of their folders."""
+        written = self.spark.read.schema(LATEST_SCHEMA).parquet(f"{self.root}/{version}").inputFiles()
+        return sorted({int(file.split("/")[-2].removeprefix("bucket=")) for file in written})

@@ -10,6 +10,8 @@ stores and streams go on from where they were.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -556,11 +558,14 @@ def message_latest_version(spark: SparkSession, root: str) -> DataFrame:
     store = arrivals.current_store(spark, job_dir(spark, "latest", root), _message_files(root))
     table = LatestVersionTable(spark, store)
     merged = table.merged()
+    arrived = {}
     for batch in arrivals.batches(spark, store):
         if batch.name not in merged:
             rows = tables.read_files(spark, batch.source, batch.paths)
             kind, text = ("post", "selftext") if batch.source == "posts" else ("comment", "body")
-            table.merge(message_versions(rows, kind, text), batch.name)
+            arrived[batch.name] = message_versions(rows, kind, text)
+    if arrived:
+        table.merge(reduce(DataFrame.unionByName, arrived.values()), *arrived)
     return table.read()
 
 

@@ -96,6 +96,41 @@ def test_latest_version_any_order_and_replay(spark, tmp_path):
     assert got == {"p1": ("new", 5, 2), "p2": ("only", 1, 2)}
 
 
+def test_batches_merged_together_give_the_same_table_as_one_by_one(spark, tmp_path):
+    day = "2020-01-01 00:00:00"
+    posts = [post("1", day, "old", retrieved=100), post("1", day, "new", retrieved=200), post("1", day, "new", retrieved=200),
+             post(None, day, "no id"), post("2", None, None, author=None), post("", day, "")]
+    comments = [comment("1", day, "same id, other kind"), comment(None, None, None), comment("3", day, "x"), comment("3", day, "x")]
+    posts, comments, _, _ = frames(spark, posts, comments, [], TERMS)
+    posts, comments = message_versions(posts, "post", "selftext"), message_versions(comments, "comment", "body")
+    together, apart = (LatestVersionTable(spark, str(tmp_path / name)) for name in ("together", "apart"))
+    assert together.merge(posts.unionByName(comments), "p", "c") and together.merged() == {"p", "c"}
+    assert apart.merge(posts, "p") and apart.merge(comments, "c")
+    assert not together.merge(comments, "c") and not together.merge(posts.unionByName(comments), "p", "c")
+    with pytest.raises(ValueError, match="merged before: c"):
+        together.merge(comments, "c", "d")
+    assert together.merge(posts.limit(0), "nothing")
+    rows = Counter(map(tuple, together.read().collect()))
+    assert rows == Counter(map(tuple, apart.read().collect())) and sum(rows.values()) == 7
+
+
+def test_messages_that_arrive_together_are_stored_once(spark, tmp_path):
+    root = str(tmp_path / "tables")
+    day = "2020-02-01 10:00:00"
+    _tables(spark, root, [post(f"m{i}", day, "x") for i in range(50)], [comment(f"m{i}", day, "y") for i in range(50)], TERMS)
+    spark.conf.set("mentionlens.output.dir", str(tmp_path))
+    try:
+        for times in (1, 2):
+            found = {(r["kind"], r["id"]): r["versions"] for r in queries.message_latest_version(spark, root).collect()}
+            assert found == {(kind, f"m{i}"): times for kind in ("post", "comment") for i in range(50)}
+            assert len([*tmp_path.glob("latest-*/s-*/v-*")]) == times
+            for name in ("posts", "comments"):
+                again = spark.read.parquet(f"{root}/{name}.parquet").limit(50)
+                again.coalesce(1).write.mode("append").parquet(f"{root}/{name}.parquet")
+    finally:
+        spark.conf.unset("mentionlens.output.dir")
+
+
 def test_incremental_weeks_in_any_order_match_full_count(spark, tmp_path):
     comments = _comments(spark)
     posts, _, _, terms = frames(spark, [post("p1", "2020-02-11 10:00:00", "Kansas and Maine")], [], [], TERMS)
