@@ -4,8 +4,10 @@ The text is matched once. The daily mention aggregate (days x entities, a
 few thousand rows however large the text) is written to the output folder
 and read back, which cuts the lineage: every later output, and any
 recomputation after a lost executor, starts from that small table instead
-of rescanning the messages. The number of Spark jobs is fixed; it does not
-grow with the number of entities.
+of rescanning the messages. The cleaned metrics and the panel are kept in
+the same way: the reports are cleaned, and joined with the mentions, once for
+all outputs. The number of Spark jobs is fixed; it does not grow with the
+number of entities.
 """
 
 from __future__ import annotations
@@ -26,11 +28,12 @@ def run_analysis(a: Analysis, out: str) -> DataFrame:
     """Write mention tables, panels, normalized panels, correlations and
     totals under ``out``, replacing an earlier run; return the correlations.
     """
-    a.grid.write.mode("overwrite").parquet(f"{out}/daily_mentions")
     for name in ("daily", "scoped", "panel", "normalized", "correlations"):
         a.__dict__.pop(name, None)
-    # Later outputs derive from the written aggregate, not the raw text.
-    a.__dict__["grid"] = a.spark.read.parquet(f"{out}/daily_mentions")
+    # Later outputs derive from what is written here, not from the raw tables.
+    a.grid = _stored(a.grid, f"{out}/daily_mentions")
+    a.metrics = _stored(a.metrics, f"{out}/daily_metrics")
+    a.panel = _stored(a.panel, f"{out}/daily_panel")
 
     for scope in ("posts", "comments", "posts_comments"):
         csvio.write_single_csv(wide_table(a.scoped, a.dictionary, scope), f"{out}/mentions/{scope}", ["day"], mode="overwrite")
@@ -43,6 +46,12 @@ def run_analysis(a: Analysis, out: str) -> DataFrame:
     return a.correlations
 
 
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    """Write a table in place of an earlier run's, and read it back."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def csv_messages(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Raw messages from CSV files below ``path`` that hold all columns of
     ``table``, lists as text and created_utc as UTC timestamp text."""

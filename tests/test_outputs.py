@@ -2,12 +2,16 @@
 
 import glob
 import os
+from collections import Counter
 
-from handmade import comment, frames, post
+import pytest
+
+from handmade import comment, d, frames, post
 from mentionlens.plans import queries
 from mentionlens.plans.analysis import Analysis
 from mentionlens.plans.full_run import run_analysis
 from mentionlens.session import job_dir
+from mentionlens.sources import csv as csvio
 
 
 def test_run_writes_every_output(spark, data_dir, tmp_path):
@@ -39,6 +43,35 @@ def test_run_writes_every_output(spark, data_dir, tmp_path):
     assert len(glob.glob(f"{out}/panels/*/*.csv")) == panel_rows
 
 
+@pytest.mark.parametrize("reported", [True, False])
+def test_outputs_share_one_panel_and_match_the_raw_tables(spark, tmp_path, reported):
+    root, day = str(tmp_path / "tables"), "2020-02-03 10:00:00"
+    terms = [(0, "Kansas"), (1, "Maine"), (1, "Utah"), (2, "Ohio")]
+    posts = [post(f"p{i}", f"2020-02-{1 + i:02d} 10:00:00", "Kansas, Maine" if i % 3 else "Utah") for i in range(9)]
+    posts += [posts[0], post(None, None, None), post("p1", day, "")]
+    comments = [comment("c1", day, "kansas"), comment("c1", day, "kansas"), comment("c2", None, "Maine")]
+    reports = [(d(f"2020-02-{1 + i:02d}"), state, None, i * i, i) for i in range(7) for state in ("Kansas", "Utah", "Elsewhere")]
+    reports += [reports[3], (d("2020-02-09"), "Kansas", None, None, 1), (d("2020-02-08"), "Maine", None, 40, 2)]
+    tables = frames(spark, posts, comments, reports if reported else [], terms)
+    for name, table in zip(("posts", "comments", "case_reports", "entity_terms"), tables, strict=True):
+        table.coalesce(1).write.parquet(f"{root}/{name}.parquet")
+
+    def rows(df):
+        return Counter(tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in df.collect())
+
+    out = str(tmp_path / "analysis")
+    report = run_analysis(Analysis(spark, root), out)
+    assert {file.split("/")[-2] for file in report.inputFiles()} == {"daily_panel"}
+    raw = Analysis(spark, root)
+    assert rows(report) == rows(raw.correlations)
+    written = {"totals": raw.summary_totals()}
+    if reported:  # else there are no dates, and so no folders of entities
+        written |= {"panels": raw.panel, "panels_normalized": raw.normalized}
+    for folder, expected in written.items():
+        found = csvio.read_csv(spark, f"{out}/{folder}", expected.schema, folders=["entity"])
+        assert rows(found.select(expected.columns)) == rows(expected), folder
+
+
 def test_reruns_leave_one_copy_and_both_kinds_share_a_table(spark, data_dir):
     root = f"{data_dir}/odd"
     jobs = [queries.clean_posts, queries.clean_comments, queries.weekly_landing, queries.landing_restart,
